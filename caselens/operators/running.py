@@ -173,6 +173,10 @@ class KeySplit:
         n = sum(len(r[-1]) + 1 for r in out)
         return cls(keys, bounds=spark.createDataFrame(out, schema), n_buckets=n)
 
+    def renamed(self, keys: Sequence[str]) -> KeySplit:
+        """The same cut points for a frame that names its key columns ``keys``."""
+        return KeySplit(tuple(keys), self.bounds, self.global_bounds, self.n_buckets)
+
     def assign(self, df: DataFrame, ts: str) -> DataFrame:
         """Add ``_b`` (bucket number) and ``_hot`` (key is split) to ``df``."""
         if self.global_bounds is not None:
@@ -239,6 +243,10 @@ def running_aggregates(
         raise ValueError("a range frame always includes the current row's peers")
     if split is None:
         split = KeySplit.detect(df.select(*keys, ts), keys, ts, tuning)
+    elif len(split.keys) != len(keys):
+        raise ValueError("the split was made for other key columns")
+    else:
+        split = split.renamed(keys)
     values = df.withColumns({f"_v{i}": m.value for i, m in enumerate(measures)})
     end = Window.currentRow if include_current else -1
 

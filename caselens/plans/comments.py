@@ -82,6 +82,19 @@ def comment_activity(comments: DataFrame, start=COMMENT_DATE_START, end=COMMENT_
     Counters see only the kept comments, so they restart at ``start``.
     Comments without a case form one group.
     """
+    counted, bodies = comment_activity_parts(comments, start, end, split)
+    return counted.join(bodies, "id").select(*ACTIVITY_COLUMNS)
+
+
+ACTIVITY_COLUMNS = [
+    "id", "parent_id", "created_at", "created_date", "comment_body", "is_published",
+    "customer_comment_boo", "n_comment", "n_customer_comment", "n_support_comment",
+]
+
+
+def comment_activity_parts(comments: DataFrame, start=COMMENT_DATE_START, end=COMMENT_DATE_END,
+                           split: KeySplit | None = None) -> tuple[DataFrame, DataFrame]:
+    """Counted narrow rows, and ``id, comment_body, is_published`` to join back."""
     kept = published(comments).where(in_range("created_date", start, end))
     narrow = distinct_comments(
         kept.select("id", "parent_id", "created_at", "created_date",
@@ -89,10 +102,13 @@ def comment_activity(comments: DataFrame, start=COMMENT_DATE_START, end=COMMENT_
     )
     counted = add_conversation_counters(narrow, "parent_id", split)
     bodies = distinct_comments(kept.select("id", "comment_body", "is_published"))
-    return counted.join(bodies, "id").select(
-        "id", "parent_id", "created_at", "created_date", "comment_body", "is_published",
-        "customer_comment_boo", "n_comment", "n_customer_comment", "n_support_comment",
-    )
+    return counted, bodies
+
+
+def case_split(comments: DataFrame) -> KeySplit:
+    """Cut points for hot cases, measured on the comment table (the largest per case)."""
+    rows = comments.select(F.col("parent_id").alias("case_id"), "created_at")
+    return KeySplit.detect(rows, ["case_id"], "created_at")
 
 
 def cases_closed_in(cases: DataFrame, start=CLOSE_START, end=CLOSE_END) -> DataFrame:
