@@ -119,3 +119,11 @@ LONGEST_THREAD_SQL = f"""
 WITH n AS (SELECT parent_id AS case_id, count(*) AS n_comment FROM {PUBLISHED} c GROUP BY parent_id)
 SELECT case_id, n_comment FROM n WHERE n_comment = (SELECT max(n_comment) FROM n)
 """
+
+COMMENT_COUNTERS_SQL = f"""
+SELECT id AS comment_id, parent_id AS case_id, created_at, {FLAG} AS customer_comment_boo,
+  count(*) OVER w AS n_comment,
+  CAST(sum({FLAG}) OVER w AS BIGINT) AS n_customer_comment,
+  count(*) OVER w - CAST(sum({FLAG}) OVER w AS BIGINT) AS n_support_comment
+FROM {PUBLISHED} c WINDOW w AS (PARTITION BY parent_id ORDER BY created_at)
+"""
