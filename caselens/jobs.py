@@ -66,10 +66,12 @@ def feature_block_checks(spark: SparkSession, root: str) -> DataFrame:
     return ft.feature_block_checks(_t(spark, root))
 
 
-def features_backfill_by_month(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+def features_backfill_by_month(spark: SparkSession, root: str, output: str | None = None,
+                               months_per_job: int = 6) -> DataFrame:
+    """Build (or resume) the monthly close-date table; six months share one job."""
     from caselens.plans.backfill import backfill_by_month
 
-    return backfill_by_month(spark, _t(spark, root), output)
+    return backfill_by_month(spark, _t(spark, root), output, months_per_job=months_per_job)
 
 
 # ---------------------------------------------------------------- conversations

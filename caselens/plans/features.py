@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caselens.functions.scales import PRIORITY_WIDE
 from caselens.operators.running import KeySplit
@@ -39,6 +40,18 @@ CLOSE_DATE_COLUMNS = [
     "account_country_code", *dfx.DEFECT_COLUMNS, *st.STATE_COLUMNS,
 ]
 
+_TYPES = {
+    "string": T.StringType(), "timestamp": T.TimestampNTZType(), "int": T.IntegerType(),
+    "bigint": T.LongType(), "double": T.DoubleType(),
+}
+# Stored types of the close-date table, for reading it back from Parquet.
+CLOSE_DATE_SCHEMA = T.StructType([
+    T.StructField(name, _TYPES[kind]) for name, kind in zip(CLOSE_DATE_COLUMNS, (
+        "string string timestamp string int bigint bigint bigint timestamp timestamp int string string string "
+        "string string string string timestamp bigint double double timestamp int double bigint int int double "
+        "bigint int").split())
+])
+
 COMMENT_DATE_COLUMNS = [
     "id", "parent_id", "created_at", "created_date", "comment_body", "is_published", "customer_comment_boo",
     "n_comment", "n_customer_comment", "n_support_comment", "case_analyze_close_at", "has_escalated_val",
