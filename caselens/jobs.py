@@ -415,18 +415,18 @@ def key_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def comment_counters_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    from caselens.streaming.incremental import run_comment_counters_stream
+    from caselens.streaming.incremental import comment_counters_stream as run
 
-    return run_comment_counters_stream(spark, root, work_dir)
+    return run(spark, root, work_dir)
 
 
 def defect_features_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    from caselens.streaming.incremental import run_defect_features_stream
+    from caselens.streaming.incremental import defect_features_stream as run
 
-    return run_defect_features_stream(spark, root, work_dir)
+    return run(spark, root, work_dir)
 
 
 def features_by_close_date_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    from caselens.streaming.incremental import run_features_by_close_date_stream
+    from caselens.streaming.incremental import features_by_close_date_stream as run
 
-    return run_features_by_close_date_stream(spark, root, work_dir)
+    return run(spark, root, work_dir)

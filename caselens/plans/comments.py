@@ -75,6 +75,16 @@ def add_conversation_counters(df: DataFrame, key: str, split: KeySplit | None =
     return out.withColumn("n_support_comment", F.col("n_comment") - F.col("n_customer_comment"))
 
 
+def counters_per_comment(comments: DataFrame, split: KeySplit | None = None) -> DataFrame:
+    """Every published comment with a case, with counters over the case's whole thread."""
+    pub = narrow_published(comments).where(F.col("parent_id").isNotNull())
+    counted = add_conversation_counters(pub, "parent_id", split)
+    return counted.select(
+        F.col("id").alias("comment_id"), F.col("parent_id").alias("case_id"), "created_at",
+        "customer_comment_boo", "n_comment", "n_customer_comment", "n_support_comment",
+    )
+
+
 def comment_activity(comments: DataFrame, start=COMMENT_DATE_START, end=COMMENT_DATE_END,
                      split: KeySplit | None = None) -> DataFrame:
     """Published comments written in ``[start, end)`` with counters per case.

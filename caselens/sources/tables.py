@@ -51,3 +51,13 @@ def load_tables(spark: SparkSession, root: str) -> CaseTables:
         defects=scan_table(spark, root, "case_defects"),
         history=scan_table(spark, root, "case_history"),
     )
+
+
+def stream_path(root: str, name: str) -> str:
+    """Path pattern for reading one table as a stream of files.
+
+    A file stream source needs a folder or a glob pattern; the pattern below
+    matches the table whether it is a single Parquet file or a folder of
+    part files that grows as new files land.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
