@@ -144,11 +144,20 @@ class CloseDateSpine:
 
 
 def _closed_activity_rows(comments: DataFrame, selected: DataFrame, split: KeySplit | None) -> DataFrame:
-    narrow = narrow_published(comments).withColumnRenamed("parent_id", "case_id")
-    joined = narrow.join(selected.drop("description"), "case_id")
+    """Counted published comments of the selected cases, plus any extra columns of ``selected``.
+
+    The join with the selected cases comes before collapsing repeated rows,
+    so only comments of those cases are shuffled for it.
+    """
+    narrow = published(comments).select(
+        "id", F.col("parent_id").alias("case_id"), "created_at",
+        customer_flag("comment_body").alias("customer_comment_boo"),
+    )
+    joined = distinct_comments(narrow.join(selected.drop("description"), "case_id"))
     counted = add_conversation_counters(joined, "case_id", split)
+    extra = [c for c in selected.columns if c not in ("case_id", "description")]
     return counted.select(
-        F.col("id").alias("comment_id"), "case_id", "created_at", "case_created_at", "case_closed_at",
+        F.col("id").alias("comment_id"), "case_id", "created_at", *extra,
         "customer_comment_boo", "n_comment", "n_customer_comment", "n_support_comment",
     )
 
@@ -156,9 +165,10 @@ def _closed_activity_rows(comments: DataFrame, selected: DataFrame, split: KeySp
 def _opening_rows(comments: DataFrame, selected: DataFrame) -> DataFrame:
     with_comments = published(comments).select(F.col("parent_id").alias("case_id"))
     chosen = selected.join(with_comments, "case_id", "left_semi")
+    extra = [c for c in selected.columns if c not in ("case_id", "case_created_at", "case_closed_at", "description")]
     return chosen.select(
         F.col("case_id").alias("comment_id"), "case_id",
-        F.col("case_created_at").alias("created_at"), "case_created_at", "case_closed_at",
+        F.col("case_created_at").alias("created_at"), "case_created_at", "case_closed_at", *extra,
         F.col("description").alias("comment_body"),
         F.lit(1).alias("customer_comment_boo"),
         F.lit(0).cast("long").alias("n_comment"),
@@ -168,12 +178,17 @@ def _opening_rows(comments: DataFrame, selected: DataFrame) -> DataFrame:
 
 
 def close_date_spine(comments: DataFrame, cases: DataFrame, start=CLOSE_START, end=CLOSE_END,
-                     split: KeySplit | None = None) -> CloseDateSpine:
+                     split: KeySplit | None = None, case_columns: DataFrame | None = None) -> CloseDateSpine:
     """Published comments of cases closed in range, plus one opening row per case.
 
+    ``case_columns`` (keyed by ``case_id``) is inner-joined to the few
+    selected cases before their comments are counted, so its columns ride
+    along instead of costing a join, and a shuffle, of the spine later.
     Case and comment ids never coincide, so the union needs no de-duplication.
     """
     selected = cases_closed_in(cases, start, end)
+    if case_columns is not None:
+        selected = selected.join(case_columns, "case_id")
     activity = _closed_activity_rows(comments, selected, split)
     opening = _opening_rows(comments, selected)
     rows = activity.unionByName(opening.drop("comment_body"))

@@ -89,10 +89,12 @@ def close_date_blocks(t: CaseTables, start=cm.CLOSE_START, end=cm.CLOSE_END, mod
     _check_mode(mode)
     if split is None:
         split = cm.case_split(t.comments)
-    spine = cm.close_date_spine(t.comments, t.cases, start, end, split)
     profile = acc.case_profile(t.cases, t.accounts).select("case_id", *acc.PROFILE_AT_COMMENT)
     if countries is not None:
         profile = acc.in_focus_countries(profile, countries)
+    spine = cm.close_date_spine(t.comments, t.cases, start, end, split)
+    # The spine is narrow here; attaching the profile later would carry
+    # wider rows through every as-of shuffle.
     rows = spine.rows.join(profile, "case_id")
     if mode == "literal":
         rows = dfx.add_defect_features_literal(rows, t.defects, split)
