@@ -388,9 +388,10 @@ def key_fanout_check(spark: SparkSession, root: str) -> DataFrame:
 def orphan_rows_report(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     children = {
-        "case_comments": (t.comments.dropDuplicates(["id"]), "parent_id"),
+        # Copies share their id, so collapsing on the two columns needed is enough.
+        "case_comments": (t.comments.select("id", "parent_id").dropDuplicates(["id"]), "parent_id"),
         "case_defects": (t.defects, "case_c"),
-        "case_history": (t.history.dropDuplicates(["id"]), "case_id"),
+        "case_history": (t.history.select("id", "case_id").dropDuplicates(["id"]), "case_id"),
         "support_cases": (t.cases, "account_id"),
     }
     parents = {"case_comments": t.cases, "case_defects": t.cases, "case_history": t.cases,

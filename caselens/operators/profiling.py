@@ -72,20 +72,22 @@ def distinct_counts(columns: Mapping[str, tuple[DataFrame, Sequence[str]]], exac
 def key_fanout(tables: Mapping[str, DataFrame], key: str = "id") -> DataFrame:
     """Rows, distinct ids, repeated ids and ids whose rows disagree, per table.
 
-    Rows are first grouped on all columns (NULL equal to NULL), so an id with
-    more than one group has rows that differ somewhere.
+    Each row is reduced to a SHA-256 digest of all its columns (NULL kept
+    apart from any value), so only ``(id, digest)`` pairs are shuffled, never
+    long text; an id whose rows have more than one digest has rows that
+    differ somewhere.
     """
     frames = []
     for name, df in tables.items():
-        variants = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-        per_key = variants.groupBy(key).agg(
-            F.sum("_copies").alias("n"), F.count(F.lit(1)).alias("variants")
+        digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+        per_key = df.select(F.col(key), digest.alias("_h")).groupBy(key).agg(
+            F.count(F.lit(1)).alias("n"), F.min("_h").alias("_lo"), F.max("_h").alias("_hi")
         )
         frames.append(
             per_key.agg(
                 F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_ids"),
                 F.count(F.when(F.col("n") > 1, 1)).alias("n_repeated_ids"),
-                F.count(F.when(F.col("variants") > 1, 1)).alias("n_conflicting_ids"),
+                F.count(F.when(F.col("_lo") != F.col("_hi"), 1)).alias("n_conflicting_ids"),
             ).select(F.lit(name).alias("table_name"), "*")
         )
     return _union(frames).select(

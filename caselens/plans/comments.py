@@ -198,9 +198,10 @@ def close_date_spine(comments: DataFrame, cases: DataFrame, start=CLOSE_START, e
         .select(F.col("id").alias("comment_id"), F.col("parent_id").alias("case_id"), "comment_body")
         .join(chosen_ids, "case_id", "left_semi")
         .drop("case_id")
-        .dropDuplicates(["comment_id"])
     )
-    bodies = comment_bodies.unionByName(opening.select("comment_id", "comment_body"))
+    # Collapsing copies after the union leaves the bodies partitioned by
+    # comment id, which the final join reuses: bodies are shuffled once.
+    bodies = comment_bodies.unionByName(opening.select("comment_id", "comment_body")).dropDuplicates(["comment_id"])
     return CloseDateSpine(rows=rows, bodies=bodies)
 
 
