@@ -50,8 +50,8 @@ def fill_rates(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def distinct_counts(columns: Mapping[str, tuple[DataFrame, Sequence[str]]], exact: bool = True,
-                    rsd: float = 0.01) -> DataFrame:
-    """Distinct non-NULL values per column: exact, or a HyperLogLog++ estimate."""
+                    lg_k: int = 14) -> DataFrame:
+    """Distinct non-NULL values per column: exact, or a HyperLogLog sketch estimate."""
     frames = []
     for name, (df, cols) in columns.items():
         if exact:
@@ -62,7 +62,10 @@ def distinct_counts(columns: Mapping[str, tuple[DataFrame, Sequence[str]]], exac
                     .select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "v")
                 )
         else:
-            wide = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"_{i}") for i, c in enumerate(cols)])
+            # Mergeable HyperLogLog sketches (2^lg_k buckets, about 0.8% relative
+            # error at lg_k=14); the partial sketches are combined map-side.
+            wide = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).alias(f"_{i}")
+                            for i, c in enumerate(cols)])
             frames.append(_long_format(name, wide, cols, "v"))
     out = _union(frames)
     value = F.col("v").cast("long").alias("n_distinct") if exact else F.col("v").cast("double").alias("approx_distinct")
