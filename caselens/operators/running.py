@@ -227,6 +227,7 @@ def running_aggregates(
     descending: bool = False,
     split: KeySplit | None = None,
     tuning: Tuning | None = None,
+    distinct_on: Sequence[str] = (),
 ) -> DataFrame:
     """Add one column per measure: its merge over earlier rows of the same key.
 
@@ -236,6 +237,12 @@ def running_aggregates(
     strictly earlier rows (rows frame only).  ``descending=True`` walks every
     order column from the largest value down (NULLs last).  ``order[0]``
     drives the split.
+
+    ``distinct_on`` collapses rows that repeat those columns (identical
+    copies of one record, which also share their key and order values)
+    before aggregating.  The rows are hash-partitioned once by the window's
+    partition columns; both the collapse and the window reuse that
+    partitioning, so the copies cost no extra shuffle.
     """
     keys = list(keys)
     ts = order[0]
@@ -257,13 +264,21 @@ def running_aggregates(
             return w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
         return w.rowsBetween(Window.unboundedPreceding, end)
 
+    def collapse(rows: DataFrame, parts: list[str]) -> DataFrame:
+        if not distinct_on:
+            return rows
+        if parts:
+            rows = rows.repartition(*parts)
+        return rows.dropDuplicates([*parts, *distinct_on])
+
     tmp = [f"_v{i}" for i in range(len(measures))]
     if not split.is_split:
+        values = collapse(values, keys)
         w = window(keys) if keys else window([F.lit(0)])
         out = values.withColumns({m.name: _MERGE[m.how](f"_v{i}").over(w) for i, m in enumerate(measures)})
         return out.drop(*tmp)
 
-    bucketed = split.assign(values, ts)
+    bucketed = collapse(split.assign(values, ts), keys + ["_b"])
     w = window(keys + ["_b"])
     inner = bucketed.withColumns({f"_r{i}": _MERGE[m.how](f"_v{i}").over(w) for i, m in enumerate(measures)})
     totals = (

@@ -44,6 +44,14 @@ def published(comments: DataFrame) -> DataFrame:
     return comments.where(is_true("is_published"))
 
 
+def published_rows(comments: DataFrame) -> DataFrame:
+    """Published comments without their bodies, flag precomputed; copies not yet collapsed."""
+    return published(comments).select(
+        "id", "parent_id", "created_at", "created_date",
+        customer_flag("comment_body").alias("customer_comment_boo"),
+    )
+
+
 def narrow_published(comments: DataFrame) -> DataFrame:
     """Distinct published comments without their bodies, flag precomputed."""
     return distinct_comments(
@@ -62,7 +70,8 @@ def published_bodies(comments: DataFrame) -> DataFrame:
 def add_conversation_counters(df: DataFrame, key: str, split: KeySplit | None = None) -> DataFrame:
     """Running total, customer and support comment counts per ``key``.
 
-    Ties on ``created_at`` share their values (a RANGE frame).
+    Ties on ``created_at`` share their values (a RANGE frame).  Identical
+    copies of a comment (same ``id``) count once.
     """
     out = running_aggregates(
         df,
@@ -71,13 +80,14 @@ def add_conversation_counters(df: DataFrame, key: str, split: KeySplit | None =
         [count_of("n_comment"), sum_of("n_customer_comment", F.col("customer_comment_boo").cast("long"))],
         frame="range",
         split=split,
+        distinct_on=["id"],
     )
     return out.withColumn("n_support_comment", F.col("n_comment") - F.col("n_customer_comment"))
 
 
 def counters_per_comment(comments: DataFrame, split: KeySplit | None = None) -> DataFrame:
     """Every published comment with a case, with counters over the case's whole thread."""
-    pub = narrow_published(comments).where(F.col("parent_id").isNotNull())
+    pub = published_rows(comments).where(F.col("parent_id").isNotNull())
     counted = add_conversation_counters(pub, "parent_id", split)
     return counted.select(
         F.col("id").alias("comment_id"), F.col("parent_id").alias("case_id"), "created_at",
@@ -106,10 +116,8 @@ def comment_activity_parts(comments: DataFrame, start=COMMENT_DATE_START, end=CO
                            split: KeySplit | None = None) -> tuple[DataFrame, DataFrame]:
     """Counted narrow rows, and ``id, comment_body, is_published`` to join back."""
     kept = published(comments).where(in_range("created_date", start, end))
-    narrow = distinct_comments(
-        kept.select("id", "parent_id", "created_at", "created_date",
-                    customer_flag("comment_body").alias("customer_comment_boo"))
-    )
+    narrow = kept.select("id", "parent_id", "created_at", "created_date",
+                         customer_flag("comment_body").alias("customer_comment_boo"))
     counted = add_conversation_counters(narrow, "parent_id", split)
     bodies = distinct_comments(kept.select("id", "comment_body", "is_published"))
     return counted, bodies
@@ -153,7 +161,7 @@ def _closed_activity_rows(comments: DataFrame, selected: DataFrame, split: KeySp
         "id", F.col("parent_id").alias("case_id"), "created_at",
         customer_flag("comment_body").alias("customer_comment_boo"),
     )
-    joined = distinct_comments(narrow.join(selected.drop("description"), "case_id"))
+    joined = narrow.join(selected.drop("description"), "case_id")
     counted = add_conversation_counters(joined, "case_id", split)
     extra = [c for c in selected.columns if c not in ("case_id", "description")]
     return counted.select(
@@ -280,9 +288,9 @@ def latest_comment_per_case(comments: DataFrame) -> DataFrame:
 
 def comment_recency_rank(comments: DataFrame, split: KeySplit | None = None) -> DataFrame:
     """Number each case's published comments newest first (ties by id, descending)."""
-    pub = narrow_published(comments).where(F.col("parent_id").isNotNull())
+    pub = published_rows(comments).where(F.col("parent_id").isNotNull())
     ranked = running_aggregates(pub, ["parent_id"], ["created_at", "id"], [count_of("recency_rank")],
-                                descending=True, split=split)
+                                descending=True, split=split, distinct_on=["id"])
     return ranked.select(
         F.col("id").alias("comment_id"), F.col("parent_id").alias("case_id"), "created_at",
         F.col("recency_rank").cast("int").alias("recency_rank"),
@@ -302,7 +310,7 @@ def top_newest_comments(comments: DataFrame, k: int = 10) -> DataFrame:
 
 def support_reply_delta(comments: DataFrame, split: KeySplit | None = None) -> DataFrame:
     """Support comments added since the case's previous comment."""
-    pub = narrow_published(comments).where(F.col("parent_id").isNotNull())
+    pub = published_rows(comments).where(F.col("parent_id").isNotNull())
     counted = add_conversation_counters(pub, "parent_id", split)
     prev = running_aggregates(
         counted, ["parent_id"], ["created_at", "id"],
