@@ -62,11 +62,6 @@ def narrow_published(comments: DataFrame) -> DataFrame:
     )
 
 
-def published_bodies(comments: DataFrame) -> DataFrame:
-    """``comment_id, comment_body`` of distinct published comments."""
-    return distinct_comments(published(comments).select("id", "comment_body")).withColumnRenamed("id", "comment_id")
-
-
 def add_conversation_counters(df: DataFrame, key: str, split: KeySplit | None = None) -> DataFrame:
     """Running total, customer and support comment counts per ``key``.
 
@@ -151,32 +146,34 @@ class CloseDateSpine:
         return base.join(self.bodies, "comment_id", "left")
 
 
-def _closed_activity_rows(comments: DataFrame, selected: DataFrame, split: KeySplit | None) -> DataFrame:
-    """Counted published comments of the selected cases, plus any extra columns of ``selected``.
+def _selected_comments(comments: DataFrame, selected: DataFrame) -> DataFrame:
+    """Published comments of the selected cases, with bodies and the case's times.
 
-    The join with the selected cases comes before collapsing repeated rows,
-    so only comments of those cases are shuffled for it.
+    The selected cases are the small side of this join; every later step
+    reads only these rows.
     """
-    narrow = published(comments).select(
-        "id", F.col("parent_id").alias("case_id"), "created_at",
+    pub = published(comments).select("id", F.col("parent_id").alias("case_id"), "created_at", "comment_body")
+    return pub.join(selected.select("case_id", "case_created_at", "case_closed_at"), "case_id")
+
+
+def _closed_activity_rows(joined: DataFrame, split: KeySplit | None) -> DataFrame:
+    """Counters over the selected cases' published comments (copies once)."""
+    narrow = joined.select(
+        "id", "case_id", "created_at", "case_created_at", "case_closed_at",
         customer_flag("comment_body").alias("customer_comment_boo"),
     )
-    joined = narrow.join(selected.drop("description"), "case_id")
-    counted = add_conversation_counters(joined, "case_id", split)
-    extra = [c for c in selected.columns if c not in ("case_id", "description")]
+    counted = add_conversation_counters(narrow, "case_id", split)
     return counted.select(
-        F.col("id").alias("comment_id"), "case_id", "created_at", *extra,
+        F.col("id").alias("comment_id"), "case_id", "created_at", "case_created_at", "case_closed_at",
         "customer_comment_boo", "n_comment", "n_customer_comment", "n_support_comment",
     )
 
 
-def _opening_rows(comments: DataFrame, selected: DataFrame) -> DataFrame:
-    with_comments = published(comments).select(F.col("parent_id").alias("case_id"))
-    chosen = selected.join(with_comments, "case_id", "left_semi")
-    extra = [c for c in selected.columns if c not in ("case_id", "case_created_at", "case_closed_at", "description")]
+def _opening_rows(selected: DataFrame, cases_with_comments: DataFrame) -> DataFrame:
+    chosen = selected.join(cases_with_comments, "case_id", "left_semi")
     return chosen.select(
         F.col("case_id").alias("comment_id"), "case_id",
-        F.col("case_created_at").alias("created_at"), "case_created_at", "case_closed_at", *extra,
+        F.col("case_created_at").alias("created_at"), "case_created_at", "case_closed_at",
         F.col("description").alias("comment_body"),
         F.lit(1).alias("customer_comment_boo"),
         F.lit(0).cast("long").alias("n_comment"),
@@ -185,45 +182,52 @@ def _opening_rows(comments: DataFrame, selected: DataFrame) -> DataFrame:
     )
 
 
+def _bodies(joined: DataFrame, opening: DataFrame | None = None) -> DataFrame:
+    """``comment_id, comment_body`` of the selected comments (and opening rows), copies once.
+
+    Collapsing copies last leaves the bodies partitioned by comment id, which
+    the final join reuses: bodies are shuffled once.
+    """
+    bodies = joined.select(F.col("id").alias("comment_id"), "comment_body")
+    if opening is not None:
+        bodies = bodies.unionByName(opening.select("comment_id", "comment_body"))
+    return bodies.dropDuplicates(["comment_id"])
+
+
 def close_date_spine(comments: DataFrame, cases: DataFrame, start=CLOSE_START, end=CLOSE_END,
-                     split: KeySplit | None = None, case_columns: DataFrame | None = None) -> CloseDateSpine:
+                     split: KeySplit | None = None) -> CloseDateSpine:
     """Published comments of cases closed in range, plus one opening row per case.
 
-    ``case_columns`` (keyed by ``case_id``) is inner-joined to the few
-    selected cases before their comments are counted, so its columns ride
-    along instead of costing a join, and a shuffle, of the spine later.
-    Case and comment ids never coincide, so the union needs no de-duplication.
+    Which cases get an opening row is read off the counted comments, so the
+    comment table is joined to the selected cases only once.  Case and
+    comment ids never coincide, so the union needs no de-duplication.
     """
     selected = cases_closed_in(cases, start, end)
-    if case_columns is not None:
-        selected = selected.join(case_columns, "case_id")
-    activity = _closed_activity_rows(comments, selected, split)
-    opening = _opening_rows(comments, selected)
+    joined = _selected_comments(comments, selected)
+    activity = _closed_activity_rows(joined, split)
+    opening = _opening_rows(selected, activity.select("case_id").distinct())
     rows = activity.unionByName(opening.drop("comment_body"))
-    chosen_ids = selected.select("case_id")
-    comment_bodies = (
-        published(comments)
-        .select(F.col("id").alias("comment_id"), F.col("parent_id").alias("case_id"), "comment_body")
-        .join(chosen_ids, "case_id", "left_semi")
-        .drop("case_id")
-    )
-    # Collapsing copies after the union leaves the bodies partitioned by
-    # comment id, which the final join reuses: bodies are shuffled once.
-    bodies = comment_bodies.unionByName(opening.select("comment_id", "comment_body")).dropDuplicates(["comment_id"])
-    return CloseDateSpine(rows=rows, bodies=bodies)
+    return CloseDateSpine(rows=rows, bodies=_bodies(joined, opening))
 
 
 def closed_case_activity(comments: DataFrame, cases: DataFrame, start=CLOSE_START, end=CLOSE_END,
                          split: KeySplit | None = None) -> DataFrame:
     """Published comments of cases closed in range, counters over the whole thread."""
-    selected = cases_closed_in(cases, start, end)
-    rows = _closed_activity_rows(comments, selected, split)
-    return rows.join(published_bodies(comments), "comment_id", "left").select(*SPINE_COLUMNS)
+    joined = _selected_comments(comments, cases_closed_in(cases, start, end))
+    rows = _closed_activity_rows(joined, split)
+    return rows.join(_bodies(joined), "comment_id", "left").select(*SPINE_COLUMNS)
 
 
 def opening_comments(cases: DataFrame, comments: DataFrame, start=CLOSE_START, end=CLOSE_END) -> DataFrame:
-    """Each selected case's description as a synthetic opening comment."""
-    return _opening_rows(comments, cases_closed_in(cases, start, end)).select(*SPINE_COLUMNS)
+    """Each selected case's description as a synthetic opening comment.
+
+    Only cases with at least one published comment get one; the comments are
+    first joined to the (small) selected cases, then reduced to distinct ids.
+    """
+    selected = cases_closed_in(cases, start, end)
+    with_comments = (published(comments).select(F.col("parent_id").alias("case_id"))
+                     .join(selected.select("case_id"), "case_id").distinct())
+    return _opening_rows(selected, with_comments).select(*SPINE_COLUMNS)
 
 
 def comment_spine(comments: DataFrame, cases: DataFrame, start=CLOSE_START, end=CLOSE_END,
