@@ -3,7 +3,7 @@
 ``root`` holds ``accounts.parquet``, ``support_cases.parquet``,
 ``case_comments.parquet``, ``case_defects.parquet`` and
 ``case_history.parquet``.  Every job returns a lazy DataFrame; nothing is
-computed until it is written or collected (``caselens.cli`` writes them).
+computed until it is written or collected (``python -m caselens`` writes them).
 """
 
 from __future__ import annotations
