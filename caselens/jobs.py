@@ -199,6 +199,15 @@ def cases_in_focus_countries(spark: SparkSession, root: str) -> DataFrame:
     return acc.cases_in_focus_countries(t.cases, t.accounts)
 
 
+def escalation_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return acc.escalation_rate_by_product(_t(spark, root).cases)
+
+
+def first_support_response(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return cm.first_support_response(t.comments, t.cases)
+
+
 # ---------------------------------------------------------------- defects
 
 

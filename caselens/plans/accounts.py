@@ -225,3 +225,20 @@ def account_history_at_comment_intended(comments: DataFrame, cases: DataFrame, s
                                         end=COMMENT_DATE_END, split: KeySplit | None = None) -> DataFrame:
     act = comment_activity(comments, start, end, split).select("id", "parent_id", "created_at")
     return attach_case_history(act, prior_history(cases, PRIORITY_WIDE)).select(*HISTORY_AT_COMMENT)
+
+
+def escalation_rate_by_product(cases: DataFrame) -> DataFrame:
+    """Per product category and close month: closed cases, escalations and their rate.
+
+    Watches the label's drift across products and months.  Closed cases
+    without a close time form the NULL month; NULL categories form one group.
+    """
+    closed = cases.where(is_true("is_closed")).select(
+        F.col("product_c").alias("product_category"),
+        F.trunc("closed_at", "month").alias("close_month"),
+        escalated_flag("has_escalated").cast("long").alias("_esc"),
+    )
+    return closed.groupBy("product_category", "close_month").agg(
+        F.count(F.lit(1)).alias("n_case"), F.sum("_esc").alias("n_escalated"),
+    ).select("product_category", "close_month", "n_case", "n_escalated",
+             safe_ratio("n_escalated", "n_case").alias("prop_escalated"))

@@ -116,3 +116,10 @@ FROM ({ACCOUNT_RUNNING_HISTORY_SQL}) r JOIN support_cases c ON c.id = r.case_id
 """)
 
 ACCOUNT_HISTORY_AT_COMMENT_INTENDED_SQL = _history_at_comment(prior_sql(wide_sql))
+
+ESCALATION_RATE_BY_PRODUCT_SQL = f"""
+SELECT product_c AS product_category, CAST(date_trunc('month', closed_at) AS DATE) AS close_month,
+  count(*) AS n_case, CAST(sum({ESC}) AS BIGINT) AS n_escalated,
+  CAST(sum({ESC}) AS DOUBLE) / count(*) AS prop_escalated
+FROM support_cases WHERE is_closed GROUP BY ALL
+"""

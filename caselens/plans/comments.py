@@ -363,3 +363,26 @@ def approx_thread_length_quantiles(comments: DataFrame, probs=THREAD_QUANTILES,
         F.explode(F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"), F.col("q").alias("t")))
         .alias("z")
     ).select(F.col("z.p").alias("p"), F.col("z.t").cast("double").alias("thread_length"))
+
+
+def first_support_response(comments: DataFrame, cases: DataFrame) -> DataFrame:
+    """Per case: the first published support-written comment at or after opening, and the delay.
+
+    A point-in-time feature that exists from the moment that reply is
+    written.  Every case appears; without such a reply the reply columns are
+    NULL.  The pick is a grouped ``min`` of ``(time, id)``, combined map-side,
+    so a long thread never gathers in one task.
+    """
+    case_open = cases.select(F.col("id").alias("case_id"), F.col("created_at").alias("case_created_at"))
+    support = published_rows(comments).where(F.col("customer_comment_boo") == 0).select(
+        F.col("parent_id").alias("case_id"), "created_at", "id"
+    )
+    replies = support.join(case_open, "case_id").where(F.col("created_at") >= F.col("case_created_at"))
+    first = replies.groupBy("case_id").agg(F.min(F.struct("created_at", "id")).alias("_f"))
+    out = case_open.join(first, "case_id", "left")
+    delay = (F.unix_micros(F.col("_f.created_at").cast("timestamp"))
+             - F.unix_micros(F.col("case_created_at").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    return out.select(
+        "case_id", "case_created_at", F.col("_f.id").alias("first_reply_id"),
+        F.col("_f.created_at").alias("first_reply_at"), delay.alias("response_hours"),
+    )

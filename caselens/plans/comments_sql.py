@@ -127,3 +127,14 @@ SELECT id AS comment_id, parent_id AS case_id, created_at, {FLAG} AS customer_co
   count(*) OVER w - CAST(sum({FLAG}) OVER w AS BIGINT) AS n_support_comment
 FROM {PUBLISHED} c WINDOW w AS (PARTITION BY parent_id ORDER BY created_at)
 """
+
+FIRST_SUPPORT_RESPONSE_SQL = f"""
+WITH r AS (
+  SELECT c.parent_id AS case_id, c.created_at, c.id FROM case_comments c JOIN support_cases s ON s.id = c.parent_id
+  WHERE c.is_published AND {FLAG} = 0 AND c.created_at >= s.created_at
+), f AS (SELECT case_id, arg_min(id, (created_at, id)) AS first_reply_id, min(created_at) AS first_reply_at
+         FROM r GROUP BY case_id)
+SELECT s.id AS case_id, s.created_at AS case_created_at, f.first_reply_id, f.first_reply_at,
+  epoch_us(f.first_reply_at - s.created_at) / 3600000000.0 AS response_hours
+FROM support_cases s LEFT JOIN f ON f.case_id = s.id
+"""
