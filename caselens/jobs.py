@@ -282,13 +282,15 @@ def filled_timeline_global(spark: SparkSession, root: str) -> DataFrame:
 
 def state_features(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    out = st.add_state_features(dfx.comment_spine_rows(t.comments), st.state_changes(t.history))
+    out = st.add_state_features(dfx.comment_spine_rows(t.comments), st.state_changes(t.history),
+                                spine_distinct_on=dfx.SPINE_ID)
     return out.select("comment_id", "case_id", "created_at", *st.STATE_COLUMNS)
 
 
 def state_features_literal(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    out = st.add_state_features_literal(dfx.comment_spine_rows(t.comments), st.state_changes(t.history))
+    out = st.add_state_features_literal(dfx.comment_spine_rows(t.comments), st.state_changes(t.history),
+                                        spine_distinct_on=dfx.SPINE_ID)
     return out.select("comment_id", "case_id", "created_at", *st.STATE_COLUMNS)
 
 
@@ -323,7 +325,8 @@ def priority_scale_codes(spark: SparkSession, root: str) -> DataFrame:
 
 def global_latest_change(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return st.global_latest_change(dfx.comment_spine_rows(t.comments), st.state_changes(t.history))
+    return st.global_latest_change(dfx.comment_spine_rows(t.comments), st.state_changes(t.history),
+                                   spine_distinct_on=dfx.SPINE_ID)
 
 
 def first_change_time(spark: SparkSession, root: str) -> DataFrame:

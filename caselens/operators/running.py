@@ -316,6 +316,7 @@ def asof_aggregates(
     *,
     split: KeySplit | None = None,
     tuning: Tuning | None = None,
+    spine_distinct_on: Sequence[str] = (),
 ) -> DataFrame:
     """For each spine row, merge ``measures`` over events of its key at or before it.
 
@@ -326,7 +327,9 @@ def asof_aggregates(
     sort before spine rows of the same time, which makes the bound inclusive.
     This replaces a range join, whose output grows with comments x events.
     The spine keeps all its columns and gains one column per measure, with
-    NULL where nothing matched.
+    NULL where nothing matched.  ``spine_distinct_on`` names spine columns
+    whose repeats are identical copies to collapse; that happens inside the
+    scan's own partitioning, without a shuffle of its own.
     """
     keys = list(keys)
     ok = F.col(ts).isNotNull()
@@ -345,5 +348,7 @@ def asof_aggregates(
         [Measure(m.name, m.how, F.col(f"_e{i}")) for i, m in enumerate(measures)],
         split=split,
         tuning=tuning,
+        # Pre-aggregated events are unique on (key, time), so they never collapse.
+        distinct_on=[ts, "_side", *spine_distinct_on] if spine_distinct_on else (),
     )
     return run.where(F.col("_side") == 1).drop("_side", *[f"_e{i}" for i in range(len(measures))])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from caselens.functions.expressions import safe_ratio
 from caselens.operators.running import KeySplit, Measure, asof_aggregates, count_of, max_of, sum_of
-from caselens.plans.comments import narrow_published
+from caselens.plans.comments import published_rows
 
 DEFECT_COLUMNS = [
     "associated_jira_aggregate_created_at", "n_jira_tickets_up_to_comment",
@@ -28,14 +28,22 @@ def defect_events(defects: DataFrame) -> DataFrame:
     )
 
 
+SPINE_ID = ("comment_id",)
+
+
 def comment_spine_rows(comments: DataFrame) -> DataFrame:
-    """Distinct published comments with a case: ``comment_id, case_id, created_at``."""
-    return narrow_published(comments).where(F.col("parent_id").isNotNull()).select(
+    """Published comments with a case: ``comment_id, case_id, created_at``.
+
+    Identical copies are still present; the as-of scans collapse them on
+    ``SPINE_ID`` inside their own partitioning.
+    """
+    return published_rows(comments).where(F.col("parent_id").isNotNull()).select(
         F.col("id").alias("comment_id"), F.col("parent_id").alias("case_id"), "created_at"
     )
 
 
-def add_defect_features(spine: DataFrame, defects: DataFrame, split: KeySplit | None = None) -> DataFrame:
+def add_defect_features(spine: DataFrame, defects: DataFrame, split: KeySplit | None = None,
+                        spine_distinct_on=()) -> DataFrame:
     """Count, max and mean weight of all defects at or before each spine row."""
     ev = defect_events(defects)
     w = F.col("bug_weight_c")
@@ -49,6 +57,7 @@ def add_defect_features(spine: DataFrame, defects: DataFrame, split: KeySplit |
             max_of("associated_jira_aggregate_created_at", F.col("created_at")),
         ],
         split=split,
+        spine_distinct_on=spine_distinct_on,
     )
     return out.withColumns(
         {
@@ -58,7 +67,8 @@ def add_defect_features(spine: DataFrame, defects: DataFrame, split: KeySplit |
     ).drop("_n", "_wsum", "_wn")
 
 
-def add_defect_features_literal(spine: DataFrame, defects: DataFrame, split: KeySplit | None = None) -> DataFrame:
+def add_defect_features_literal(spine: DataFrame, defects: DataFrame, split: KeySplit | None = None,
+                                spine_distinct_on=()) -> DataFrame:
     """Defect features over only the defects at the newest matching time.
 
     The time column repeats the row's own time.
@@ -69,7 +79,8 @@ def add_defect_features_literal(spine: DataFrame, defects: DataFrame, split: Key
         F.sum("bug_weight_c").alias("s"), F.count("bug_weight_c").alias("c"),
     )
     latest = Measure("_g", "max", F.struct("created_at", "n", "mx", "s", "c"))
-    out = asof_aggregates(spine, groups, ["case_id"], "created_at", [latest], split=split)
+    out = asof_aggregates(spine, groups, ["case_id"], "created_at", [latest], split=split,
+                          spine_distinct_on=spine_distinct_on)
     return out.withColumns(
         {
             "associated_jira_aggregate_created_at": F.col("created_at"),
@@ -81,12 +92,12 @@ def add_defect_features_literal(spine: DataFrame, defects: DataFrame, split: Key
 
 
 def defect_features(comments: DataFrame, defects: DataFrame, split: KeySplit | None = None) -> DataFrame:
-    out = add_defect_features(comment_spine_rows(comments), defects, split)
+    out = add_defect_features(comment_spine_rows(comments), defects, split, spine_distinct_on=SPINE_ID)
     return out.select("comment_id", "case_id", "created_at", *DEFECT_COLUMNS)
 
 
 def defect_features_literal(comments: DataFrame, defects: DataFrame, split: KeySplit | None = None) -> DataFrame:
-    out = add_defect_features_literal(comment_spine_rows(comments), defects, split)
+    out = add_defect_features_literal(comment_spine_rows(comments), defects, split, spine_distinct_on=SPINE_ID)
     return out.select("comment_id", "case_id", "created_at", *DEFECT_COLUMNS)
 
 
@@ -94,7 +105,8 @@ def latest_defect_per_comment(comments: DataFrame, defects: DataFrame, split: Ke
     """The newest defect (ties: greatest id) of the case at each comment, as a whole row."""
     ev = defect_events(defects)
     latest = Measure("_d", "max", F.struct("created_at", "defect_id", "bug_weight_c"))
-    out = asof_aggregates(comment_spine_rows(comments), ev, ["case_id"], "created_at", [latest], split=split)
+    out = asof_aggregates(comment_spine_rows(comments), ev, ["case_id"], "created_at", [latest], split=split,
+                          spine_distinct_on=SPINE_ID)
     return out.select(
         "comment_id", "case_id", "created_at",
         F.col("_d.defect_id").alias("defect_id"), F.col("_d.created_at").alias("defect_created_at"),

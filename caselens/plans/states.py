@@ -186,10 +186,12 @@ def _finish_state(df: DataFrame) -> DataFrame:
     ).drop("_ss", "_ps", "_sl", "_pl")
 
 
-def add_state_features(spine: DataFrame, changes: DataFrame, split: KeySplit | None = None) -> DataFrame:
+def add_state_features(spine: DataFrame, changes: DataFrame, split: KeySplit | None = None,
+                       spine_distinct_on=()) -> DataFrame:
     """Statistics of all severity/priority changes at or before each spine row."""
     order = ["created_at", "priority", "severity"]
-    out = asof_aggregates(spine, changes, ["case_id"], "created_at", _state_measures(order), split=split)
+    out = asof_aggregates(spine, changes, ["case_id"], "created_at", _state_measures(order), split=split,
+                          spine_distinct_on=spine_distinct_on)
     return _finish_state(out)
 
 
@@ -213,9 +215,11 @@ def _newest_group(df: DataFrame, within: list[str]) -> DataFrame:
     )
 
 
-def _add_newest_only(spine: DataFrame, groups: DataFrame, split: KeySplit | None) -> DataFrame:
+def _add_newest_only(spine: DataFrame, groups: DataFrame, split: KeySplit | None,
+                     spine_distinct_on=()) -> DataFrame:
     latest = Measure("_g", "max", F.struct("created_at", "sn", "sx", "ss", "pn", "px", "ps", "last"))
-    out = asof_aggregates(spine, groups, ["case_id"], "created_at", [latest], split=split)
+    out = asof_aggregates(spine, groups, ["case_id"], "created_at", [latest], split=split,
+                          spine_distinct_on=spine_distinct_on)
     zero = F.lit(0).cast("long")
     return out.withColumns(
         {
@@ -232,10 +236,11 @@ def _add_newest_only(spine: DataFrame, groups: DataFrame, split: KeySplit | None
     ).drop("_g")
 
 
-def add_state_features_literal(spine: DataFrame, changes: DataFrame, split: KeySplit | None = None) -> DataFrame:
+def add_state_features_literal(spine: DataFrame, changes: DataFrame, split: KeySplit | None = None,
+                               spine_distinct_on=()) -> DataFrame:
     """Only the changes at the newest matching time; latest is that time's last row."""
     groups = _newest_group(changes, ["priority", "severity"])
-    return _add_newest_only(spine, groups, split)
+    return _add_newest_only(spine, groups, split, spine_distinct_on)
 
 
 def add_timeline_features_literal(spine: DataFrame, filled_global: DataFrame,
@@ -277,11 +282,13 @@ def first_change_time(changes: DataFrame) -> DataFrame:
     )
 
 
-def global_latest_change(spine: DataFrame, changes: DataFrame, split: KeySplit | None = None) -> DataFrame:
+def global_latest_change(spine: DataFrame, changes: DataFrame, split: KeySplit | None = None,
+                         spine_distinct_on=()) -> DataFrame:
     """Newest change time of any case at each spine row, and the own case's changes at it."""
     times = changes.select("created_at").distinct()
     found = asof_aggregates(
-        spine, times, [], "created_at", [max_of("latest_change_at", F.col("created_at"))], split=split
+        spine, times, [], "created_at", [max_of("latest_change_at", F.col("created_at"))], split=split,
+        spine_distinct_on=spine_distinct_on,
     )
     per_time = changes.groupBy("case_id", F.col("created_at").alias("latest_change_at")).agg(
         F.count(F.lit(1)).alias("n_own_changes_at_latest")
