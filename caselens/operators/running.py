@@ -95,12 +95,15 @@ class Tuning:
     ``rows_per_bucket`` is the most rows one window task should sort for a
     single key; ``max_buckets_per_key`` caps the cut points per key; at most
     ``max_split_keys`` of the hottest keys are split, the rest run unsplit
-    (still exact, just in one task each).
+    (still exact, just in one task each).  ``max_total_buckets`` bounds the
+    broadcast cut-point and carry tables: when the hot rows would need more
+    buckets, every bucket is made proportionally larger instead.
     """
 
     rows_per_bucket: int = 2_000_000
     max_buckets_per_key: int = 1024
     max_split_keys: int = 50_000
+    max_total_buckets: int = 200_000
     quantile_accuracy: int = 10_000
 
     @classmethod
@@ -146,7 +149,12 @@ class KeySplit:
         )
         if not hot:
             return cls(keys)
+        hot_rows = sum(r["_n"] for r in hot)
+        limit = max(limit, math.ceil(hot_rows / tuning.max_total_buckets))
         per_key = {tuple(r[k] for k in keys): min(tuning.max_buckets_per_key, math.ceil(r["_n"] / limit)) for r in hot}
+        per_key = {k: v for k, v in per_key.items() if v > 1}
+        if not per_key:
+            return cls(keys)
         grid = max(per_key.values())
         probs = [j / grid for j in range(1, grid)]
         accuracy = max(tuning.quantile_accuracy, 20 * grid)
@@ -158,15 +166,21 @@ class KeySplit:
             return cls(keys, global_bounds=tuple(cuts), n_buckets=len(cuts) + 1)
         spark = df.sparkSession
         key_fields = [T.StructField(f"_k{i}", df.schema[k].dataType) for i, k in enumerate(keys)]
-        hot_df = spark.createDataFrame(list(per_key), T.StructType(key_fields))
+        hot_df = spark.createDataFrame([k + (v,) for k, v in per_key.items()],
+                                       T.StructType(key_fields + [T.StructField("_nb", T.IntegerType())]))
         cond = [df[k].eqNullSafe(hot_df[f"_k{i}"]) for i, k in enumerate(keys)]
-        rows = df.join(F.broadcast(hot_df), cond, "left_semi").groupBy(*keys).agg(quantile).collect()
-        out = []
-        for r in rows:
-            key = tuple(r[k] for k in keys)
-            cuts = _pick(r["_q"] or [], grid, per_key[key])
-            if cuts:
-                out.append(key + (cuts,))
+        # Both small tables are bounded: at most max_split_keys hot keys, and
+        # at most max_total_buckets cut points over all of them.
+        per_hot = df.join(F.broadcast(hot_df), cond, "inner").groupBy(
+            *[f"_k{i}" for i in range(len(keys))], "_nb").agg(quantile)
+        pick = F.transform(
+            F.sequence(F.lit(1), F.col("_nb") - 1),
+            lambda j: F.element_at("_q", F.greatest(F.lit(1), F.least(
+                F.size("_q"), F.round(j * F.lit(grid) / F.col("_nb")).cast("int")))),
+        )
+        cuts_df = per_hot.select(*[f"_k{i}" for i in range(len(keys))],
+                                 F.array_sort(F.array_distinct(F.filter(pick, lambda x: x.isNotNull()))).alias("_bounds"))
+        out = [tuple(r) for r in cuts_df.where(F.size("_bounds") > 0).collect()]
         if not out:
             return cls(keys)
         schema = T.StructType(key_fields + [T.StructField("_bounds", T.ArrayType(ts_type))])
