@@ -66,6 +66,22 @@ def feature_block_checks(spark: SparkSession, root: str) -> DataFrame:
     return ft.feature_block_checks(_t(spark, root))
 
 
+def label_balance_by_close_month(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Class balance per close month of the close-date table over the backfill range.
+
+    Reads the rows the backfill would store (spine and label) without
+    computing the feature columns; to check a stored table instead, pass
+    ``caselens.plans.backfill.read_backfill(spark, output)`` to
+    ``features.label_balance_by_close_month``.
+    """
+    from caselens.plans.backfill import BACKFILL_END, BACKFILL_START, month_bounds
+
+    t = _t(spark, root)
+    lo, hi = month_bounds(start or BACKFILL_START, end or BACKFILL_END)
+    _, rows = ft.labelled_spine(t, lo, hi, split=cm.case_split(t.comments))
+    return ft.label_balance_by_close_month(rows)
+
+
 def features_backfill_by_month(spark: SparkSession, root: str, output: str | None = None,
                                months_per_job: int = 6) -> DataFrame:
     """Build (or resume) the monthly close-date table; six months share one job."""
@@ -208,6 +224,11 @@ def first_support_response(spark: SparkSession, root: str) -> DataFrame:
     return cm.first_support_response(t.comments, t.cases)
 
 
+def case_resolution_hours(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return cm.case_resolution_hours(t.comments, t.cases, cm.case_split(t.comments))
+
+
 # ---------------------------------------------------------------- defects
 
 

@@ -62,11 +62,14 @@ def finished_months(spark: SparkSession, output: str) -> set[dt.date]:
         raise
 
 
+def month_bounds(first: dt.date, end: dt.date) -> tuple[dt.datetime, dt.datetime]:
+    """Close-time bounds ``[first, end)`` as timestamps at midnight."""
+    return dt.datetime(first.year, first.month, first.day), dt.datetime(end.year, end.month, end.day)
+
+
 def build_months(t: CaseTables, first: dt.date, last: dt.date, split: KeySplit | None = None) -> DataFrame:
     """Close-date feature rows of the consecutive months ``first`` to ``last``, with ``close_month``."""
-    nxt = _next_month(last)
-    rows = ft.features_by_close_date(t, dt.datetime(first.year, first.month, 1),
-                                     dt.datetime(nxt.year, nxt.month, 1), split=split)
+    rows = ft.features_by_close_date(t, *month_bounds(first, _next_month(last)), split=split)
     return rows.withColumn("close_month", F.trunc("case_closed_at", "month"))
 
 
@@ -76,9 +79,9 @@ def write_months(spark: SparkSession, t: CaseTables, output: str, months: list[d
 
     A month without rows leaves no partition, but is still recorded.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     rows = build_months(t, months[0], months[-1], split)
-    rows.write.mode("overwrite").partitionBy("close_month").parquet(output)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("close_month").parquet(output)
     log = spark.createDataFrame([(m, dt.datetime.now()) for m in months], _LOG_SCHEMA)
     log.coalesce(1).write.mode("append").parquet(f"{output}/_finished")
 
@@ -110,12 +113,8 @@ def run_backfill(spark: SparkSession, t: CaseTables, output: str, start: dt.date
         return todo
     # Hot cases are measured once for all months.
     split = case_split(t.comments)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    try:
-        for run in _runs(todo, max(1, months_per_job)):
-            write_months(spark, t, output, run, split)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    for run in _runs(todo, max(1, months_per_job)):
+        write_months(spark, t, output, run, split)
     return todo
 
 

@@ -10,12 +10,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caselens.functions.expressions import customer_flag, in_range, is_true
+from caselens.functions.expressions import customer_flag, escalated_flag, in_range, is_true
 from caselens.operators.running import (
     KeySplit,
+    asof_aggregates,
     count_of,
     last_of,
     running_aggregates,
@@ -380,9 +381,45 @@ def first_support_response(comments: DataFrame, cases: DataFrame) -> DataFrame:
     replies = support.join(case_open, "case_id").where(F.col("created_at") >= F.col("case_created_at"))
     first = replies.groupBy("case_id").agg(F.min(F.struct("created_at", "id")).alias("_f"))
     out = case_open.join(first, "case_id", "left")
-    delay = (F.unix_micros(F.col("_f.created_at").cast("timestamp"))
-             - F.unix_micros(F.col("case_created_at").cast("timestamp"))) / F.lit(3_600_000_000.0)
     return out.select(
         "case_id", "case_created_at", F.col("_f.id").alias("first_reply_id"),
-        F.col("_f.created_at").alias("first_reply_at"), delay.alias("response_hours"),
+        F.col("_f.created_at").alias("first_reply_at"),
+        hours_between("case_created_at", "_f.created_at").alias("response_hours"),
+    )
+
+
+def hours_between(start: str, end: str) -> Column:
+    """Hours from ``start`` to ``end``; wall-clock times, so no time zone applies."""
+    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)) / F.lit(3_600_000_000.0)
+
+
+def case_resolution_hours(comments: DataFrame, cases: DataFrame, split: KeySplit | None = None) -> DataFrame:
+    """Per closed case: hours from opening to close, and published comments written by the close.
+
+    Relates conversation length to escalation.  Comments are first counted
+    per ``(case, time)``: copies share their id, case and time, so collapsing
+    them there is exact, and the shuffle spreads a long thread over its
+    times.  An as-of scan per case then sums those counts up to the close
+    time, so no comment is joined to its case.  Without a close time both
+    measures are NULL; a case without comments by then has 0.
+    """
+    closed = cases.where(is_true("is_closed")).select(
+        F.col("id").alias("case_id"), "account_id",
+        F.col("created_at").alias("case_created_at"), F.col("closed_at").alias("case_closed_at"),
+        escalated_flag("has_escalated").alias("has_escalated_val"),
+        F.col("closed_at").alias("_t"),
+    )
+    rows = published(comments).where(F.col("parent_id").isNotNull()).select(
+        F.col("parent_id").alias("case_id"), F.col("created_at").alias("_t"), "id"
+    )
+    # One shuffle by (case, time) serves the collapse of copies, the count
+    # and the as-of step's own pre-aggregation.
+    per_time = (rows.repartition("case_id", "_t").dropDuplicates(["case_id", "_t", "id"])
+                .groupBy("case_id", "_t").agg(F.count(F.lit(1)).alias("_n")))
+    counted = asof_aggregates(closed, per_time, ["case_id"], "_t", [sum_of("_by_close", "_n")], split=split)
+    by_close = F.when(F.col("case_closed_at").isNotNull(), F.coalesce(F.col("_by_close"), F.lit(0).cast("long")))
+    return counted.select(
+        "case_id", "account_id", "case_created_at", "case_closed_at",
+        hours_between("case_created_at", "case_closed_at").alias("resolution_hours"),
+        by_close.alias("n_comment_by_close"), "has_escalated_val",
     )

@@ -138,3 +138,14 @@ SELECT s.id AS case_id, s.created_at AS case_created_at, f.first_reply_id, f.fir
   epoch_us(f.first_reply_at - s.created_at) / 3600000000.0 AS response_hours
 FROM support_cases s LEFT JOIN f ON f.case_id = s.id
 """
+
+CASE_RESOLUTION_HOURS_SQL = """
+SELECT s.id AS case_id, s.account_id, s.created_at AS case_created_at, s.closed_at AS case_closed_at,
+  epoch_us(s.closed_at - s.created_at) / 3600000000.0 AS resolution_hours,
+  CASE WHEN s.closed_at IS NOT NULL THEN (
+    SELECT count(DISTINCT c.id) FROM case_comments c
+    WHERE c.parent_id = s.id AND c.is_published AND c.created_at <= s.closed_at
+  ) END AS n_comment_by_close,
+  CASE WHEN s.has_escalated = 'Y' THEN 1 ELSE 0 END AS has_escalated_val
+FROM support_cases s WHERE s.is_closed
+"""

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from caselens.functions.expressions import safe_ratio
 from caselens.functions.scales import PRIORITY_WIDE
 from caselens.operators.running import KeySplit
 from caselens.plans import accounts as acc
@@ -83,19 +84,29 @@ def close_date_state_events(t: CaseTables, mode: str, cases_in_scope: DataFrame
     return st.filled_timeline(st.timeline_of(cases, history), split)
 
 
-def close_date_blocks(t: CaseTables, start=cm.CLOSE_START, end=cm.CLOSE_END, mode: str = "intended",
-                      countries=None, split: KeySplit | None = None):
-    """The spine, and the spine with profile, defect and state columns (no bodies)."""
-    _check_mode(mode)
-    if split is None:
-        split = cm.case_split(t.comments)
+def labelled_spine(t: CaseTables, start=cm.CLOSE_START, end=cm.CLOSE_END, countries=None,
+                   split: KeySplit | None = None):
+    """The close-date spine, and its rows joined to their case's label and profile.
+
+    These are exactly the rows of the close-date table: the feature blocks
+    that follow add columns, never rows.
+    """
     profile = acc.case_profile(t.cases, t.accounts).select("case_id", *acc.PROFILE_AT_COMMENT)
     if countries is not None:
         profile = acc.in_focus_countries(profile, countries)
     spine = cm.close_date_spine(t.comments, t.cases, start, end, split)
     # The spine is narrow here; attaching the profile later would carry
     # wider rows through every as-of shuffle.
-    rows = spine.rows.join(profile, "case_id")
+    return spine, spine.rows.join(profile, "case_id")
+
+
+def close_date_blocks(t: CaseTables, start=cm.CLOSE_START, end=cm.CLOSE_END, mode: str = "intended",
+                      countries=None, split: KeySplit | None = None):
+    """The spine, and the spine with profile, defect and state columns (no bodies)."""
+    _check_mode(mode)
+    if split is None:
+        split = cm.case_split(t.comments)
+    spine, rows = labelled_spine(t, start, end, countries, split)
     if mode == "literal":
         rows = dfx.add_defect_features_literal(rows, t.defects, split)
         filled = close_date_state_events(t, mode)
@@ -190,3 +201,29 @@ def feature_block_checks(t: CaseTables, start=cm.CLOSE_START, end=cm.CLOSE_END,
         .otherwise(F.col("block")).alias("block"),
         "n_rows", "n_ids",
     )
+
+
+def label_balance_by_close_month(rows: DataFrame) -> DataFrame:
+    """Per close month of close-date feature rows: rows and cases, and how many are escalated.
+
+    Checks the training table's class balance month by month; a long thread
+    weighs more in the row share than in the case share.  ``rows`` needs
+    ``case_id``, ``case_closed_at`` and ``has_escalated_val`` (the stored
+    backfill table has them).  Rows are first reduced per ``(month, case)``,
+    combined map-side, so a long thread reaches the shuffle as one row per
+    task.
+    """
+    per_case = rows.groupBy(F.trunc("case_closed_at", "month").alias("close_month"), "case_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.max("has_escalated_val").alias("_esc"),
+    )
+    esc = F.coalesce(F.col("_esc"), F.lit(0)).cast("long")
+    per_month = per_case.groupBy("close_month").agg(
+        F.sum("_rows").alias("n_rows"), F.sum(F.col("_rows") * esc).alias("n_escalated_rows"),
+        F.count(F.lit(1)).alias("n_case"), F.sum(esc).alias("n_escalated_case"),
+    )
+    return per_month.select(
+        "close_month", "n_rows", "n_escalated_rows",
+        safe_ratio("n_escalated_rows", "n_rows").alias("prop_escalated_rows"),
+        "n_case", "n_escalated_case",
+        safe_ratio("n_escalated_case", "n_case").alias("prop_escalated_case"),
+    )

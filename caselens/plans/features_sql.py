@@ -87,6 +87,15 @@ SELECT *, CAST(date_trunc('month', case_closed_at) AS DATE) AS close_month
 FROM ({with_close_range(FEATURES_BY_CLOSE_DATE_SQL, '2022-01-01 00:00:00', '2024-01-01 00:00:00')}) f
 """
 
+LABEL_BALANCE_BY_CLOSE_MONTH_SQL = f"""
+SELECT close_month, count(*) AS n_rows, CAST(sum(has_escalated_val) AS BIGINT) AS n_escalated_rows,
+  sum(has_escalated_val) / count(*) AS prop_escalated_rows,
+  count(DISTINCT case_id) AS n_case,
+  count(DISTINCT case_id) FILTER (WHERE has_escalated_val = 1) AS n_escalated_case,
+  (count(DISTINCT case_id) FILTER (WHERE has_escalated_val = 1)) / count(DISTINCT case_id) AS prop_escalated_case
+FROM ({FEATURES_BACKFILL_BY_MONTH_SQL}) b GROUP BY close_month
+"""
+
 
 def _comment_date(literal: bool) -> str:
     history = ACCOUNT_HISTORY_AT_COMMENT_SQL if literal else ACCOUNT_HISTORY_AT_COMMENT_INTENDED_SQL

@@ -47,3 +47,14 @@ def test_rerun_replaces_only_that_month(spark, tiny):
     again = run_backfill(spark, t, out, START, END, rerun=[dt.date(2023, 6, 1)])
     assert again == [dt.date(2023, 6, 1)]
     assert_same_rows(read_backfill(spark, out), before)
+
+
+def test_label_balance_of_stored_table_matches_the_job(spark, tiny):
+    from caselens import jobs
+
+    t = load_tables(spark, tiny)
+    out = tempfile.mkdtemp(prefix="caselens-backfill-") + "/table"
+    run_backfill(spark, t, out, START, END, months_per_job=4)
+    stored = ft.label_balance_by_close_month(read_backfill(spark, out))
+    assert_same_rows(stored, jobs.label_balance_by_close_month(spark, tiny, START, END).toPandas())
+    assert stored.count() > 0

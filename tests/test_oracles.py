@@ -51,6 +51,8 @@ CASES = {
     "cases_in_focus_countries": (jobs.cases_in_focus_countries, A.CASES_IN_FOCUS_COUNTRIES_SQL),
     "escalation_rate_by_product": (jobs.escalation_rate_by_product, A.ESCALATION_RATE_BY_PRODUCT_SQL),
     "first_support_response": (jobs.first_support_response, C.FIRST_SUPPORT_RESPONSE_SQL),
+    "case_resolution_hours": (jobs.case_resolution_hours, C.CASE_RESOLUTION_HOURS_SQL),
+    "label_balance_by_close_month": (jobs.label_balance_by_close_month, FS.LABEL_BALANCE_BY_CLOSE_MONTH_SQL),
     "defect_features": (jobs.defect_features, D.DEFECT_FEATURES_SQL),
     "defect_features_literal": (jobs.defect_features_literal, D.DEFECT_FEATURES_LITERAL_SQL),
     "latest_defect_per_comment": (jobs.latest_defect_per_comment, D.LATEST_DEFECT_PER_COMMENT_SQL),
@@ -98,7 +100,9 @@ ODD = [
     "features_by_close_date", "features_by_close_date_literal", "features_by_comment_date",
     "features_by_comment_date_literal", "comment_activity", "support_reply_delta", "account_prior_history",
     "defect_features", "latest_defect_per_comment", "state_features_literal", "filled_timeline_global",
-    "timeline_features", "escalation_rate_by_product", "first_support_response", "ingest_case_comments", "ingest_case_defects", "key_fanout_check", "orphan_rows_report",
+    "timeline_features", "escalation_rate_by_product", "first_support_response", "case_resolution_hours",
+    "label_balance_by_close_month", "ingest_case_comments", "ingest_case_defects", "key_fanout_check",
+    "orphan_rows_report",
 ]
 
 
