@@ -135,32 +135,69 @@ def cases_closed_in(cases: DataFrame, start=CLOSE_START, end=CLOSE_END) -> DataF
     )
 
 
+# Columns that identify a row of the close-date spine.  Copies of a comment
+# share all of them, and the case times depend on the case alone.
+ROW_KEYS = ["comment_id", "case_id", "created_at", "case_created_at", "case_closed_at"]
+
+
 @dataclass(frozen=True)
 class CloseDateSpine:
-    """The close-date spine without bodies, and the bodies keyed by comment id."""
+    """The close-date spine without bodies, and the bodies keyed by ``ROW_KEYS``.
+
+    ``comments`` holds the selected comments with their bodies, copies
+    collapsed; ``openings`` the case descriptions of the opening rows.
+    """
 
     rows: DataFrame
-    bodies: DataFrame
+    comments: DataFrame
+    openings: DataFrame | None = None
 
     def with_bodies(self, df: DataFrame | None = None) -> DataFrame:
+        """Attach ``comment_body`` to spine rows (which keep their ``ROW_KEYS``).
+
+        The collapsed comments are already hash-partitioned by ``ROW_KEYS``,
+        so this join reuses the shuffle the counters read from: the comment
+        table is scanned once, and its bodies are shuffled once.
+        """
         base = self.rows if df is None else df
-        return base.join(self.bodies, "comment_id", "left")
+        bodies = self.comments.select(*ROW_KEYS, F.col("comment_body").alias("_body"))
+        out = base.join(bodies, ROW_KEYS, "left")
+        if self.openings is None:
+            return out.withColumnRenamed("_body", "comment_body")
+        out = out.join(self.openings, ROW_KEYS, "left")
+        return out.withColumn("comment_body", F.coalesce(F.col("_body"), F.col("_description"))).drop(
+            "_body", "_description"
+        )
 
 
 def _selected_comments(comments: DataFrame, selected: DataFrame) -> DataFrame:
-    """Published comments of the selected cases, with bodies and the case's times.
+    """Published comments of the selected cases with bodies and case times, copies once.
 
-    The selected cases are the small side of this join; every later step
-    reads only these rows.
+    The selected cases are the small side of this join.  Copies collapse in
+    one shuffle keyed by ``ROW_KEYS``; both the counters and the final body
+    join read that shuffle, so Spark writes it once and the comment table is
+    scanned once.  The NULL checks repeat what the tables guarantee; they
+    keep this plan identical for both readers.
     """
-    pub = published(comments).select("id", F.col("parent_id").alias("case_id"), "created_at", "comment_body")
-    return pub.join(selected.select("case_id", "case_created_at", "case_closed_at"), "case_id")
+    present = published(comments).where(F.col("id").isNotNull() & F.col("created_at").isNotNull())
+    # Always true.  The as-of blocks union spine rows with events that have
+    # no comment id, and Spark carries this condition from there across the
+    # body join; stating it here keeps both readers' plans equal.
+    present = present.where(F.col("id").isNotNull() | F.col("id").isNull())
+    pub = present.select(
+        F.col("id").alias("comment_id"), F.col("parent_id").alias("case_id"), "created_at", "comment_body"
+    )
+    times = selected.where(F.col("case_created_at").isNotNull()).select("case_id", "case_created_at",
+                                                                      "case_closed_at")
+    # An explicit shuffle, so that a join with many selected cases stays a
+    # separate stage that adaptive execution can split for a hot case.
+    return pub.join(times, "case_id").repartition(*ROW_KEYS).dropDuplicates(ROW_KEYS)
 
 
 def _closed_activity_rows(joined: DataFrame, split: KeySplit | None) -> DataFrame:
-    """Counters over the selected cases' published comments (copies once)."""
+    """Counters over the selected cases' published comments."""
     narrow = joined.select(
-        "id", "case_id", "created_at", "case_created_at", "case_closed_at",
+        F.col("comment_id").alias("id"), "case_id", "created_at", "case_created_at", "case_closed_at",
         customer_flag("comment_body").alias("customer_comment_boo"),
     )
     counted = add_conversation_counters(narrow, "case_id", split)
@@ -183,40 +220,30 @@ def _opening_rows(selected: DataFrame, cases_with_comments: DataFrame) -> DataFr
     )
 
 
-def _bodies(joined: DataFrame, opening: DataFrame | None = None) -> DataFrame:
-    """``comment_id, comment_body`` of the selected comments (and opening rows), copies once.
-
-    Collapsing copies last leaves the bodies partitioned by comment id, which
-    the final join reuses: bodies are shuffled once.
-    """
-    bodies = joined.select(F.col("id").alias("comment_id"), "comment_body")
-    if opening is not None:
-        bodies = bodies.unionByName(opening.select("comment_id", "comment_body"))
-    return bodies.dropDuplicates(["comment_id"])
-
-
 def close_date_spine(comments: DataFrame, cases: DataFrame, start=CLOSE_START, end=CLOSE_END,
                      split: KeySplit | None = None) -> CloseDateSpine:
     """Published comments of cases closed in range, plus one opening row per case.
 
-    Which cases get an opening row is read off the counted comments, so the
+    Which cases get an opening row is read off the collapsed comments, so the
     comment table is joined to the selected cases only once.  Case and
     comment ids never coincide, so the union needs no de-duplication.
     """
     selected = cases_closed_in(cases, start, end)
     joined = _selected_comments(comments, selected)
     activity = _closed_activity_rows(joined, split)
-    opening = _opening_rows(selected, activity.select("case_id").distinct())
+    opening = _opening_rows(selected, joined.select("case_id").distinct())
     rows = activity.unionByName(opening.drop("comment_body"))
-    return CloseDateSpine(rows=rows, bodies=_bodies(joined, opening))
+    openings = opening.select(*ROW_KEYS, F.col("comment_body").alias("_description"))
+    return CloseDateSpine(rows=rows, comments=joined, openings=openings)
 
 
 def closed_case_activity(comments: DataFrame, cases: DataFrame, start=CLOSE_START, end=CLOSE_END,
                          split: KeySplit | None = None) -> DataFrame:
     """Published comments of cases closed in range, counters over the whole thread."""
-    joined = _selected_comments(comments, cases_closed_in(cases, start, end))
-    rows = _closed_activity_rows(joined, split)
-    return rows.join(_bodies(joined), "comment_id", "left").select(*SPINE_COLUMNS)
+    selected = cases_closed_in(cases, start, end)
+    joined = _selected_comments(comments, selected)
+    spine = CloseDateSpine(rows=_closed_activity_rows(joined, split), comments=joined)
+    return spine.with_bodies().select(*SPINE_COLUMNS)
 
 
 def opening_comments(cases: DataFrame, comments: DataFrame, start=CLOSE_START, end=CLOSE_END) -> DataFrame:
