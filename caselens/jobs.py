@@ -221,7 +221,7 @@ def escalation_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
 
 def first_support_response(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return cm.first_support_response(t.comments, t.cases)
+    return cm.first_support_response(t.comments, t.cases, cm.case_split(t.comments))
 
 
 def case_resolution_hours(spark: SparkSession, root: str) -> DataFrame:

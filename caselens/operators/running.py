@@ -331,9 +331,13 @@ def asof_aggregates(
     split: KeySplit | None = None,
     tuning: Tuning | None = None,
     spine_distinct_on: Sequence[str] = (),
+    after: bool = False,
 ) -> DataFrame:
     """For each spine row, merge ``measures`` over events of its key at or before it.
 
+    With ``after=True`` the events at or after the spine row are merged
+    instead (the same scan, walking each key from its newest time down).
+
     Both inputs name their key and time columns ``keys`` and ``ts``.  The
     measure expressions are evaluated on ``events``.  Events with a NULL key or
     time never match.  Events are first pre-aggregated per ``(key, ts)`` (a
@@ -354,15 +358,20 @@ def asof_aggregates(
     clash = set(spine.columns) & {m.name for m in measures}
     if clash:
         raise ValueError(f"spine already has columns {sorted(clash)}")
-    u = spine.withColumn("_side", F.lit(1)).unionByName(ev.withColumn("_side", F.lit(0)), allowMissingColumns=True)
+    # Events sort before spine rows of the same time in the walking direction.
+    spine_side, event_side = (0, 1) if after else (1, 0)
+    u = spine.withColumn("_side", F.lit(spine_side)).unionByName(
+        ev.withColumn("_side", F.lit(event_side)), allowMissingColumns=True
+    )
     run = running_aggregates(
         u,
         keys,
         [ts, "_side"],
         [Measure(m.name, m.how, F.col(f"_e{i}")) for i, m in enumerate(measures)],
+        descending=after,
         split=split,
         tuning=tuning,
         # Pre-aggregated events are unique on (key, time), so they never collapse.
         distinct_on=[ts, "_side", *spine_distinct_on] if spine_distinct_on else (),
     )
-    return run.where(F.col("_side") == 1).drop("_side", *[f"_e{i}" for i in range(len(measures))])
+    return run.where(F.col("_side") == spine_side).drop("_side", *[f"_e{i}" for i in range(len(measures))])

@@ -19,6 +19,7 @@ from caselens.operators.running import (
     asof_aggregates,
     count_of,
     last_of,
+    min_of,
     running_aggregates,
     sum_of,
 )
@@ -393,22 +394,28 @@ def approx_thread_length_quantiles(comments: DataFrame, probs=THREAD_QUANTILES,
     ).select(F.col("z.p").alias("p"), F.col("z.t").cast("double").alias("thread_length"))
 
 
-def first_support_response(comments: DataFrame, cases: DataFrame) -> DataFrame:
+def first_support_response(comments: DataFrame, cases: DataFrame, split: KeySplit | None = None) -> DataFrame:
     """Per case: the first published support-written comment at or after opening, and the delay.
 
     A point-in-time feature that exists from the moment that reply is
     written.  Every case appears; without such a reply the reply columns are
-    NULL.  The pick is a grouped ``min`` of ``(time, id)``, combined map-side,
-    so a long thread never gathers in one task.
+    NULL.  Replies are first reduced to the earliest ``(time, id)`` per
+    ``(case, time)``, combined map-side; a scan per case from its newest time
+    down then carries the earliest reply back to the opening time.  No
+    comment is joined to its case, and a long thread is split like any hot
+    key.
     """
-    case_open = cases.select(F.col("id").alias("case_id"), F.col("created_at").alias("case_created_at"))
+    case_open = cases.select(
+        F.col("id").alias("case_id"), F.col("created_at").alias("case_created_at"),
+        F.col("created_at").alias("_t"),
+    )
     support = published_rows(comments).where(F.col("customer_comment_boo") == 0).select(
-        F.col("parent_id").alias("case_id"), "created_at", "id"
+        F.col("parent_id").alias("case_id"), F.col("created_at").alias("_t"), "id"
     )
-    replies = support.join(case_open, "case_id").where(F.col("created_at") >= F.col("case_created_at"))
-    first = replies.groupBy("case_id").agg(F.min(F.struct("created_at", "id")).alias("_f"))
-    out = case_open.join(first, "case_id", "left")
-    return out.select(
+    first = asof_aggregates(case_open, support, ["case_id"], "_t",
+                            [min_of("_f", F.struct(F.col("_t").alias("created_at"), "id"))],
+                            split=split, after=True)
+    return first.select(
         "case_id", "case_created_at", F.col("_f.id").alias("first_reply_id"),
         F.col("_f.created_at").alias("first_reply_at"),
         hours_between("case_created_at", "_f.created_at").alias("response_hours"),

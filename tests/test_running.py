@@ -16,6 +16,7 @@ from caselens.operators.running import (
     count_of,
     last_of,
     max_of,
+    min_of,
     running_aggregates,
     sum_of,
 )
@@ -80,6 +81,23 @@ def test_asof_matches_range_join(spark, rows, spine, width):
         assert got[f"s{i}"] == exp, (i, got[f"s{i}"], exp)
 
 
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=rows_strategy, spine=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(-1, 7)),
+                                          min_size=1, max_size=10),
+       width=st.sampled_from([1, 3, 1000]))
+def test_asof_after_matches_range_join(spark, rows, spine, width):
+    events = _frame(spark, rows)
+    sp = spark.createDataFrame([(f"s{i}", k, ts) for i, (k, ts) in enumerate(spine)], "sid string, k string, ts int")
+    split = KeySplit.detect(events.select("k", "ts"), ["k"], "ts", Tuning(rows_per_bucket=width))
+    out = asof_aggregates(sp, events, ["k"], "ts", [count_of("n"), min_of("lo", "v")], split=split, after=True)
+    got = {r["sid"]: (r["n"], r["lo"]) for r in out.collect()}
+    for i, (k, ts) in enumerate(spine):
+        hits = [v for (k2, t2, v) in rows if k2 == k and t2 >= ts]
+        vals = [v for v in hits if v is not None]
+        exp = (len(hits) or None, min(vals) if vals else None)
+        assert got[f"s{i}"] == exp, (i, got[f"s{i}"], exp)
+
+
 def test_later_events_never_change_earlier_rows(spark):
     events = spark.createDataFrame(
         [("c", dt.datetime(2023, 1, d), float(d)) for d in range(1, 20)], "case_id string, created_at timestamp_ntz, w double"
