@@ -272,12 +272,29 @@ def closed_case_view(cases: DataFrame) -> DataFrame:
     )
 
 
+def _customer_rows(comments: DataFrame, cases: DataFrame, start, end,
+                   split: KeySplit | None) -> tuple[DataFrame, DataFrame]:
+    """Counted customer rows on closed cases at or after opening, and the bodies to join back.
+
+    "Its case is closed and was opened by then" is an as-of lookup of the
+    case's opening among the case's own rows, so comments are never joined
+    to their case by key; a long thread is split like any hot key.
+    """
+    if split is None:
+        split = case_split(comments)
+    split = split.renamed(["parent_id"])
+    counted, bodies = comment_activity_parts(comments, start, end, split)
+    customer = counted.where(F.col("customer_comment_boo") == 1)
+    openings = closed_case_view(cases).select("parent_id", F.col("case_created_at").alias("created_at"))
+    seen = asof_aggregates(customer, openings, ["parent_id"], "created_at", [count_of("_opened")], split=split)
+    return seen.where(F.col("_opened") > 0).drop("_opened"), bodies
+
+
 def customer_comments(comments: DataFrame, cases: DataFrame, start=COMMENT_DATE_START,
                       end=COMMENT_DATE_END, split: KeySplit | None = None) -> DataFrame:
     """Customer-written rows of the comment-date spine on closed cases, not before opening."""
-    act = comment_activity(comments, start, end, split).where(F.col("customer_comment_boo") == 1)
-    joined = act.join(closed_case_view(cases), "parent_id")
-    return joined.where(F.col("created_at") >= F.col("case_created_at")).select(
+    rows, bodies = _customer_rows(comments, cases, start, end, split)
+    return rows.join(bodies, "id").select(
         "id", "parent_id", "created_at", "created_date", "comment_body", "customer_comment_boo",
         "n_comment", "n_customer_comment", "n_support_comment",
     )
@@ -290,7 +307,7 @@ def last_customer_comment(comments: DataFrame, cases: DataFrame, start=COMMENT_D
     A grouped ``max`` of a struct combines map-side, so a huge thread never
     lands whole in one task.
     """
-    cc = customer_comments(comments, cases, start, end, split)
+    cc, _ = _customer_rows(comments, cases, start, end, split)
     best = cc.groupBy("parent_id").agg(F.max(F.struct("created_at", "id", "n_customer_comment")).alias("m"))
     return best.select(
         "parent_id", F.col("m.id").alias("id"), F.col("m.created_at").alias("created_at"),

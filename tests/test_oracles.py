@@ -101,7 +101,8 @@ ODD = [
     "features_by_comment_date_literal", "comment_activity", "support_reply_delta", "account_prior_history",
     "defect_features", "latest_defect_per_comment", "state_features_literal", "filled_timeline_global",
     "timeline_features", "escalation_rate_by_product", "first_support_response", "case_resolution_hours",
-    "label_balance_by_close_month", "ingest_case_comments", "ingest_case_defects", "key_fanout_check",
+    "label_balance_by_close_month", "customer_comments", "last_customer_comment", "ingest_case_comments",
+    "ingest_case_defects", "key_fanout_check",
     "orphan_rows_report",
 ]
 
