@@ -225,14 +225,14 @@ def close_date_spine(comments: DataFrame, cases: DataFrame, start=CLOSE_START, e
                      split: KeySplit | None = None) -> CloseDateSpine:
     """Published comments of cases closed in range, plus one opening row per case.
 
-    Which cases get an opening row is read off the collapsed comments, so the
-    comment table is joined to the selected cases only once.  Case and
-    comment ids never coincide, so the union needs no de-duplication.
+    A case gets an opening row when it has a published comment; that set is
+    reduced to distinct case ids before it meets the selected cases.  Case
+    and comment ids never coincide, so the union needs no de-duplication.
     """
     selected = cases_closed_in(cases, start, end)
     joined = _selected_comments(comments, selected)
     activity = _closed_activity_rows(joined, split)
-    opening = _opening_rows(selected, joined.select("case_id").distinct())
+    opening = _opening_rows(selected, cases_with_published(comments))
     rows = activity.unionByName(opening.drop("comment_body"))
     openings = opening.select(*ROW_KEYS, F.col("comment_body").alias("_description"))
     return CloseDateSpine(rows=rows, comments=joined, openings=openings)
@@ -250,13 +250,21 @@ def closed_case_activity(comments: DataFrame, cases: DataFrame, start=CLOSE_STAR
 def opening_comments(cases: DataFrame, comments: DataFrame, start=CLOSE_START, end=CLOSE_END) -> DataFrame:
     """Each selected case's description as a synthetic opening comment.
 
-    Only cases with at least one published comment get one; the comments are
-    first joined to the (small) selected cases, then reduced to distinct ids.
+    Only cases with at least one published comment get one.
     """
     selected = cases_closed_in(cases, start, end)
-    with_comments = (published(comments).select(F.col("parent_id").alias("case_id"))
-                     .join(selected.select("case_id"), "case_id").distinct())
-    return _opening_rows(selected, with_comments).select(*SPINE_COLUMNS)
+    return _opening_rows(selected, cases_with_published(comments)).select(*SPINE_COLUMNS)
+
+
+def cases_with_published(comments: DataFrame) -> DataFrame:
+    """``case_id`` of every case with a published comment.
+
+    Reduced to distinct ids before any join, combined map-side, so a long
+    thread reaches the shuffle as one row per task.
+    """
+    return published(comments).where(F.col("parent_id").isNotNull()).select(
+        F.col("parent_id").alias("case_id")
+    ).distinct()
 
 
 def comment_spine(comments: DataFrame, cases: DataFrame, start=CLOSE_START, end=CLOSE_END,
