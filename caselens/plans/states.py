@@ -37,7 +37,9 @@ STATE_COLUMNS = [
 
 
 def _changes(history: DataFrame) -> DataFrame:
-    h = history.dropDuplicates(["id"]).where(F.col("field").isin(SEVERITY_FIELD, PRIORITY_FIELD))
+    # Copies share their field, so the field filter goes first and reaches
+    # the scan; only severity and priority rows are shuffled to collapse copies.
+    h = history.where(F.col("field").isin(SEVERITY_FIELD, PRIORITY_FIELD)).dropDuplicates(["id"])
     sev = F.col("field") == SEVERITY_FIELD
     pri = F.col("field") == PRIORITY_FIELD
     return h.withColumns(
