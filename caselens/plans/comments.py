@@ -55,13 +55,12 @@ def published_rows(comments: DataFrame) -> DataFrame:
 
 
 def narrow_published(comments: DataFrame) -> DataFrame:
-    """Distinct published comments without their bodies, flag precomputed."""
-    return distinct_comments(
-        published(comments).select(
-            "id", "parent_id", "created_at", "created_date",
-            customer_flag("comment_body").alias("customer_comment_boo"),
-        )
-    )
+    """Distinct published comments without their bodies, flag precomputed.
+
+    Copies are equal in every column, so a whole-row distinct over these
+    narrow columns collapses them with a hash aggregation (nothing to sort).
+    """
+    return published_rows(comments).dropDuplicates()
 
 
 def add_conversation_counters(df: DataFrame, key: str, split: KeySplit | None = None) -> DataFrame:

@@ -102,8 +102,8 @@ ODD = [
     "defect_features", "latest_defect_per_comment", "state_features_literal", "filled_timeline_global",
     "timeline_features", "escalation_rate_by_product", "first_support_response", "case_resolution_hours",
     "label_balance_by_close_month", "customer_comments", "last_customer_comment", "ingest_case_comments",
-    "ingest_case_defects", "key_fanout_check",
-    "orphan_rows_report",
+    "ingest_case_defects", "key_fanout_check", "orphan_rows_report", "comments_per_day", "longest_thread",
+    "top_newest_comments",
 ]
 
 
