@@ -99,7 +99,7 @@ def comment_activity(comments: DataFrame, start=COMMENT_DATE_START, end=COMMENT_
     Comments without a case form one group.
     """
     counted, bodies = comment_activity_parts(comments, start, end, split)
-    return counted.join(bodies, "id").select(*ACTIVITY_COLUMNS)
+    return attach_activity_bodies(counted, bodies).select(*ACTIVITY_COLUMNS)
 
 
 ACTIVITY_COLUMNS = [
@@ -108,15 +108,50 @@ ACTIVITY_COLUMNS = [
 ]
 
 
+def _same_plan_for_both_readers(comments: DataFrame) -> DataFrame:
+    """Add an always-true condition on the comment id.
+
+    The as-of blocks union spine rows with events that have no comment id;
+    Spark derives ``id IS NOT NULL OR id IS NULL`` from that union and pushes
+    it across the final body join into one reader of the shared shuffle
+    only.  Stating it up front keeps both readers' plans equal, so the
+    shuffle (and the scan of the bodies) is shared.
+    """
+    return comments.where(F.col("id").isNotNull() | F.col("id").isNull())
+
+
+# Columns that identify a comment of the comment-date spine: never NULL,
+# and shared by copies.
+ACTIVITY_KEYS = ["id", "created_at", "created_date"]
+
+
 def comment_activity_parts(comments: DataFrame, start=COMMENT_DATE_START, end=COMMENT_DATE_END,
                            split: KeySplit | None = None) -> tuple[DataFrame, DataFrame]:
-    """Counted narrow rows, and ``id, comment_body, is_published`` to join back."""
+    """Counted narrow rows, and the comments with bodies to join back (``attach_activity_bodies``).
+
+    The kept comments are shuffled once by ``ACTIVITY_KEYS``, which collapses
+    copies; the counters and the final body join both read that shuffle, so
+    Spark writes it once and the comment table is scanned once.  The NULL
+    checks repeat what the tables guarantee; they keep this plan identical
+    for both readers.
+    """
     kept = published(comments).where(in_range("created_date", start, end))
-    narrow = kept.select("id", "parent_id", "created_at", "created_date",
-                         customer_flag("comment_body").alias("customer_comment_boo"))
+    kept = _same_plan_for_both_readers(kept.where(F.col("id").isNotNull() & F.col("created_at").isNotNull()))
+    shuffled = kept.select("id", "parent_id", "created_at", "created_date", "comment_body").repartition(
+        *ACTIVITY_KEYS).dropDuplicates(ACTIVITY_KEYS)
+    narrow = shuffled.select("id", "parent_id", "created_at", "created_date",
+                             customer_flag("comment_body").alias("customer_comment_boo"))
     counted = add_conversation_counters(narrow, "parent_id", split)
-    bodies = distinct_comments(kept.select("id", "comment_body", "is_published"))
-    return counted, bodies
+    return counted, shuffled
+
+
+def attach_activity_bodies(rows: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Join ``comment_body`` (and ``parent_id``, ``is_published``) to rows keyed by ``ACTIVITY_KEYS``.
+
+    The bodies are already partitioned by those keys, so only ``rows`` move.
+    Every kept comment is published, so ``is_published`` is true.
+    """
+    return rows.drop("parent_id").join(bodies, ACTIVITY_KEYS).withColumn("is_published", F.lit(True))
 
 
 def case_split(comments: DataFrame) -> KeySplit:
@@ -180,11 +215,7 @@ def _selected_comments(comments: DataFrame, selected: DataFrame) -> DataFrame:
     keep this plan identical for both readers.
     """
     present = published(comments).where(F.col("id").isNotNull() & F.col("created_at").isNotNull())
-    # Always true.  The as-of blocks union spine rows with events that have
-    # no comment id, and Spark carries this condition from there across the
-    # body join; stating it here keeps both readers' plans equal.
-    present = present.where(F.col("id").isNotNull() | F.col("id").isNull())
-    pub = present.select(
+    pub = _same_plan_for_both_readers(present).select(
         F.col("id").alias("comment_id"), F.col("parent_id").alias("case_id"), "created_at", "comment_body"
     )
     times = selected.where(F.col("case_created_at").isNotNull()).select("case_id", "case_created_at",
@@ -301,7 +332,7 @@ def customer_comments(comments: DataFrame, cases: DataFrame, start=COMMENT_DATE_
                       end=COMMENT_DATE_END, split: KeySplit | None = None) -> DataFrame:
     """Customer-written rows of the comment-date spine on closed cases, not before opening."""
     rows, bodies = _customer_rows(comments, cases, start, end, split)
-    return rows.join(bodies, "id").select(
+    return attach_activity_bodies(rows, bodies).select(
         "id", "parent_id", "created_at", "created_date", "comment_body", "customer_comment_boo",
         "n_comment", "n_customer_comment", "n_support_comment",
     )

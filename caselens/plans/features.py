@@ -162,7 +162,7 @@ def features_by_comment_date(t: CaseTables, start=cm.COMMENT_DATE_START, end=cm.
     else:
         rows = dfx.add_defect_features(rows, t.defects, split)
         rows = st.add_state_features(rows, changes, split)
-    return rows.join(bodies, "id").select(*COMMENT_DATE_COLUMNS)
+    return cm.attach_activity_bodies(rows, bodies).select(*COMMENT_DATE_COLUMNS)
 
 
 def feature_block_checks(t: CaseTables, start=cm.CLOSE_START, end=cm.CLOSE_END,

@@ -1,4 +1,4 @@
-"""Plan shape of the close-date table: the comment bodies are read once."""
+"""Plan shape of the feature tables and spines: the comment bodies are read once."""
 
 from __future__ import annotations
 
@@ -25,7 +25,9 @@ def _body_scans(plan: str) -> int:
 
 
 @pytest.mark.parametrize("job", [jobs.features_by_close_date, jobs.features_by_close_date_literal,
-                                 jobs.comment_spine, jobs.closed_case_activity])
+                                 jobs.comment_spine, jobs.closed_case_activity, jobs.features_by_comment_date,
+                                 jobs.features_by_comment_date_literal, jobs.comment_activity,
+                                 jobs.customer_comments])
 def test_comment_bodies_are_scanned_once(spark, tiny, job):
     plan = _executed_plan(spark, job(spark, tiny))
     assert _body_scans(plan) == 1, plan
