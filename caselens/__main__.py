@@ -29,7 +29,8 @@ def main(argv: list[str] | None = None) -> None:
     job = getattr(jobs, args.job, None)
     if job is None or args.job.startswith("_"):
         parser.error(f"unknown job {args.job!r}")
-    spark = SparkSession.builder.appName(f"caselens {args.job}").getOrCreate()
+    # Batch runs need no web page; stage timings go to the event log if one is configured.
+    spark = SparkSession.builder.appName(f"caselens {args.job}").config("spark.ui.enabled", "false").getOrCreate()
     if args.job in SELF_WRITING:
         job(spark, args.input_root, **{SELF_WRITING[args.job]: args.output_path})
     else:
