@@ -179,8 +179,9 @@ ROW_KEYS = ["comment_id", "case_id", "created_at", "case_created_at", "case_clos
 class CloseDateSpine:
     """The close-date spine without bodies, and the bodies keyed by ``ROW_KEYS``.
 
-    ``comments`` holds the selected comments with their bodies, copies
-    collapsed; ``openings`` the case descriptions of the opening rows.
+    ``comments`` holds the selected comments with their bodies, partitioned
+    by ``ROW_KEYS`` (copies not yet collapsed); ``openings`` the case
+    descriptions of the opening rows.
     """
 
     rows: DataFrame
@@ -190,12 +191,13 @@ class CloseDateSpine:
     def with_bodies(self, df: DataFrame | None = None) -> DataFrame:
         """Attach ``comment_body`` to spine rows (which keep their ``ROW_KEYS``).
 
-        The collapsed comments are already hash-partitioned by ``ROW_KEYS``,
-        so this join reuses the shuffle the counters read from: the comment
-        table is scanned once, and its bodies are shuffled once.
+        The comments are already hash-partitioned by ``ROW_KEYS``, so copies
+        collapse and this join runs without another shuffle, reusing the one
+        the counters read from: the comment table is scanned once, and its
+        bodies are shuffled once.
         """
         base = self.rows if df is None else df
-        bodies = self.comments.select(*ROW_KEYS, F.col("comment_body").alias("_body"))
+        bodies = self.comments.dropDuplicates(ROW_KEYS).select(*ROW_KEYS, F.col("comment_body").alias("_body"))
         out = base.join(bodies, ROW_KEYS, "left")
         if self.openings is None:
             return out.withColumnRenamed("_body", "comment_body")
@@ -206,13 +208,14 @@ class CloseDateSpine:
 
 
 def _selected_comments(comments: DataFrame, selected: DataFrame) -> DataFrame:
-    """Published comments of the selected cases with bodies and case times, copies once.
-
-    The selected cases are the small side of this join.  Copies collapse in
-    one shuffle keyed by ``ROW_KEYS``; both the counters and the final body
-    join read that shuffle, so Spark writes it once and the comment table is
-    scanned once.  The NULL checks repeat what the tables guarantee; they
-    keep this plan identical for both readers.
+    """Published comments of the selected cases with bodies and case times, shuffled by ``ROW_KEYS``.
+
+    The selected cases are the small side of this join.  Both the counters
+    and the final body join read this one shuffle, so Spark writes it once
+    and the comment table is scanned once; each reader collapses copies
+    itself, and only the body join sorts bodies to do so.  The NULL checks
+    repeat what the tables guarantee; they keep this plan identical for both
+    readers.
     """
     present = published(comments).where(F.col("id").isNotNull() & F.col("created_at").isNotNull())
     pub = _same_plan_for_both_readers(present).select(
@@ -222,11 +225,11 @@ def _selected_comments(comments: DataFrame, selected: DataFrame) -> DataFrame:
                                                                       "case_closed_at")
     # An explicit shuffle, so that a join with many selected cases stays a
     # separate stage that adaptive execution can split for a hot case.
-    return pub.join(times, "case_id").repartition(*ROW_KEYS).dropDuplicates(ROW_KEYS)
+    return pub.join(times, "case_id").repartition(*ROW_KEYS)
 
 
 def _closed_activity_rows(joined: DataFrame, split: KeySplit | None) -> DataFrame:
-    """Counters over the selected cases' published comments."""
+    """Counters over the selected cases' published comments (copies count once)."""
     narrow = joined.select(
         F.col("comment_id").alias("id"), "case_id", "created_at", "case_created_at", "case_closed_at",
         customer_flag("comment_body").alias("customer_comment_boo"),

@@ -37,9 +37,10 @@ STATE_COLUMNS = [
 
 
 def _changes(history: DataFrame) -> DataFrame:
-    # Copies share their field, so the field filter goes first and reaches
-    # the scan; only severity and priority rows are shuffled to collapse copies.
-    h = history.where(F.col("field").isin(SEVERITY_FIELD, PRIORITY_FIELD)).dropDuplicates(["id"])
+    # Copies are equal in every column, so the field filter goes first and
+    # reaches the scan, and a whole-row distinct collapses them with a hash
+    # aggregation; only severity and priority rows are shuffled.
+    h = history.where(F.col("field").isin(SEVERITY_FIELD, PRIORITY_FIELD)).dropDuplicates()
     sev = F.col("field") == SEVERITY_FIELD
     pri = F.col("field") == PRIORITY_FIELD
     return h.withColumns(
