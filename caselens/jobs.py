@@ -224,6 +224,11 @@ def first_support_response(spark: SparkSession, root: str) -> DataFrame:
     return cm.first_support_response(t.comments, t.cases, cm.case_split(t.comments))
 
 
+def first_response_by_product_month(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return cm.first_response_by_product_month(t.comments, t.cases, cm.case_split(t.comments))
+
+
 def case_resolution_hours(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return cm.case_resolution_hours(t.comments, t.cases, cm.case_split(t.comments))

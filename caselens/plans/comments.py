@@ -480,6 +480,33 @@ def first_support_response(comments: DataFrame, cases: DataFrame, split: KeySpli
     )
 
 
+RESPONSE_QUANTILES = (0.5, 0.9)
+
+
+def first_response_by_product_month(comments: DataFrame, cases: DataFrame, split: KeySplit | None = None,
+                                    probs=RESPONSE_QUANTILES, accuracy: int = 10_000) -> DataFrame:
+    """Per product category and month of opening: cases, cases with a support reply, reply delays.
+
+    Watches responsiveness next to the escalation rate.  The delays are
+    approximate percentiles (a mergeable sketch per group, rank error at most
+    ``1 / accuracy``), so a large product-month never gathers its values in
+    one task.  Both sides of the join hold one row per case.
+    """
+    replies = first_support_response(comments, cases, split).select("case_id", "response_hours")
+    product = cases.select(F.col("id").alias("case_id"), F.col("product_c").alias("product_category"),
+                           F.trunc("created_at", "month").alias("open_month"))
+    rows = product.join(replies, "case_id", "left")
+    q = F.percentile_approx("response_hours", list(probs), accuracy)
+    grouped = rows.groupBy("product_category", "open_month").agg(
+        F.count(F.lit(1)).alias("n_case"), F.count("response_hours").alias("n_replied"), q.alias("_q"),
+    )
+    return grouped.select(
+        "product_category", "open_month", "n_case", "n_replied",
+        F.try_divide(F.col("n_replied").cast("double"), F.col("n_case").cast("double")).alias("prop_replied"),
+        *[F.col("_q")[i].alias(f"p{round(p * 100)}_response_hours") for i, p in enumerate(probs)],
+    )
+
+
 def hours_between(start: str, end: str) -> Column:
     """Hours from ``start`` to ``end``; wall-clock times, so no time zone applies."""
     return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)) / F.lit(3_600_000_000.0)

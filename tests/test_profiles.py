@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from caselens import jobs
+from caselens.plans.comments_sql import FIRST_SUPPORT_RESPONSE_SQL
 from caselens.plans.profiling_sql import DISTINCT_KEY_COUNTS_SQL
 from conftest import duck_for
 
@@ -28,6 +29,33 @@ def test_thread_length_quantiles_within_one_percent_rank(spark, sf001):
         assert min(abs(r - target) for r in ranks) <= 0.01 * n + 1, (p, value)
 
 
+@pytest.mark.parametrize("root", ["sf001", "odd"])
+def test_first_response_by_product_month_against_exact(spark, request, root):
+    folder = request.getfixturevalue(root)
+    per_case = duck_for(folder).execute(
+        f"SELECT s.product_c, CAST(date_trunc('month', s.created_at) AS DATE) AS m, f.response_hours"
+        f" FROM support_cases s JOIN ({FIRST_SUPPORT_RESPONSE_SQL}) f ON f.case_id = s.id"
+    ).fetchall()
+    groups: dict = {}
+    for product, month, hours in per_case:
+        groups.setdefault((product, month), []).append(hours)
+    got = jobs.first_response_by_product_month(spark, folder).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        values = groups[(r["product_category"], r["open_month"])]
+        replied = sorted(v for v in values if v is not None)
+        assert (r["n_case"], r["n_replied"]) == (len(values), len(replied))
+        assert r["prop_replied"] == pytest.approx(len(replied) / len(values))
+        for p, col in ((0.5, "p50_response_hours"), (0.9, "p90_response_hours")):
+            if not replied:
+                assert r[col] is None
+                continue
+            # The sketch returns a value of the group whose rank is within 1/accuracy of p.
+            ranks = [i + 1 for i, v in enumerate(replied) if v == pytest.approx(r[col])]
+            assert ranks, (r, col)
+            assert min(abs(k - p * len(replied)) for k in ranks) <= 1 + len(replied) / 10_000, (r, col)
+
+
 @pytest.mark.parametrize("root", ["sf001", "odd"])
 def test_approx_distinct_within_five_percent(spark, request, root):
     folder = request.getfixturevalue(root)
