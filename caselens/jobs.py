@@ -229,6 +229,11 @@ def first_response_by_product_month(spark: SparkSession, root: str) -> DataFrame
     return cm.first_response_by_product_month(t.comments, t.cases, cm.case_split(t.comments))
 
 
+def thread_length_at_close_by_label(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return cm.thread_length_at_close_by_label(t.comments, t.cases, cm.case_split(t.comments))
+
+
 def case_resolution_hours(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return cm.case_resolution_hours(t.comments, t.cases, cm.case_split(t.comments))

@@ -481,6 +481,28 @@ def first_support_response(comments: DataFrame, cases: DataFrame, split: KeySpli
 
 
 RESPONSE_QUANTILES = (0.5, 0.9)
+THREAD_AT_CLOSE_QUANTILES = (0.5, 0.9, 0.99)
+
+
+def thread_length_at_close_by_label(comments: DataFrame, cases: DataFrame, split: KeySplit | None = None,
+                                    probs=THREAD_AT_CLOSE_QUANTILES, accuracy: int = 10_000) -> DataFrame:
+    """Per escalation label and close month: closed cases and approximate percentiles of thread length.
+
+    Thread length is the number of published comments written by the close
+    (``case_resolution_hours``), so the report shows whether long threads go
+    with escalation before any feature table is trained.  Percentiles are a
+    mergeable sketch per group (rank error at most ``1 / accuracy``); cases
+    without a close time are left out.
+    """
+    closed = case_resolution_hours(comments, cases, split).where(F.col("case_closed_at").isNotNull())
+    q = F.percentile_approx(F.col("n_comment_by_close").cast("double"), list(probs), accuracy)
+    grouped = closed.groupBy("has_escalated_val", F.trunc("case_closed_at", "month").alias("close_month")).agg(
+        F.count(F.lit(1)).alias("n_case"), F.avg("n_comment_by_close").alias("mean_comments"), q.alias("_q"),
+    )
+    return grouped.select(
+        "has_escalated_val", "close_month", "n_case", "mean_comments",
+        *[F.col("_q")[i].alias(f"p{round(p * 100)}_comments") for i, p in enumerate(probs)],
+    )
 
 
 def first_response_by_product_month(comments: DataFrame, cases: DataFrame, split: KeySplit | None = None,

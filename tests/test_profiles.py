@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from caselens import jobs
-from caselens.plans.comments_sql import FIRST_SUPPORT_RESPONSE_SQL
+from caselens.plans.comments_sql import CASE_RESOLUTION_HOURS_SQL, FIRST_SUPPORT_RESPONSE_SQL
 from caselens.plans.profiling_sql import DISTINCT_KEY_COUNTS_SQL
 from conftest import duck_for
 
@@ -56,6 +56,28 @@ def test_first_response_by_product_month_against_exact(spark, request, root):
             assert min(abs(k - p * len(replied)) for k in ranks) <= 1 + len(replied) / 10_000, (r, col)
 
 
+@pytest.mark.parametrize("root", ["sf001", "odd"])
+def test_thread_length_at_close_by_label_against_exact(spark, request, root):
+    folder = request.getfixturevalue(root)
+    per_case = duck_for(folder).execute(
+        f"SELECT has_escalated_val, CAST(date_trunc('month', case_closed_at) AS DATE), n_comment_by_close"
+        f" FROM ({CASE_RESOLUTION_HOURS_SQL}) r WHERE case_closed_at IS NOT NULL"
+    ).fetchall()
+    groups: dict = {}
+    for label, month, n in per_case:
+        groups.setdefault((label, month), []).append(n)
+    got = jobs.thread_length_at_close_by_label(spark, folder).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        values = sorted(groups[(r["has_escalated_val"], r["close_month"])])
+        assert r["n_case"] == len(values)
+        assert r["mean_comments"] == pytest.approx(sum(values) / len(values))
+        for p, col in ((0.5, "p50_comments"), (0.9, "p90_comments"), (0.99, "p99_comments")):
+            ranks = [i + 1 for i, v in enumerate(values) if v == r[col]]
+            assert ranks, (r, col)
+            assert min(abs(k - p * len(values)) for k in ranks) <= 1 + len(values) / 10_000, (r, col)
+
+
 @pytest.mark.parametrize("root", ["sf001", "odd"])
 def test_approx_distinct_within_five_percent(spark, request, root):
     folder = request.getfixturevalue(root)
