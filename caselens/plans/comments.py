@@ -452,7 +452,8 @@ def approx_thread_length_quantiles(comments: DataFrame, probs=THREAD_QUANTILES,
     ).select(F.col("z.p").alias("p"), F.col("z.t").cast("double").alias("thread_length"))
 
 
-def first_support_response(comments: DataFrame, cases: DataFrame, split: KeySplit | None = None) -> DataFrame:
+def first_support_response(comments: DataFrame, cases: DataFrame, split: KeySplit | None = None,
+                           case_columns: tuple[Column, ...] = ()) -> DataFrame:
     """Per case: the first published support-written comment at or after opening, and the delay.
 
     A point-in-time feature that exists from the moment that reply is
@@ -461,11 +462,12 @@ def first_support_response(comments: DataFrame, cases: DataFrame, split: KeySpli
     ``(case, time)``, combined map-side; a scan per case from its newest time
     down then carries the earliest reply back to the opening time.  No
     comment is joined to its case, and a long thread is split like any hot
-    key.
+    key.  ``case_columns`` (expressions over ``cases``) ride along on each
+    case's row, so callers need not join the cases again.
     """
     case_open = cases.select(
         F.col("id").alias("case_id"), F.col("created_at").alias("case_created_at"),
-        F.col("created_at").alias("_t"),
+        F.col("created_at").alias("_t"), *case_columns,
     )
     support = published_rows(comments).where(F.col("customer_comment_boo") == 0).select(
         F.col("parent_id").alias("case_id"), F.col("created_at").alias("_t"), "id"
@@ -473,10 +475,11 @@ def first_support_response(comments: DataFrame, cases: DataFrame, split: KeySpli
     first = asof_aggregates(case_open, support, ["case_id"], "_t",
                             [min_of("_f", F.struct(F.col("_t").alias("created_at"), "id"))],
                             split=split, after=True)
+    extra = [c for c in case_open.columns if c not in ("case_id", "case_created_at", "_t")]
     return first.select(
         "case_id", "case_created_at", F.col("_f.id").alias("first_reply_id"),
         F.col("_f.created_at").alias("first_reply_at"),
-        hours_between("case_created_at", "_f.created_at").alias("response_hours"),
+        hours_between("case_created_at", "_f.created_at").alias("response_hours"), *extra,
     )
 
 
@@ -512,12 +515,11 @@ def first_response_by_product_month(comments: DataFrame, cases: DataFrame, split
     Watches responsiveness next to the escalation rate.  The delays are
     approximate percentiles (a mergeable sketch per group, rank error at most
     ``1 / accuracy``), so a large product-month never gathers its values in
-    one task.  Both sides of the join hold one row per case.
+    one task.  Product and month ride along with each case's reply scan.
     """
-    replies = first_support_response(comments, cases, split).select("case_id", "response_hours")
-    product = cases.select(F.col("id").alias("case_id"), F.col("product_c").alias("product_category"),
-                           F.trunc("created_at", "month").alias("open_month"))
-    rows = product.join(replies, "case_id", "left")
+    rows = first_support_response(comments, cases, split, (
+        F.col("product_c").alias("product_category"), F.trunc("created_at", "month").alias("open_month"),
+    ))
     q = F.percentile_approx("response_hours", list(probs), accuracy)
     grouped = rows.groupBy("product_category", "open_month").agg(
         F.count(F.lit(1)).alias("n_case"), F.count("response_hours").alias("n_replied"), q.alias("_q"),
