@@ -129,16 +129,18 @@ def comment_activity_parts(comments: DataFrame, start=COMMENT_DATE_START, end=CO
                            split: KeySplit | None = None) -> tuple[DataFrame, DataFrame]:
     """Counted narrow rows, and the comments with bodies to join back (``attach_activity_bodies``).
 
-    The kept comments are shuffled once by ``ACTIVITY_KEYS``, which collapses
-    copies; the counters and the final body join both read that shuffle, so
+    The kept comments are collapsed by ``ACTIVITY_KEYS`` (map-side first, then
+    one shuffle); the counters and the final body join both read that, so
     Spark writes it once and the comment table is scanned once.  The NULL
     checks repeat what the tables guarantee; they keep this plan identical
     for both readers.
     """
     kept = published(comments).where(in_range("created_date", start, end))
     kept = _same_plan_for_both_readers(kept.where(F.col("id").isNotNull() & F.col("created_at").isNotNull()))
-    shuffled = kept.select("id", "parent_id", "created_at", "created_date", "comment_body").repartition(
-        *ACTIVITY_KEYS).dropDuplicates(ACTIVITY_KEYS)
+    # Copies collapse map-side first, so a comment repeated many times reaches
+    # the shuffle once per task.
+    shuffled = kept.select("id", "parent_id", "created_at", "created_date", "comment_body").dropDuplicates(
+        ACTIVITY_KEYS)
     narrow = shuffled.select("id", "parent_id", "created_at", "created_date",
                              customer_flag("comment_body").alias("customer_comment_boo"))
     counted = add_conversation_counters(narrow, "parent_id", split)
@@ -555,9 +557,9 @@ def case_resolution_hours(comments: DataFrame, cases: DataFrame, split: KeySplit
     rows = published(comments).where(F.col("parent_id").isNotNull()).select(
         F.col("parent_id").alias("case_id"), F.col("created_at").alias("_t"), "id"
     )
-    # One shuffle by (case, time) serves the collapse of copies, the count
-    # and the as-of step's own pre-aggregation.
-    per_time = (rows.repartition("case_id", "_t").dropDuplicates(["case_id", "_t", "id"])
+    # Copies collapse map-side before any shuffle; the count per (case, time)
+    # then also serves the as-of step's own pre-aggregation.
+    per_time = (rows.dropDuplicates(["case_id", "_t", "id"])
                 .groupBy("case_id", "_t").agg(F.count(F.lit(1)).alias("_n")))
     counted = asof_aggregates(closed, per_time, ["case_id"], "_t", [sum_of("_by_close", "_n")], split=split)
     by_close = F.when(F.col("case_closed_at").isNotNull(), F.coalesce(F.col("_by_close"), F.lit(0).cast("long")))
