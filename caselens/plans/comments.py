@@ -172,18 +172,20 @@ def cases_closed_in(cases: DataFrame, start=CLOSE_START, end=CLOSE_END) -> DataF
     )
 
 
-# Columns that identify a row of the close-date spine.  Copies of a comment
-# share all of them, and the case times depend on the case alone.
-ROW_KEYS = ["comment_id", "case_id", "created_at", "case_created_at", "case_closed_at"]
+# Columns that identify a comment of the close-date spine: never NULL, and
+# shared by copies.  A comment belongs to one case, so the case columns
+# follow from them.
+COMMENT_KEYS = ["comment_id", "created_at"]
+_CASE_COLUMNS = ["case_id", "case_created_at", "case_closed_at"]
 
 
 @dataclass(frozen=True)
 class CloseDateSpine:
-    """The close-date spine without bodies, and the bodies keyed by ``ROW_KEYS``.
+    """The close-date spine without bodies, and the collapsed comments to join back.
 
-    ``comments`` holds the selected comments with their bodies, partitioned
-    by ``ROW_KEYS`` (copies not yet collapsed); ``openings`` the case
-    descriptions of the opening rows.
+    ``comments`` holds the selected comments, one row per ``COMMENT_KEYS``,
+    with the body and case columns in one struct ``_rec``; ``openings`` the
+    case descriptions of the opening rows, keyed like spine rows.
     """
 
     rows: DataFrame
@@ -191,33 +193,39 @@ class CloseDateSpine:
     openings: DataFrame | None = None
 
     def with_bodies(self, df: DataFrame | None = None) -> DataFrame:
-        """Attach ``comment_body`` to spine rows (which keep their ``ROW_KEYS``).
+        """Attach ``comment_body`` to spine rows (which keep their comment and case columns).
 
-        The comments are already hash-partitioned by ``ROW_KEYS``, so copies
-        collapse and this join runs without another shuffle, reusing the one
-        the counters read from: the comment table is scanned once, and its
-        bodies are shuffled once.
+        The collapsed comments are already hash-partitioned by
+        ``COMMENT_KEYS``, so this join moves only the spine rows and reads the
+        shuffle the counters read from: the comment table is scanned once and
+        its bodies are shuffled once.  A comment row takes its case columns
+        from the comment record, an opening row keeps its own.
         """
         base = self.rows if df is None else df
-        bodies = self.comments.dropDuplicates(ROW_KEYS).select(*ROW_KEYS, F.col("comment_body").alias("_body"))
-        out = base.join(bodies, ROW_KEYS, "left")
+        joined = base.join(self.comments, COMMENT_KEYS, "left")
+        out = joined.select(
+            *[F.col(n) for n in base.columns if n not in _CASE_COLUMNS],
+            *[F.coalesce(F.col(f"_rec.{n}"), base[n]).alias(n) for n in _CASE_COLUMNS],
+            F.col("_rec.comment_body").alias("_body"),
+        )
         if self.openings is None:
             return out.withColumnRenamed("_body", "comment_body")
-        out = out.join(self.openings, ROW_KEYS, "left")
+        out = out.join(self.openings, ["comment_id", "case_id", "created_at"], "left")
         return out.withColumn("comment_body", F.coalesce(F.col("_body"), F.col("_description"))).drop(
             "_body", "_description"
         )
 
 
 def _selected_comments(comments: DataFrame, selected: DataFrame) -> DataFrame:
-    """Published comments of the selected cases with bodies and case times, shuffled by ``ROW_KEYS``.
-
-    The selected cases are the small side of this join.  Both the counters
-    and the final body join read this one shuffle, so Spark writes it once
-    and the comment table is scanned once; each reader collapses copies
-    itself, and only the body join sorts bodies to do so.  The NULL checks
-    repeat what the tables guarantee; they keep this plan identical for both
-    readers.
+    """Published comments of the selected cases with bodies and case times, copies collapsed.
+
+    Copies collapse map-side first and then in one shuffle keyed by
+    ``COMMENT_KEYS``.  That key leaves out the case, so a join with many
+    selected cases stays a separate stage that adaptive execution can split
+    for a hot case.  Both the counters and the final body join read this
+    one shuffle, so Spark writes it once and the comment table is scanned
+    once.  The NULL checks repeat what the tables guarantee; they keep this
+    plan identical for both readers.
     """
     present = published(comments).where(F.col("id").isNotNull() & F.col("created_at").isNotNull())
     pub = _same_plan_for_both_readers(present).select(
@@ -225,16 +233,20 @@ def _selected_comments(comments: DataFrame, selected: DataFrame) -> DataFrame:
     )
     times = selected.where(F.col("case_created_at").isNotNull()).select("case_id", "case_created_at",
                                                                       "case_closed_at")
-    # An explicit shuffle, so that a join with many selected cases stays a
-    # separate stage that adaptive execution can split for a hot case.
-    return pub.join(times, "case_id").repartition(*ROW_KEYS)
+    joined = pub.join(times, "case_id")
+    # One struct for everything but the keys: the collapse then keeps a
+    # single value per comment, the same for both readers whichever of its
+    # fields each one reads first.
+    record = F.struct("case_id", "comment_body", "case_created_at", "case_closed_at").alias("_rec")
+    return joined.select(*COMMENT_KEYS, record).dropDuplicates(COMMENT_KEYS)
 
 
 def _closed_activity_rows(joined: DataFrame, split: KeySplit | None) -> DataFrame:
-    """Counters over the selected cases' published comments (copies count once)."""
+    """Counters over the selected cases' published comments (copies already collapsed)."""
     narrow = joined.select(
-        F.col("comment_id").alias("id"), "case_id", "created_at", "case_created_at", "case_closed_at",
-        customer_flag("comment_body").alias("customer_comment_boo"),
+        F.col("comment_id").alias("id"), F.col("_rec.case_id").alias("case_id"), "created_at",
+        F.col("_rec.case_created_at").alias("case_created_at"), F.col("_rec.case_closed_at").alias("case_closed_at"),
+        customer_flag("_rec.comment_body").alias("customer_comment_boo"),
     )
     counted = add_conversation_counters(narrow, "case_id", split)
     return counted.select(
@@ -269,7 +281,7 @@ def close_date_spine(comments: DataFrame, cases: DataFrame, start=CLOSE_START, e
     activity = _closed_activity_rows(joined, split)
     opening = _opening_rows(selected, cases_with_published(comments))
     rows = activity.unionByName(opening.drop("comment_body"))
-    openings = opening.select(*ROW_KEYS, F.col("comment_body").alias("_description"))
+    openings = opening.select("comment_id", "case_id", "created_at", F.col("comment_body").alias("_description"))
     return CloseDateSpine(rows=rows, comments=joined, openings=openings)
 
 
