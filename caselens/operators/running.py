@@ -254,9 +254,10 @@ def running_aggregates(
 
     ``distinct_on`` collapses rows that repeat those columns (identical
     copies of one record, which also share their key and order values)
-    before aggregating.  The rows are hash-partitioned once by the window's
-    partition columns; both the collapse and the window reuse that
-    partitioning, so the copies cost no extra shuffle.
+    before aggregating.  Copies combine map-side before the collapse's own
+    shuffle, so even a record copied into a large share of all rows never
+    lands whole in one task; inputs that are already collapsed pass no
+    ``distinct_on`` and skip that shuffle.
     """
     keys = list(keys)
     ts = order[0]
@@ -281,8 +282,9 @@ def running_aggregates(
     def collapse(rows: DataFrame, parts: list[str]) -> DataFrame:
         if not distinct_on:
             return rows
-        if parts:
-            rows = rows.repartition(*parts)
+        # Copies combine map-side before their shuffle, so a record repeated
+        # many times reaches it once per task; the window then repartitions
+        # the collapsed rows.
         return rows.dropDuplicates([*parts, *distinct_on])
 
     tmp = [f"_v{i}" for i in range(len(measures))]
@@ -346,8 +348,7 @@ def asof_aggregates(
     This replaces a range join, whose output grows with comments x events.
     The spine keeps all its columns and gains one column per measure, with
     NULL where nothing matched.  ``spine_distinct_on`` names spine columns
-    whose repeats are identical copies to collapse; that happens inside the
-    scan's own partitioning, without a shuffle of its own.
+    whose repeats are identical copies to collapse, map-side first.
     """
     keys = list(keys)
     ok = F.col(ts).isNotNull()

@@ -63,11 +63,13 @@ def narrow_published(comments: DataFrame) -> DataFrame:
     return published_rows(comments).dropDuplicates()
 
 
-def add_conversation_counters(df: DataFrame, key: str, split: KeySplit | None = None) -> DataFrame:
+def add_conversation_counters(df: DataFrame, key: str, split: KeySplit | None = None,
+                              collapsed: bool = False) -> DataFrame:
     """Running total, customer and support comment counts per ``key``.
 
     Ties on ``created_at`` share their values (a RANGE frame).  Identical
-    copies of a comment (same ``id``) count once.
+    copies of a comment (same ``id``) count once; pass ``collapsed=True``
+    when ``df`` holds each comment once already.
     """
     out = running_aggregates(
         df,
@@ -76,7 +78,7 @@ def add_conversation_counters(df: DataFrame, key: str, split: KeySplit | None =
         [count_of("n_comment"), sum_of("n_customer_comment", F.col("customer_comment_boo").cast("long"))],
         frame="range",
         split=split,
-        distinct_on=["id"],
+        distinct_on=() if collapsed else ["id"],
     )
     return out.withColumn("n_support_comment", F.col("n_comment") - F.col("n_customer_comment"))
 
@@ -122,7 +124,7 @@ def _same_plan_for_both_readers(comments: DataFrame) -> DataFrame:
 
 # Columns that identify a comment of the comment-date spine: never NULL,
 # and shared by copies.
-ACTIVITY_KEYS = ["id", "created_at", "created_date"]
+ACTIVITY_KEYS = ["id", "created_at"]
 
 
 def comment_activity_parts(comments: DataFrame, start=COMMENT_DATE_START, end=COMMENT_DATE_END,
@@ -138,22 +140,27 @@ def comment_activity_parts(comments: DataFrame, start=COMMENT_DATE_START, end=CO
     kept = published(comments).where(in_range("created_date", start, end))
     kept = _same_plan_for_both_readers(kept.where(F.col("id").isNotNull() & F.col("created_at").isNotNull()))
     # Copies collapse map-side first, so a comment repeated many times reaches
-    # the shuffle once per task.
-    shuffled = kept.select("id", "parent_id", "created_at", "created_date", "comment_body").dropDuplicates(
-        ACTIVITY_KEYS)
-    narrow = shuffled.select("id", "parent_id", "created_at", "created_date",
-                             customer_flag("comment_body").alias("customer_comment_boo"))
-    counted = add_conversation_counters(narrow, "parent_id", split)
+    # the shuffle once per task.  Everything but the keys sits in one struct,
+    # so the collapse keeps one value per comment for both readers.
+    record = F.struct("parent_id", "created_date", "comment_body").alias("_rec")
+    shuffled = kept.select(*ACTIVITY_KEYS, record).dropDuplicates(ACTIVITY_KEYS)
+    narrow = shuffled.select("id", F.col("_rec.parent_id").alias("parent_id"), "created_at",
+                             customer_flag("_rec.comment_body").alias("customer_comment_boo"))
+    counted = add_conversation_counters(narrow, "parent_id", split, collapsed=True)
     return counted, shuffled
 
 
 def attach_activity_bodies(rows: DataFrame, bodies: DataFrame) -> DataFrame:
-    """Join ``comment_body`` (and ``parent_id``, ``is_published``) to rows keyed by ``ACTIVITY_KEYS``.
+    """Join the body, ``parent_id``, ``created_date`` and ``is_published`` to rows keyed by ``ACTIVITY_KEYS``.
 
     The bodies are already partitioned by those keys, so only ``rows`` move.
     Every kept comment is published, so ``is_published`` is true.
     """
-    return rows.drop("parent_id").join(bodies, ACTIVITY_KEYS).withColumn("is_published", F.lit(True))
+    keep = [c for c in rows.columns if c not in ("parent_id", "created_date")]
+    return rows.select(*keep).join(bodies, ACTIVITY_KEYS).select(
+        *keep, F.col("_rec.parent_id").alias("parent_id"), F.col("_rec.created_date").alias("created_date"),
+        F.col("_rec.comment_body").alias("comment_body"), F.lit(True).alias("is_published"),
+    )
 
 
 def case_split(comments: DataFrame) -> KeySplit:
@@ -248,7 +255,7 @@ def _closed_activity_rows(joined: DataFrame, split: KeySplit | None) -> DataFram
         F.col("_rec.case_created_at").alias("case_created_at"), F.col("_rec.case_closed_at").alias("case_closed_at"),
         customer_flag("_rec.comment_body").alias("customer_comment_boo"),
     )
-    counted = add_conversation_counters(narrow, "case_id", split)
+    counted = add_conversation_counters(narrow, "case_id", split, collapsed=True)
     return counted.select(
         F.col("id").alias("comment_id"), "case_id", "created_at", "case_created_at", "case_closed_at",
         "customer_comment_boo", "n_comment", "n_customer_comment", "n_support_comment",
