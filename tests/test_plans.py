@@ -1,4 +1,4 @@
-"""Plan shape of the feature tables and spines: the comment bodies are read once."""
+"""Plan shape of the feature tables and spines: bodies are read once, copies combine before shuffling."""
 
 from __future__ import annotations
 
@@ -32,3 +32,12 @@ def test_comment_bodies_are_scanned_once(spark, tiny, job):
     plan = _executed_plan(spark, job(spark, tiny))
     assert _body_scans(plan) == 1, plan
     assert "ReusedExchange" in plan
+
+
+@pytest.mark.parametrize("job", [jobs.features_by_close_date, jobs.features_by_comment_date, jobs.comment_activity,
+                                 jobs.closed_case_activity])
+def test_comment_copies_combine_before_the_shuffle(spark, tiny, job):
+    plan = _executed_plan(spark, job(spark, tiny))
+    # A partial aggregate of the comment record sits below the shuffle that collapses copies.
+    assert re.search(r"Exchange hashpartitioning\((comment_id|id)#\d+, created_at#\d+, \d+\)", plan), plan
+    assert "partial_first(_rec" in plan, plan
