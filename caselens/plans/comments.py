@@ -192,7 +192,7 @@ class CloseDateSpine:
 
     ``comments`` holds the selected comments, one row per ``COMMENT_KEYS``,
     with the body and case columns in one struct ``_rec``; ``openings`` the
-    case descriptions of the opening rows, keyed like spine rows.
+    case descriptions of the opening rows, also keyed by ``COMMENT_KEYS``.
     """
 
     rows: DataFrame
@@ -217,7 +217,8 @@ class CloseDateSpine:
         )
         if self.openings is None:
             return out.withColumnRenamed("_body", "comment_body")
-        out = out.join(self.openings, ["comment_id", "case_id", "created_at"], "left")
+        # Same keys as the body join, so the rows are not shuffled again.
+        out = out.join(self.openings, COMMENT_KEYS, "left")
         return out.withColumn("comment_body", F.coalesce(F.col("_body"), F.col("_description"))).drop(
             "_body", "_description"
         )
@@ -288,7 +289,7 @@ def close_date_spine(comments: DataFrame, cases: DataFrame, start=CLOSE_START, e
     activity = _closed_activity_rows(joined, split)
     opening = _opening_rows(selected, cases_with_published(comments))
     rows = activity.unionByName(opening.drop("comment_body"))
-    openings = opening.select("comment_id", "case_id", "created_at", F.col("comment_body").alias("_description"))
+    openings = opening.select(*COMMENT_KEYS, F.col("comment_body").alias("_description"))
     return CloseDateSpine(rows=rows, comments=joined, openings=openings)
 
 
