@@ -359,6 +359,10 @@ def asof_aggregates(
     clash = set(spine.columns) & {m.name for m in measures}
     if clash:
         raise ValueError(f"spine already has columns {sorted(clash)}")
+    if spine_distinct_on:
+        # Only spine rows can repeat (events are unique per key and time), so
+        # the copies collapse, map-side first, before the union.
+        spine = spine.dropDuplicates([*keys, ts, *spine_distinct_on])
     # Events sort before spine rows of the same time in the walking direction.
     spine_side, event_side = (0, 1) if after else (1, 0)
     u = spine.withColumn("_side", F.lit(spine_side)).unionByName(
@@ -372,7 +376,5 @@ def asof_aggregates(
         descending=after,
         split=split,
         tuning=tuning,
-        # Pre-aggregated events are unique on (key, time), so they never collapse.
-        distinct_on=[ts, "_side", *spine_distinct_on] if spine_distinct_on else (),
     )
     return run.where(F.col("_side") == spine_side).drop("_side", *[f"_e{i}" for i in range(len(measures))])
