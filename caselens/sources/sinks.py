@@ -17,19 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate data, from ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a fresh temporary folder, which
-    is then registered as its checkpoint folder.  On a cluster the setting is
-    required, because executors cannot see a machine-local folder.
+    Where the setting is absent, the context's own checkpoint folder is used.
+    Only a local session without either gets a fresh temporary folder, which
+    becomes its checkpoint folder; on a cluster one of them is required,
+    because executors cannot see a machine-local folder.
     """
-    conf = spark.sparkContext.getConf()
-    root = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir")
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir")
+    root = root or context.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="caselens-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
