@@ -22,6 +22,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def map_rows(rows: DataFrame, key: str, over: Callable, rest: str) -> DataFrame:
+    """``mapInPandas`` for functions that pass ``key`` on; ``rest`` names the other columns they return.
+
+    The key travels as text, because pandas turns integers beside NULLs into
+    floats and so would change large ones.
+    """
+    kind = rows.schema[key].dataType
+    texts = rows.withColumn(key, F.col(key).cast("string"))
+    return texts.mapInPandas(over, f"{key} string, {rest}").withColumn(key, F.col(key).cast(kind))
+
+
 def work_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 

@@ -124,6 +124,6 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", min_words: int = MI
     same = F.col("row.doc_id").eqNullSafe(F.col("edited_id")) & (F.col("version") == F.col("edited_version"))
     cut = F.when(F.col("removed").isNull(), F.col(f"row.{text}")).otherwise(_without(F.col(f"row.{text}"), F.col("removed")))
     return rows.join(edits, same, "left").select(
-        *[cut.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns],
+        *[cut.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != "removed_lines"],
         F.coalesce(F.size("removed"), F.lit(0)).alias("removed_lines"),
     )

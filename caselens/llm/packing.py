@@ -33,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caselens.llm.common import work_table
+from caselens.llm.common import map_rows, work_table
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
@@ -87,8 +87,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> Dat
                 n += len(part)
 
     rows = docs.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), "text")
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return rows.mapInPandas(over, f"doc_id {kind}, source string, block int, row long, ids binary, n long")
+    return map_rows(rows, "doc_id", over, "source string, block int, row long, ids binary, n long")
 
 
 def stream_starts(rows: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, shares: Mapping[str, float] | None = None) -> DataFrame:
@@ -153,8 +152,6 @@ def packed(
             yield pd.DataFrame(out, columns=names)
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"] + ["ids"] * with_ids
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string"
-    return tokens.join(starts, ["block", "row"]).select(
-        "doc_id", "source", "ids", "n", "at"
-    ).mapInPandas(over, schema + ", ids binary" * with_ids)
+    schema = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string"
+    placed = tokens.join(starts, ["block", "row"]).select("doc_id", "source", "ids", "n", "at")
+    return map_rows(placed, "doc_id", over, schema + ", ids binary" * with_ids)

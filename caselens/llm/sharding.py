@@ -70,7 +70,7 @@ def place_cells(counts: dict[int, int], shards: int, virtual_nodes: int = VIRTUA
 def sharded(rows: DataFrame, key: Column, shards: int, virtual_nodes: int = VIRTUAL_NODES) -> DataFrame:
     """``rows`` with ``shard`` and ``slot``, the row's number in its shard from 0."""
     dealt = work_table(
-        rows.select(F.struct("*").alias("row"), F.xxhash64(key).alias("hash")).withColumn(
+        rows.drop("shard", "slot").select(F.struct("*").alias("row"), F.xxhash64(key).alias("hash")).withColumn(
             "cell", F.shiftrightunsigned("hash", 64 - CELL_BITS).cast("int")
         ),
         "ring-cells",

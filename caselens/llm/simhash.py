@@ -35,7 +35,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caselens.llm.common import work_table
+from caselens.llm.common import map_rows, work_table
 from caselens.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -84,8 +84,7 @@ def fingerprints(docs: DataFrame, text: str = "text", shingle_words: int = SHING
             found = np.array([fingerprint(x, shingle_words) for x in batch["text"]], dtype=np.uint64).view(np.int64)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": found})
 
-    rows = docs.select("doc_id", F.col(text).alias("text"))
-    return rows.mapInPandas(over, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, fingerprint long")
+    return map_rows(docs.select("doc_id", F.col(text).alias("text")), "doc_id", over, "fingerprint long")
 
 
 def _chain_holds(differences: np.ndarray, first: int) -> np.ndarray:
@@ -236,5 +235,5 @@ def keep_first_of_each(docs: DataFrame, text: str = "text", shingle_words: int =
     """
     known = docs.where(F.col("doc_id").isNotNull())
     kept = near_duplicates(known, text, shingle_words).select(F.col("component_id").alias("kept_id")).distinct()
-    once = known.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
+    once = known.join(kept, known["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"])
     return once.unionByName(docs.where(F.col("doc_id").isNull()))

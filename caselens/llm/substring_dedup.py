@@ -13,8 +13,10 @@ others. The spans are stored once, as two numbers and a position.
 
 Defined results for odd rows: a NULL text stays NULL; a text that is removed
 whole becomes empty. Rows that repeat an id and its text are one document and
-keep the same sentences. Documents without an id come last. Spans of fewer than
-``MIN_CHARS`` characters are left alone: short phrases repeat by chance.
+keep the same sentences. Documents without an id come last. Where ``SPAN``
+sentences hold fewer than ``MIN_CHARS`` characters, ``LONG_SPAN`` are taken
+instead, as short phrases repeat by chance; if these are still too short, they
+are left alone.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from caselens.llm.common import let, work_table
 
 SPAN = 3
+LONG_SPAN = 12
 MAX_SENTENCE_WORDS = 16
 MIN_CHARS = 60
 
@@ -46,17 +49,19 @@ def spans(docs: DataFrame, text: str = "text", span: int = SPAN) -> DataFrame:
 
     def runs(parts: Column) -> Column:
         def run(i: Column) -> Column:
-            each = [F.get(parts, i + k) for k in range(span)]
-            return F.struct(
-                i.alias("pos"), F.xxhash64(*[x["hash"] for x in each]).alias("span"),
-                sum((x["chars"] for x in each[1:]), each[0]["chars"]).alias("chars"),
-            )
+            near = [F.get(parts, i + k) for k in range(span)]
+            far = F.slice(parts, i + 1, LONG_SPAN)
+            chars = F.aggregate(far, F.lit(0), lambda total, x: total + x["chars"])
+            return F.when(sum((x["chars"] for x in near[1:]), near[0]["chars"]) >= MIN_CHARS, F.struct(
+                i.alias("pos"), F.lit(span).alias("sentences"), F.xxhash64(*[x["hash"] for x in near]).alias("span")
+            )).when((F.size(far) == LONG_SPAN) & (chars >= MIN_CHARS), F.struct(
+                i.alias("pos"), F.lit(LONG_SPAN).alias("sentences"), F.xxhash64(far["hash"]).alias("span")
+            ))
 
         starts = F.filter(F.sequence(F.lit(0), F.greatest(F.size(parts) - span, F.lit(0))), lambda i: i <= F.size(parts) - span)
-        return F.transform(starts, run)
+        return F.filter(F.transform(starts, run), lambda found: found.isNotNull())
 
-    rows = docs.select("doc_id", F.xxhash64(text).alias("version"), F.inline(let(_sentences(F.col(text)), hashed)))
-    return rows.where(F.col("chars") >= MIN_CHARS).drop("chars")
+    return docs.select("doc_id", F.xxhash64(text).alias("version"), F.inline(let(_sentences(F.col(text)), hashed)))
 
 
 def repeated_sentences(docs: DataFrame, text: str = "text", span: int = SPAN) -> DataFrame:
@@ -70,7 +75,8 @@ def repeated_sentences(docs: DataFrame, text: str = "text", span: int = SPAN) ->
     first_here = F.min("pos").over(Window.partitionBy("doc_id", "version", "span"))
     earlier_document = ~F.col("doc_id").eqNullSafe(F.col("first_doc"))
     later = matched.withColumn("first_here", first_here).where(earlier_document | (F.col("pos") > F.col("first_here")))
-    covered = F.flatten(F.transform(F.collect_set("pos"), lambda i: F.sequence(i, i + span - 1)))
+    runs = F.collect_set(F.struct("pos", "sentences"))
+    covered = F.flatten(F.transform(runs, lambda r: F.sequence(r["pos"], r["pos"] + r["sentences"] - 1)))
     return later.groupBy("doc_id", "version").agg(F.array_distinct(covered).alias("removed"))
 
 
@@ -87,6 +93,6 @@ def drop_repeated_sentences(docs: DataFrame, text: str = "text", span: int = SPA
     same = F.col("row.doc_id").eqNullSafe(F.col("edited_id")) & (F.col("version") == F.col("edited_version"))
     cut = F.when(F.col("removed").isNull(), F.col(f"row.{text}")).otherwise(let(_sentences(F.col(f"row.{text}")), rest))
     return rows.join(edits, same, "left").select(
-        *[cut.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns],
+        *[cut.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != "removed_sentences"],
         F.coalesce(F.size("removed"), F.lit(0)).alias("removed_sentences"),
     )

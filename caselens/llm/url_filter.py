@@ -33,6 +33,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caselens.llm.common import map_rows
+
 #: Words in the names of hosts that sell or spam rather than inform.
 BLOCKED_WORDS = (
     "adult", "bet", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "sex", "spam", "viagra", "warez", "xxx",
@@ -135,7 +137,5 @@ def judged_urls(pages: DataFrame, rules: Iterable[tuple[str, str]], blocked_word
     url = F.coalesce(F.col("url"), F.lit(""))
     part = lambda i: F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)([^?#]*)", i)
     lower = F.translate(part(1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    kind = pages.schema["page_id"].dataType.simpleString()
-    return pages.select("page_id", lower.alias("host"), part(2).alias("path")).mapInPandas(
-        over, f"page_id {kind}, host string, path string, rule string, verdict string"
-    )
+    rows = pages.select("page_id", lower.alias("host"), part(2).alias("path"))
+    return map_rows(rows, "page_id", over, "host string, path string, rule string, verdict string")
