@@ -22,8 +22,10 @@ repeat an id are packed one by one.
 from __future__ import annotations
 
 import functools
+import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterator, Mapping
 from pathlib import Path
 
@@ -39,8 +41,8 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 #: Blocks that the stream's running total is taken over.
 BLOCKS = 4096
-#: Words whose ids a worker process remembers.
-REMEMBERED_WORDS = 400_000
+#: Words whose ids each half of a worker's vocabulary holds.
+REMEMBERED_WORDS = 600_000
 
 
 @functools.lru_cache(maxsize=2)
@@ -48,23 +50,30 @@ def _encoder(definition: str):
     """Encodes texts word by word, remembering each word's ids.
 
     Exact for tokenizers that drop white space and never join words, such as
-    BPE with word ends. Words are split at ASCII blanks only.
+    BPE with word ends. Words are split at ASCII blanks only, and A-Z lowered
+    beforehand where the tokenizer lowers all letters. Rare words make up most
+    of a vocabulary, so it is kept in two halves: once the new one is full, the
+    old one goes, and words still in use have moved on by then.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
     from tokenizers import Tokenizer
 
-    tokenizer, known = Tokenizer.from_str(definition), {}
+    tokenizer, known, old = Tokenizer.from_str(definition), {}, {}
+    lowers = '"Lowercase"' in json.dumps(json.loads(definition).get("normalizer"))
 
     def encode(texts: list[bytes]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        split = [text.split() for text in texts]
-        new = [w for w in set().union(*split) if w not in known]
+        nonlocal known, old
+        split = [(text.lower() if lowers else text).split() for text in texts]
+        missing = set().union(*split).difference(known)
+        known.update((w, old[w]) for w in missing if w in old)
+        new = [w for w in missing if w not in old]
         found = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        for word, encoding in zip(new, found):
-            known[word] = np.array(encoding.ids, dtype="<u4").tobytes()
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        known.update((w, array("I", encoding.ids).tobytes()) for w, encoding in zip(new, found))
+        out = [b"".join(map(known.__getitem__, words)) for words in split]
+        if len(known) > REMEMBERED_WORDS:
+            known, old = {}, known
+        return out
 
     return encode
 
@@ -153,5 +162,6 @@ def packed(
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"] + ["ids"] * with_ids
     schema = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string"
-    placed = tokens.join(starts, ["block", "row"]).select("doc_id", "source", "ids", "n", "at")
+    # both sides grow with the corpus, so neither is ever broadcast
+    placed = tokens.join(starts.hint("merge"), ["block", "row"]).select("doc_id", "source", "ids", "n", "at")
     return map_rows(placed, "doc_id", over, schema + ", ids binary" * with_ids)
