@@ -41,6 +41,8 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 #: Blocks that the stream's running total is taken over.
 BLOCKS = 4096
+#: Text that is split into words at a time.
+GROUP_BYTES = 8 << 20
 #: Words whose ids each half of a worker's vocabulary holds.
 REMEMBERED_WORDS = 600_000
 
@@ -61,6 +63,22 @@ def _encoder(definition: str):
     tokenizer, known, old = Tokenizer.from_str(definition), {}, {}
     lowers = '"Lowercase"' in json.dumps(json.loads(definition).get("normalizer"))
 
+    # ids that end a word; a word of letters alone has exactly one, so many can be encoded in one call
+    suffix, ends = json.loads(definition)["model"].get("end_of_word_suffix"), np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+    whole = bool(suffix)
+    if whole:
+        ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def learn_plain(words: list[bytes]) -> None:
+        parts = [words[i : i + 1000] for i in range(0, len(words), 1000)]
+        found = tokenizer.encode_batch_fast([b" ".join(part).decode() for part in parts], add_special_tokens=False)
+        for part, encoding in zip(parts, found):
+            ids = np.array(encoding.ids, dtype="<u4")
+            cuts = [0, *(4 * (np.flatnonzero(ends[ids]) + 1)).tolist()]
+            if len(cuts) == len(part) + 1:
+                packed_ids = ids.tobytes()
+                known.update(zip(part, map(packed_ids.__getitem__, map(slice, cuts, cuts[1:]))))
+
     def encode(texts: list[bytes]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         nonlocal known, old
@@ -68,6 +86,8 @@ def _encoder(definition: str):
         missing = set().union(*split).difference(known)
         known.update((w, old[w]) for w in missing if w in old)
         new = [w for w in missing if w not in old]
+        learn_plain([w for w in new if whole and w.isalpha()])
+        new = [w for w in new if w not in known]
         found = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
         known.update((w, array("I", encoding.ids).tobytes()) for w, encoding in zip(new, found))
         out = [b"".join(map(known.__getitem__, words)) for words in split]
@@ -86,16 +106,18 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> Dat
     def over(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, block, n = _encoder(definition.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
-                ids = [x + end for x in encode([(t or "").encode("utf-8", "surrogatepass") for t in part["text"]])]
+            texts = [t or b"" for t in batch["text"]]
+            group = np.cumsum([len(t) for t in texts]) // GROUP_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+            for a, b in zip(cuts, cuts[1:]):
+                ids = [x + end for x in encode(texts[a:b])]
                 yield pd.DataFrame({
-                    "doc_id": part["doc_id"].to_numpy(), "source": part["source"].to_numpy(), "block": block,
-                    "row": np.arange(n, n + len(part)), "ids": ids, "n": [len(x) // 4 for x in ids],
+                    "doc_id": batch["doc_id"].to_numpy()[a:b], "source": batch["source"].to_numpy()[a:b], "block": block,
+                    "row": np.arange(n, n + b - a), "ids": ids, "n": [len(x) // 4 for x in ids],
                 })
-                n += len(part)
+                n += b - a
 
-    rows = docs.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), "text")
+    rows = docs.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), F.col("text").cast("binary").alias("text"))
     return map_rows(rows, "doc_id", over, "source string, block int, row long, ids binary, n long")
 
 
