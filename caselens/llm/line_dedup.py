@@ -83,14 +83,17 @@ def fingerprinted_runs(docs: DataFrame, text: str = "text", min_words: int = MIN
 def repeated_lines(docs: DataFrame, text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """For each document that repeats earlier text, the positions of those lines."""
     runs = work_table(fingerprinted_runs(docs, text, min_words), "line-runs")
-    joined = (
+    # each step is stored, so that every join has a shuffle of its own on either side:
+    # a fingerprint that many documents share is then split over tasks
+    joined = work_table(
         runs.groupBy("fingerprint")
         .agg(F.min("position").alias("one"), F.max("position").alias("other"))
-        .where(F.col("one") != F.col("other")).select("fingerprint")
+        .where(F.col("one") != F.col("other")).select("fingerprint"),
+        "repeated-fingerprints",
     )
-    matched = runs.join(joined, "fingerprint", "left_semi")
+    matched = work_table(runs.join(joined, "fingerprint", "left_semi"), "matched-runs")
     place = F.struct("doc_id", "version", "first", "last")
-    earliest = matched.groupBy("fingerprint", "context").agg(F.min(place).alias("kept"))
+    earliest = work_table(matched.groupBy("fingerprint", "context").agg(F.min(place).alias("kept")), "earliest-runs")
     later = matched.join(earliest, ["fingerprint", "context"]).where(
         (place > F.col("kept"))
         & ~(

@@ -67,9 +67,12 @@ def spans(docs: DataFrame, text: str = "text", span: int = SPAN) -> DataFrame:
 def repeated_sentences(docs: DataFrame, text: str = "text", span: int = SPAN) -> DataFrame:
     """For each document that repeats earlier text, the positions of those sentences."""
     all_spans = work_table(spans(docs, text, span), "sentence-spans")
-    repeated = (
+    # stored, so that the join has a shuffle of its own on either side: a span that
+    # many documents share is then split over tasks
+    repeated = work_table(
         all_spans.groupBy("span").agg(F.count("*").alias("found"), F.min("doc_id").alias("first_doc"))
-        .where("found > 1").drop("found")
+        .where("found > 1").drop("found"),
+        "repeated-spans",
     )
     matched = all_spans.join(repeated, "span").repartition("doc_id", "version")
     first_here = F.min("pos").over(Window.partitionBy("doc_id", "version", "span"))
