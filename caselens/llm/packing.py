@@ -41,10 +41,12 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 #: Blocks that the stream's running total is taken over.
 BLOCKS = 4096
+#: Marks that often close a word. No apostrophe: it may belong to a clitic.
+MARKS = ".,;:!?$%&*#|)"
 #: Text that is split into words at a time.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
 #: Words whose ids each half of a worker's vocabulary holds.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 
 
 @functools.lru_cache(maxsize=2)
@@ -63,21 +65,33 @@ def _encoder(definition: str):
     tokenizer, known, old = Tokenizer.from_str(definition), {}, {}
     lowers = '"Lowercase"' in json.dumps(json.loads(definition).get("normalizer"))
 
-    # ids that end a word; a word of letters alone has exactly one, so many can be encoded in one call
+    # In such a tokenizer each run of letters, and each run of marks after it, ends with an id of its own kind.
+    # So words made up this way can be encoded many at a time and told apart afterwards.
     suffix, ends = json.loads(definition)["model"].get("end_of_word_suffix"), np.zeros(tokenizer.get_vocab_size(), dtype=bool)
-    whole = bool(suffix)
-    if whole:
+    if suffix:
         ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
-    def learn_plain(words: list[bytes]) -> None:
-        parts = [words[i : i + 1000] for i in range(0, len(words), 1000)]
-        found = tokenizer.encode_batch_fast([b" ".join(part).decode() for part in parts], add_special_tokens=False)
+    def runs(word: str) -> int:
+        """2 for letters and marks, 1 for letters, 0 for other words."""
+        letters = word.rstrip(MARKS)
+        return letters.isalpha() and 1 + (len(letters) < len(word))
+
+    def learn(words: list[bytes]) -> None:
+        texts = [w.decode("utf-8", "replace") for w in words]
+        counts = np.array([runs(t) if suffix else 0 for t in texts], dtype=np.int64)
+        simple, single = np.flatnonzero(counts), np.flatnonzero(counts == 0).tolist()
+        parts = [simple[i : i + 1000] for i in range(0, len(simple), 1000)]
+        found = tokenizer.encode_batch_fast([" ".join([texts[i] for i in part]) for part in parts], add_special_tokens=False)
         for part, encoding in zip(parts, found):
             ids = np.array(encoding.ids, dtype="<u4")
-            cuts = [0, *(4 * (np.flatnonzero(ends[ids]) + 1)).tolist()]
-            if len(cuts) == len(part) + 1:
-                packed_ids = ids.tobytes()
-                known.update(zip(part, map(packed_ids.__getitem__, map(slice, cuts, cuts[1:]))))
+            closing, last = np.flatnonzero(ends[ids]), np.cumsum(counts[part])
+            if len(closing) != last[-1]:
+                single += part.tolist()
+                continue
+            cuts, held = [0, *(4 * (closing[last - 1] + 1)).tolist()], ids.tobytes()
+            known.update((words[i], held[a:b]) for i, a, b in zip(part.tolist(), cuts, cuts[1:]))
+        found = tokenizer.encode_batch_fast([texts[i] for i in single], add_special_tokens=False)
+        known.update((words[i], array("I", encoding.ids).tobytes()) for i, encoding in zip(single, found))
 
     def encode(texts: list[bytes]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
@@ -85,11 +99,7 @@ def _encoder(definition: str):
         split = [(text.lower() if lowers else text).split() for text in texts]
         missing = set().union(*split).difference(known)
         known.update((w, old[w]) for w in missing if w in old)
-        new = [w for w in missing if w not in old]
-        learn_plain([w for w in new if whole and w.isalpha()])
-        new = [w for w in new if w not in known]
-        found = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        known.update((w, array("I", encoding.ids).tobytes()) for w, encoding in zip(new, found))
+        learn([w for w in missing if w not in old])
         out = [b"".join(map(known.__getitem__, words)) for words in split]
         if len(known) > REMEMBERED_WORDS:
             known, old = {}, known
