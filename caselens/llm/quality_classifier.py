@@ -97,7 +97,7 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(self.margins(self.standardised(rows))[0], -30, 30)))
 
 
-def fit(rows: Rows, labels: np.ndarray, passes: int = 8, batch: int = 256, rate: float = 0.05, decay: float = 1e-5) -> Model:
+def fit(rows: Rows, labels: np.ndarray, passes: int = 8, batch: int = 256, least_steps: int = 400, rate: float = 0.05, decay: float = 1e-5) -> Model:
     """Fit by mini-batches with step sizes that adapt to each parameter (AdaGrad).
 
     Both labels weigh the same in all, so that the rarer one is learned as well.
@@ -111,7 +111,7 @@ def fit(rows: Rows, labels: np.ndarray, passes: int = 8, batch: int = 256, rate:
     )
     rows = model.standardised(rows)
     seen_w, seen_v, seen_b = np.full(SIZE, 1e-6), np.full((SIZE, FACTORS), 1e-6), 1e-6
-    for _ in range(passes):
+    for _ in range(max(passes, -(-least_steps * batch // len(labels)))):  # small samples are gone through more often
         order = random.permutation(len(labels))
         for i in range(0, len(order), batch):
             own = order[i : i + batch]
