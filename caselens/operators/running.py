@@ -6,9 +6,9 @@ that holds a large share of all rows would be sorted and scanned by one
 task.  This module splits such hot keys:
 
 1. Count rows per key.  Keys above ``rows_per_bucket`` are hot.  For each
-   hot key, approximate quantiles of the leading order column cut its rows
-   into buckets.  The cut points form a small table, bounded by roughly
-   ``total rows / rows_per_bucket`` entries, that is broadcast.
+   hot key, the running count of its rows over the leading order column cuts
+   them into buckets.  The cut points form a small table of at most
+   ``total rows / rows_per_bucket`` entries, which is broadcast.
 2. Every row gets a bucket number from its own order value.  Rows that tie
    on that value always share a bucket, so RANGE frames stay exact.
 3. A window partitioned by ``(key, bucket)`` computes the running values
@@ -24,10 +24,8 @@ the maximum of a struct whose leading fields are the order columns.
 
 from __future__ import annotations
 
-import datetime
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,30 +88,13 @@ def merge_pair(how: str, a: Column, b: Column) -> Column:
 
 @dataclass(frozen=True)
 class Tuning:
-    """Knobs for splitting hot keys.
-
-    ``rows_per_bucket`` is the most rows one window task should sort for a
-    single key; ``max_buckets_per_key`` caps the cut points per key; at most
-    ``max_split_keys`` of the hottest keys are split, the rest run unsplit
-    (still exact, just in one task each).  ``max_total_buckets`` bounds the
-    broadcast cut-point and carry tables: when the hot rows would need more
-    buckets, every bucket is made proportionally larger instead.
-    """
+    """``rows_per_bucket`` is about the most rows of one key that a window task should sort."""
 
     rows_per_bucket: int = 2_000_000
-    max_buckets_per_key: int = 1024
-    max_split_keys: int = 50_000
-    max_total_buckets: int = 200_000
-    quantile_accuracy: int = 10_000
 
     @classmethod
     def from_session(cls, spark) -> Tuning:
-        get = spark.conf.get
-        return cls(
-            rows_per_bucket=int(get("caselens.skew.rowsPerBucket", str(cls.rows_per_bucket))),
-            max_buckets_per_key=int(get("caselens.skew.maxBucketsPerKey", str(cls.max_buckets_per_key))),
-            max_split_keys=int(get("caselens.skew.maxSplitKeys", str(cls.max_split_keys))),
-        )
+        return cls(int(spark.conf.get("caselens.skew.rowsPerBucket", str(cls.rows_per_bucket))))
 
 
 @dataclass(frozen=True)
@@ -121,115 +102,81 @@ class KeySplit:
     """Cut points that divide the rows of hot keys into ordered buckets.
 
     ``bounds`` has the key columns renamed ``_k0, _k1, ...`` and an array
-    ``_bounds`` of ascending cut values; ``global_bounds`` is used when there
-    are no key columns at all.  Rows of keys without cut points form bucket 0.
+    ``_bounds`` of ascending cut values: a row's bucket is the number of cut
+    values below its own, so equal values share a bucket.  Without key columns
+    it has one row, for the whole table.  Rows of keys without cut points form
+    bucket 0.  Only keys above ``rows_per_bucket`` rows are cut, about once per
+    that many rows, so all cut points together number at most the table's rows
+    divided by ``rows_per_bucket``: a few megabytes for a trillion rows.
     """
 
     keys: tuple[str, ...]
     bounds: DataFrame | None = None
-    global_bounds: tuple | None = None
     n_buckets: int = 0
+    most_bounds: int = 0
 
     @property
     def is_split(self) -> bool:
-        return self.bounds is not None or self.global_bounds is not None
+        return self.bounds is not None
 
     @classmethod
     def detect(cls, df: DataFrame, keys: Sequence[str], ts: str, tuning: Tuning | None = None) -> KeySplit:
-        """Find hot keys of ``df`` and cut them at quantiles of ``ts``."""
+        """Find hot keys of ``df`` and cut them by the running count of their rows over ``ts``.
+
+        Rows are counted per key, then per minute (or value) of the hot keys:
+        both combine map-side, and the running count only walks minutes.
+        """
         keys = tuple(keys)
-        tuning = tuning or Tuning.from_session(df.sparkSession)
-        limit = tuning.rows_per_bucket
-        counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        hot = (
-            counts.where(F.col("_n") > limit)
-            .orderBy(F.desc("_n"))
-            .limit(tuning.max_split_keys)
-            .collect()
-        )
+        limit = (tuning or Tuning.from_session(df.sparkSession)).rows_per_bucket
+        spark, names = df.sparkSession, [f"_k{i}" for i in range(len(keys))]
+        kinds = [T.StructField(n, df.schema[k].dataType) for n, k in zip(names, keys)]
+        rows = df.select(*[F.col(k).alias(n) for n, k in zip(names, keys)], F.col(ts).alias("_ts"))
+        counted = rows.groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > limit)
+        hot = [tuple(r)[:-1] for r in counted.select(*names, "_n").collect()]
         if not hot:
             return cls(keys)
-        hot_rows = sum(r["_n"] for r in hot)
-        limit = max(limit, math.ceil(hot_rows / tuning.max_total_buckets))
-        per_key = {tuple(r[k] for k in keys): min(tuning.max_buckets_per_key, math.ceil(r["_n"] / limit)) for r in hot}
-        per_key = {k: v for k, v in per_key.items() if v > 1}
-        if not per_key:
-            return cls(keys)
-        grid = max(per_key.values())
-        probs = [j / grid for j in range(1, grid)]
-        accuracy = max(tuning.quantile_accuracy, 20 * grid)
-        quantile = F.percentile_approx(F.col(ts), probs, accuracy).alias("_q")
-        ts_type = df.schema[ts].dataType
-        if not keys:
-            q = df.agg(quantile).collect()[0]["_q"] or []
-            cuts = _pick(q, grid, per_key[()])
-            return cls(keys, global_bounds=tuple(cuts), n_buckets=len(cuts) + 1)
-        spark = df.sparkSession
-        key_fields = [T.StructField(f"_k{i}", df.schema[k].dataType) for i, k in enumerate(keys)]
-        hot_df = spark.createDataFrame([k + (v,) for k, v in per_key.items()],
-                                       T.StructType(key_fields + [T.StructField("_nb", T.IntegerType())]))
-        cond = [df[k].eqNullSafe(hot_df[f"_k{i}"]) for i, k in enumerate(keys)]
-        # Both small tables are bounded: at most max_split_keys hot keys, and
-        # at most max_total_buckets cut points over all of them.
-        per_hot = df.join(F.broadcast(hot_df), cond, "inner").groupBy(
-            *[f"_k{i}" for i in range(len(keys))], "_nb").agg(quantile)
-        pick = F.transform(
-            F.sequence(F.lit(1), F.col("_nb") - 1),
-            lambda j: F.element_at("_q", F.greatest(F.lit(1), F.least(
-                F.size("_q"), F.round(j * F.lit(grid) / F.col("_nb")).cast("int")))),
+        if keys:
+            hot_keys = spark.createDataFrame(hot, T.StructType(kinds)).select(*[F.col(n).alias(f"_h{n}") for n in names])
+            same = [F.col(n).eqNullSafe(F.col(f"_h{n}")) for n in names]
+            rows = rows.join(F.broadcast(hot_keys), same, "left_semi")
+        timed = isinstance(df.schema[ts].dataType, (T.TimestampType, T.TimestampNTZType))
+        slot = F.date_trunc("minute", "_ts") if timed else F.col("_ts")
+        counts = rows.groupBy(*names, slot.alias("_slot")).agg(F.count(F.lit(1)).alias("_n"), F.max("_ts").alias("_last"))
+        in_order = Window.partitionBy(*(names or [F.lit(0)])).orderBy(F.col("_slot").asc_nulls_first())
+        upto = F.sum("_n").over(in_order)
+        cuts = counts.withColumn("_upto", upto).where(
+            F.col("_last").isNotNull()
+            & (F.floor(F.col("_upto") / limit) > F.floor((F.col("_upto") - F.col("_n")) / limit))
         )
-        cuts_df = per_hot.select(*[f"_k{i}" for i in range(len(keys))],
-                                 F.array_sort(F.array_distinct(F.filter(pick, lambda x: x.isNotNull()))).alias("_bounds"))
-        out = [tuple(r) for r in cuts_df.where(F.size("_bounds") > 0).collect()]
-        if not out:
+        found = cuts.groupBy(*names).agg(F.array_sort(F.collect_list("_last")).alias("_bounds")).collect()
+        if not found:
             return cls(keys)
-        schema = T.StructType(key_fields + [T.StructField("_bounds", T.ArrayType(ts_type))])
-        n = sum(len(r[-1]) + 1 for r in out)
-        return cls(keys, bounds=spark.createDataFrame(out, schema), n_buckets=n)
+        bounds = spark.createDataFrame(found, T.StructType([*kinds, T.StructField("_bounds", T.ArrayType(df.schema[ts].dataType))]))
+        sizes = [len(r["_bounds"]) for r in found]
+        return cls(keys, bounds, sum(sizes) + len(sizes), max(sizes))
 
     def renamed(self, keys: Sequence[str]) -> KeySplit:
         """The same cut points for a frame that names its key columns ``keys``."""
-        return KeySplit(tuple(keys), self.bounds, self.global_bounds, self.n_buckets)
+        return replace(self, keys=tuple(keys))
 
     def assign(self, df: DataFrame, ts: str) -> DataFrame:
         """Add ``_b`` (bucket number) and ``_hot`` (key is split) to ``df``."""
-        if self.global_bounds is not None:
-            dtype = df.schema[ts].dataType
-            arr = F.array(*[_literal(v, dtype) for v in self.global_bounds])
-            return df.withColumns(
-                {"_b": F.size(F.filter(arr, lambda x: x < F.col(ts))), "_hot": F.lit(True)}
-            )
         if self.bounds is None:
             return df.withColumns({"_b": F.lit(0), "_hot": F.lit(False)})
         b = self.bounds
         cond = [df[k].eqNullSafe(b[f"_k{i}"]) for i, k in enumerate(self.keys)]
-        joined = df.join(F.broadcast(b), cond, "left")
-        bucket = F.coalesce(F.size(F.filter("_bounds", lambda x: x < F.col(ts))), F.lit(0))
+        joined = df.join(F.broadcast(b), cond, "left") if cond else df.crossJoin(F.broadcast(b))
+        # binary search: take each step that stays below the row's value
+        steps = F.array(*[F.lit(1 << i) for i in reversed(range(self.most_bounds.bit_length()))])
+        bucket = F.aggregate(
+            steps, F.lit(0),
+            lambda at, step: F.when(F.get("_bounds", at + step - 1) < F.col(ts), at + step).otherwise(at),
+        )
         return joined.withColumns({"_b": bucket, "_hot": F.col("_bounds").isNotNull()}).drop(
             "_bounds", *[f"_k{i}" for i in range(len(self.keys))]
         )
 
 
-def _literal(value, dtype) -> Column:
-    """A literal of ``dtype``; timestamps go through text so no time zone applies."""
-    if isinstance(value, (datetime.datetime, datetime.date)):
-        return F.lit(str(value)).cast(dtype)
-    return F.lit(value).cast(dtype)
-
-
-def _pick(quantiles: list, grid: int, k: int) -> list:
-    """Choose ``k - 1`` ascending, distinct cut points out of a grid of ``grid - 1``."""
-    if k <= 1 or not quantiles:
-        return []
-    idx = sorted({min(len(quantiles) - 1, round(j * grid / k) - 1) for j in range(1, k)})
-    cuts = []
-    for i in idx:
-        v = quantiles[i]
-        if v is not None and (not cuts or v > cuts[-1]):
-            cuts.append(v)
-    return cuts
-
-
 def running_aggregates(
     df: DataFrame,
     keys: Sequence[str],
@@ -313,7 +260,7 @@ def running_aggregates(
     )
     cond = [inner[k].eqNullSafe(carry[f"_ck{j}"]) for j, k in enumerate(keys)] + [inner["_b"] == carry["_cb"]]
     # The carry table has one row per bucket of a split key: its size is
-    # bounded by the cut points collected above, so it is safe to broadcast.
+    # bounded by the number of cut points, so it is safe to broadcast.
     joined = inner.join(F.broadcast(carry), cond, "left")
     out = joined.withColumns(
         {m.name: merge_pair(m.how, F.col(f"_r{i}"), F.col(f"_c{i}")) for i, m in enumerate(measures)}

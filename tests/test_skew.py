@@ -63,10 +63,15 @@ def test_split_matches_reference(spark, sf001, tiny_buckets, name):
     assert_same_rows(job(spark, sf001), duck_for(sf001).execute(sql).df())
 
 
-def test_cap_on_split_keys_stays_exact(spark, sf001):
-    comments = load_tables(spark, sf001).comments
-    rows = comments.select(F.col("parent_id").alias("case_id"), "created_at")
-    split = KeySplit.detect(rows, ["case_id"], "created_at", Tuning(rows_per_bucket=25, max_split_keys=3))
+def test_buckets_follow_the_rows_without_a_cap(spark, sf001):
+    """Two rows a bucket over the whole table: thousands of buckets, the same answers."""
     from caselens.plans.comments import counters_per_comment
 
-    assert_same_rows(counters_per_comment(comments, split), counters_per_comment(comments).toPandas())
+    comments = load_tables(spark, sf001).comments
+    whole = KeySplit.detect(comments.select("created_at"), [], "created_at", Tuning(rows_per_bucket=2))
+    assert whole.n_buckets > 1024
+    numbered = whole.assign(comments.select("created_at").distinct(), "created_at")
+    assert numbered.select("_b").distinct().count() > 1024
+    per_case = KeySplit.detect(comments.select(F.col("parent_id").alias("case_id"), "created_at"), ["case_id"],
+                               "created_at", Tuning(rows_per_bucket=2))
+    assert_same_rows(counters_per_comment(comments, per_case), counters_per_comment(comments).toPandas())
