@@ -4,7 +4,9 @@
 
 ``JOB`` is any function name in ``caselens.jobs`` (for example
 ``features_by_close_date``); ``INPUT_ROOT`` holds the five input tables.
-Stream and backfill jobs keep their own tables under ``OUTPUT_PATH``.
+Stream and backfill jobs keep their own tables under ``OUTPUT_PATH``; the
+cleaning loads of comments, defects and changes write ``kept`` and
+``quarantine`` there.
 """
 
 from __future__ import annotations
@@ -15,11 +17,17 @@ from pyspark.sql import SparkSession
 
 from caselens import jobs
 from caselens.sources.sinks import write_table
+from caselens.sources.tables import load_tables
 
 SELF_WRITING = {"features_backfill_by_month": "output", "comment_counters_stream": "work_dir",
                 "defect_features_stream": "work_dir", "features_by_close_date_stream": "work_dir"}
 
 
+#: Cleaning loads write two tables: ``kept`` and ``quarantine``, with a reason for each rejected row.
+CLEANING = {"ingest_case_comments": "case_comments", "ingest_case_history": "case_history",
+            "ingest_case_defects": "case_defects"}
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="caselens", description=__doc__.splitlines()[0])
     parser.add_argument("job")
@@ -33,6 +41,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"caselens {args.job}").config("spark.ui.enabled", "false").getOrCreate()
     if args.job in SELF_WRITING:
         job(spark, args.input_root, **{SELF_WRITING[args.job]: args.output_path})
+    elif args.job in CLEANING:
+        loaded, _ = jobs.cleaning_loads(load_tables(spark, args.input_root))[CLEANING[args.job]]
+        loaded.write(f"{args.output_path}/kept", f"{args.output_path}/quarantine")
     else:
         write_table(job(spark, args.input_root), args.output_path)
 

@@ -44,7 +44,7 @@ def whole_number(col: Column | str) -> Column:
 
 def is_true(col: Column | str) -> Column:
     """True only for a true flag; NULL and false are both not true."""
-    return F.coalesce(_c(col), F.lit(False))
+    return _c(col) & _c(col).isNotNull()  # unlike coalesce, this reaches the Parquet reader
 
 
 def change_flag(old: Column | str, new: Column | str) -> Column:

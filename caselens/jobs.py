@@ -2,13 +2,17 @@
 
 ``root`` holds ``accounts.parquet``, ``support_cases.parquet``,
 ``case_comments.parquet``, ``case_defects.parquet`` and
-``case_history.parquet``.  Every job returns a lazy DataFrame; nothing is
-computed until it is written or collected (``python -m caselens`` writes them).
+``case_history.parquet``.  Every job returns a DataFrame that is
+computed when it is written or collected (``python -m caselens`` writes them);
+jobs that follow busy cases first count rows per case to split the hot ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caselens.operators import profiling as prof
@@ -62,6 +66,37 @@ def features_by_comment_date_literal(spark: SparkSession, root: str, start=cm.CO
     return ft.features_by_comment_date(_t(spark, root), start, end, "literal")
 
 
+def case_feature_rows(spark: SparkSession, root: str, case_id: str = "5C000000000000B000") -> DataFrame:
+    """One case's rows of the close-date table in time order, whenever it closed; ``seq`` numbers them."""
+    t = _t(spark, root)
+    own = replace(
+        t, cases=t.cases.where(F.col("id") == case_id), comments=t.comments.where(F.col("parent_id") == case_id),
+        defects=t.defects.where(F.col("case_c") == case_id), history=t.history.where(F.col("case_id") == case_id),
+    )
+    rows = ft.features_by_close_date(own, dt.datetime.min, dt.datetime.max, "intended")
+    # one case's rows: the window has a single group by purpose
+    return rows.withColumn("seq", F.row_number().over(Window.partitionBy("case_id").orderBy("created_at", "comment_id")))
+
+
+def feature_table_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How complete the training tables and the change log are, and how many cases they cover per row."""
+    return prof.relation_profile({
+        "features_by_close_date": (features_by_close_date(spark, root), "case_id"),
+        "features_by_comment_date": (features_by_comment_date(spark, root), "parent_id"),
+        "state_changes": (state_changes(spark, root), "case_id"),
+    })
+
+
+def feature_mode_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How many training rows differ between the original computation and the intended one, column by column."""
+    return prof.column_differences({
+        "features_by_close_date": (
+            features_by_close_date(spark, root), features_by_close_date_literal(spark, root), "comment_id"),
+        "features_by_comment_date": (
+            features_by_comment_date(spark, root), features_by_comment_date_literal(spark, root), "id"),
+    })
+
+
 def feature_block_checks(spark: SparkSession, root: str) -> DataFrame:
     return ft.feature_block_checks(_t(spark, root))
 
@@ -395,6 +430,25 @@ def ingest_case_defects(spark: SparkSession, root: str) -> DataFrame:
     return ing.ingest_case_defects(t.defects, t.cases).kept
 
 
+def ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """All comments, defects and changes that the cleaning loads set aside, with the reason."""
+    found = None
+    for name, (loaded, ref) in cleaning_loads(_t(spark, root)).items():
+        rows = loaded.quarantine.select(
+            F.lit(name).alias("table_name"), "id", F.col(ref).alias("case_ref"), "created_at", "reason")
+        found = rows if found is None else found.unionByName(rows)
+    return found
+
+
+def cleaning_loads(t: CaseTables) -> dict[str, tuple[ing.Loaded, str]]:
+    """Each event table's kept and rejected rows, and the name of its case id column."""
+    return {
+        "case_comments": (ing.ingest_case_comments(t.comments, t.cases), "parent_id"),
+        "case_defects": (ing.ingest_case_defects(t.defects, t.cases), "case_c"),
+        "case_history": (ing.ingest_case_history(t.history, t.cases), "case_id"),
+    }
+
+
 def ingest_support_cases(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return ing.ingest_support_cases(t.cases, t.accounts)

@@ -40,6 +40,48 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames).select("table_name", "column_name", "n_rows", "n_non_null")
 
 
+def relation_profile(relations: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Per relation and column: rows, non-NULL rows and their share, and the distinct cases per row.
+
+    Each relation comes with the name of its case id column.
+    """
+    frames = []
+    for name, (df, case) in relations.items():
+        filled = [F.count(F.col(c)).alias(f"_{i}") for i, c in enumerate(df.columns)]
+        wide = df.agg(F.count(F.lit(1)).alias("_n"), F.count_distinct(F.col(case)).alias("_cases"), *filled)
+        rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_{i}").alias("n_non_null")) for i, c in enumerate(df.columns)])
+        frames.append(wide.select(F.lit(name).alias("relation"), F.col("_n").alias("n_rows"), F.col("_cases").alias("n_cases"), F.inline(rows)))
+    share = lambda part: F.try_divide(F.col(part).cast("double"), F.col("n_rows").cast("double"))
+    return _union(frames).select(
+        "relation", "column_name", "n_rows", "n_non_null", share("n_non_null").alias("fill_rate"),
+        "n_cases", share("n_cases").alias("cases_per_row"),
+    )
+
+
+def column_differences(pairs: Mapping[str, tuple[DataFrame, DataFrame, str]]) -> DataFrame:
+    """Per pair of tables with the same columns and ids: rows whose values differ, column by column.
+
+    NULL only equals NULL; doubles are equal within one part in a billion.
+    """
+    frames = []
+    for name, (a, b, key) in pairs.items():
+        columns = [c for c in a.columns if c != key]
+        kinds = dict(a.dtypes)
+        left, right = (t.select(F.col(key).alias("_id"), F.struct(*columns).alias(side)) for t, side in ((a, "_a"), (b, "_b")))
+
+        def same(c: str) -> F.Column:
+            x, y = F.col(f"_a.{c}"), F.col(f"_b.{c}")
+            if kinds[c] != "double":
+                return x.eqNullSafe(y)
+            return x.eqNullSafe(y) | F.coalesce(F.abs(x - y) <= 1e-9 * F.greatest(F.abs(x), F.abs(y)), F.lit(False))
+
+        wide = left.join(right, "_id").agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(~same(c)).alias(f"_{i}") for i, c in enumerate(columns)])
+        rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_{i}").alias("n_differ")) for i, c in enumerate(columns)])
+        frames.append(wide.select(F.lit(name).alias("feature_table"), F.col("_n").alias("n_rows"), F.inline(rows)))
+    share = F.try_divide(F.col("n_differ").cast("double"), F.col("n_rows").cast("double"))
+    return _union(frames).select("feature_table", "column_name", "n_rows", "n_differ", share.alias("share_differ"))
+
+
 def fill_rates(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name, column_name, fill_rate``: non-NULL share of each column."""
     counts = row_counts(tables)
@@ -72,6 +114,10 @@ def distinct_counts(columns: Mapping[str, tuple[DataFrame, Sequence[str]]], exac
     return out.select("table_name", "column_name", value)
 
 
+#: Write times in full: by default JSON drops what is below a millisecond.
+_WHOLE_TIMES = {k: "yyyy-MM-dd'T'HH:mm:ss.SSSSSS" for k in ("timestampFormat", "timestampNTZFormat")}
+
+
 def key_fanout(tables: Mapping[str, DataFrame], key: str = "id") -> DataFrame:
     """Rows, distinct ids, repeated ids and ids whose rows disagree, per table.
 
@@ -82,7 +128,7 @@ def key_fanout(tables: Mapping[str, DataFrame], key: str = "id") -> DataFrame:
     """
     frames = []
     for name, df in tables.items():
-        digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+        digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), _WHOLE_TIMES), 256)
         per_key = df.select(F.col(key), digest.alias("_h")).groupBy(key).agg(
             F.count(F.lit(1)).alias("n"), F.min("_h").alias("_lo"), F.max("_h").alias("_hi")
         )

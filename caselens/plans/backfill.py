@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from caselens.operators.running import KeySplit
 from caselens.plans import features as ft
 from caselens.plans.comments import case_split
-from caselens.sources.sinks import new_work_path
+from caselens.sources.sinks import new_work_path, replace_partitions
 from caselens.sources.tables import CaseTables
 
 BACKFILL_START = dt.date(2022, 1, 1)
@@ -75,13 +75,12 @@ def build_months(t: CaseTables, first: dt.date, last: dt.date, split: KeySplit |
 
 def write_months(spark: SparkSession, t: CaseTables, output: str, months: list[dt.date],
                  split: KeySplit | None = None) -> None:
-    """Build consecutive months in one job, atomically replace their partitions, then record them.
+    """Build consecutive months in one job, replace their partitions, then record them.
 
-    A month without rows leaves no partition, but is still recorded.
+    A month without rows is recorded as well, and keeps none of its earlier rows.
     """
     rows = build_months(t, months[0], months[-1], split)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("close_month").parquet(output)
+    replace_partitions(rows, output, "close_month", months)
     log = spark.createDataFrame([(m, dt.datetime.now()) for m in months], _LOG_SCHEMA)
     log.coalesce(1).write.mode("append").parquet(f"{output}/_finished")
 

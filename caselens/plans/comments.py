@@ -391,7 +391,7 @@ def case_thread(comments: DataFrame, case_id: str) -> DataFrame:
 
 def latest_comment_per_case(comments: DataFrame) -> DataFrame:
     """Newest published comment per case; ties go to the greatest id."""
-    pub = distinct_comments(published(comments).where(F.col("parent_id").isNotNull()))
+    pub = published(comments).where(F.col("parent_id").isNotNull())  # copies do not change a maximum
     best = pub.groupBy("parent_id").agg(F.max(F.struct("created_at", "id", "comment_body")).alias("m"))
     return best.select(
         F.col("parent_id").alias("case_id"), F.col("m.id").alias("comment_id"),

@@ -265,7 +265,7 @@ def cases_without_history(cases: DataFrame, changes: DataFrame) -> DataFrame:
     closed = cases.where(is_true("is_closed")).select(
         F.col("id").alias("case_id"), F.col("created_at").alias("case_created_at")
     )
-    return closed.join(changes.select("case_id"), "case_id", "left_anti")
+    return closed.join(changes.select("case_id").distinct(), "case_id", "left_anti")
 
 
 def priority_scale_codes(cases: DataFrame) -> DataFrame:

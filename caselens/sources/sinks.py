@@ -11,7 +11,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def shared_work_dir(spark: SparkSession) -> str:
@@ -47,6 +49,27 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, column: str, values: list) -> None:
+    """Replace the partitions ``values`` of the Parquet table at ``path`` by ``rows``, in one job.
+
+    ``rows`` only holds rows of these partitions. Spark leaves a partition that
+    gets no rows as it was, so rows are counted while they are written and
+    partitions without any are then overwritten with an empty file.
+    """
+    counts = Observation()
+    counted = rows.observe(counts, *[
+        F.coalesce(F.count_if(F.col(column) == F.lit(v)), F.lit(0)).alias(f"n{i}") for i, v in enumerate(values)
+    ])
+    writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(column).parquet(path)
+    found = counts.get
+    stored = {f.name: f for f in rows.schema}
+    nothing = rows.sparkSession.createDataFrame([], T.StructType([f for n, f in stored.items() if n != column]))
+    for i, value in enumerate(values):
+        if not found.get(f"n{i}"):
+            nothing.coalesce(1).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
 def write_features(df: DataFrame, path: str) -> None:
     """Deliver a feature table."""
     write_table(df, path)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caselens.sources.schemas import SCHEMAS
-from caselens.sources.sinks import new_work_path
+from caselens.sources.sinks import new_work_path, replace_partitions
 from caselens.sources.tables import stream_path
 
 DEFAULT_BUCKETS = 64
@@ -62,6 +62,10 @@ class IncrementalTable:
     def store(self) -> str:
         return f"{self.work_dir}/events"
 
+    @property
+    def side_state(self) -> str:
+        return f"{self.work_dir}/side_state"
+
     @property
     def result(self) -> str:
         return f"{self.work_dir}/result"
@@ -99,6 +103,7 @@ def run_incremental(
     n_buckets: int = DEFAULT_BUCKETS,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    side_state: Callable[[], dict[int, int]] | None = None,
 ) -> IncrementalTable:
     """Stream ``inputs`` under ``root`` into a result table kept current by ``build``.
 
@@ -107,6 +112,11 @@ def run_incremental(
     those buckets; ``case_column_out`` names its case-id column.  With
     ``available_now`` the call processes everything present and returns;
     calling again with the same ``work_dir`` picks up files added since.
+
+    ``side_state`` gives a digest per bucket of other tables that ``build``
+    reads. Buckets whose digest has changed since they were last built are
+    built again once the new events are in, so rows that appear or change there
+    after their events count too.
     """
     table = IncrementalTable(work_dir or new_work_path(spark, "incremental"))
     schema = _store_schema(inputs)
@@ -123,6 +133,15 @@ def run_incremental(
         events = events.unionByName(s, allowMissingColumns=True)
     events = events.select(*schema.fieldNames(), "bucket")
 
+    built: dict[int, int] = {}  # the side state that each bucket was last built with
+    if side_state:
+        built = _read_side_state(spark, table)
+        started_with = side_state()
+
+    def rebuild(buckets: list[int]) -> None:
+        out = build(read_stored(spark, table, inputs, buckets), buckets)
+        replace_partitions(out.withColumn("bucket", bucket_of(case_column_out, n_buckets)), table.result, "bucket", buckets)
+
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").partitionBy("bucket").parquet(f"{table.store}/batch_id={batch_id}")
         stored_batch = spark.read.parquet(f"{table.store}/batch_id={batch_id}")
@@ -130,30 +149,62 @@ def run_incremental(
         touched = sorted(r[0] for r in stored_batch.select("bucket").distinct().collect())
         if not touched:
             return
-        stored = read_stored(spark, table, inputs, touched)
-        out = build(stored, touched).withColumn("bucket", bucket_of(case_column_out, n_buckets))
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            out.write.mode("overwrite").partitionBy("bucket").parquet(table.result)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        rebuild(touched)
+        if side_state:
+            built.update({b: started_with.get(b, 0) for b in touched})
 
     writer = events.writeStream.foreachBatch(apply_batch).option("checkpointLocation", table.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
         query.awaitTermination()
+        if side_state:
+            now = side_state()
+            with_events = _stored_buckets(spark, table)
+            stale = sorted(b for b in with_events if built.get(b) != now.get(b, 0))
+            if stale:
+                rebuild(stale)
+            rows = [(b, now.get(b, 0)) for b in with_events]
+            if rows:
+                spark.createDataFrame(rows, _SIDE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(table.side_state)
     return table
 
 
+_SIDE_SCHEMA = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("digest", T.LongType())])
+
+
+def _missing(exc: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
+
+
+def _read_side_state(spark: SparkSession, table: IncrementalTable) -> dict[int, int]:
+    """Digests stored by the last run, at most one for each bucket."""
+    try:
+        return {r["bucket"]: r["digest"] for r in spark.read.schema(_SIDE_SCHEMA).parquet(table.side_state).collect()}
+    except Exception as exc:  # the first run
+        if _missing(exc):
+            return {}
+        raise
+
+
+def _stored_buckets(spark: SparkSession, table: IncrementalTable) -> list[int]:
+    """Buckets that have events; only folder names are read."""
+    try:
+        stored = spark.read.schema("_src string, batch_id long, bucket int").parquet(table.store)
+        return [r[0] for r in stored.select("bucket").distinct().collect()]
+    except Exception as exc:  # nothing arrived yet
+        if _missing(exc):
+            return []
+        raise
+
+
 def read_result(spark: SparkSession, table: IncrementalTable, schema: T.StructType) -> DataFrame:
     """The current result table (without its bucket column)."""
     full = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
     try:
         return spark.read.schema(full).parquet(table.result).select(*schema.fieldNames())
     except Exception as exc:  # nothing arrived yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        if _missing(exc):
             return spark.createDataFrame([], schema)
         raise
 
@@ -206,7 +257,8 @@ def features_by_close_date_stream(spark: SparkSession, root: str, work_dir: str
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """The close-date feature table, kept current from comment, defect and change streams.
 
-    Cases and accounts are read again as tables for every batch.
+    Cases and accounts are read again as tables for every batch. Buckets whose
+    cases or accounts have changed since are rebuilt at the end of the run.
     """
     from caselens.plans import features as ft
     from caselens.sources.tables import CaseTables, scan_table
@@ -221,9 +273,19 @@ def features_by_close_date_stream(spark: SparkSession, root: str, work_dir: str
         )
         return ft.features_by_close_date(t)
 
+    def case_digests() -> dict[int, int]:
+        """One number per bucket that changes with any case in it or its account."""
+        cases, accounts = scan_table(spark, root, "support_cases"), scan_table(spark, root, "accounts")
+        known = accounts.select(F.col("id").alias("_account"), F.xxhash64(*accounts.columns).alias("_digest"))
+        rows = cases.join(known, cases["account_id"] == known["_account"], "left")
+        one = F.xxhash64(*[cases[c] for c in cases.columns], "_digest")
+        sums = rows.groupBy(bucket_of("id", n_buckets).alias("bucket")).agg(F.bit_xor(one).alias("digest"))
+        return {r["bucket"]: r["digest"] for r in sums.collect()}
+
     inputs = [StreamInput("case_comments", "parent_id"), StreamInput("case_defects", "case_c"),
               StreamInput("case_history", "case_id")]
-    table = run_incremental(spark, root, inputs, build, "case_id", work_dir, n_buckets, max_files_per_trigger)
+    table = run_incremental(spark, root, inputs, build, "case_id", work_dir, n_buckets, max_files_per_trigger,
+                            side_state=case_digests)
     from caselens.plans.features import CLOSE_DATE_SCHEMA
 
     return read_result(spark, table, CLOSE_DATE_SCHEMA)

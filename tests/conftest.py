@@ -14,10 +14,7 @@ TABLES = ("accounts", "support_cases", "case_comments", "case_defects", "case_hi
 
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01, sf0.1 and odd, from ``TEST_DATA_DIR``."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")

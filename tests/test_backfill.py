@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -58,3 +59,16 @@ def test_label_balance_of_stored_table_matches_the_job(spark, tiny):
     stored = ft.label_balance_by_close_month(read_backfill(spark, out))
     assert_same_rows(stored, jobs.label_balance_by_close_month(spark, tiny, START, END).toPandas())
     assert stored.count() > 0
+
+
+def test_rerun_of_a_month_that_lost_its_rows_leaves_none(spark, tiny):
+    t = load_tables(spark, tiny)
+    out = tempfile.mkdtemp(prefix="caselens-backfill-") + "/table"
+    run_backfill(spark, t, out, START, END, months_per_job=4)
+    june = (F.col("close_month") == F.lit(dt.date(2023, 6, 1)))
+    others = read_backfill(spark, out).where(~june).toPandas()
+    assert read_backfill(spark, out).where(june).count() > 0
+    later = replace(t, cases=t.cases.where(F.coalesce(F.date_trunc("month", "closed_at") != dt.datetime(2023, 6, 1), F.lit(True))))
+    run_backfill(spark, later, out, START, END, rerun=[dt.date(2023, 6, 1)])
+    assert read_backfill(spark, out).where(june).count() == 0
+    assert_same_rows(read_backfill(spark, out), others)

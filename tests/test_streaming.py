@@ -98,3 +98,24 @@ def test_replayed_run_adds_nothing(spark, tiny, arrival):
     first = inc.comment_counters_stream(spark, dst, work, n_buckets=8).toPandas()
     again = inc.comment_counters_stream(spark, dst, work, n_buckets=8)
     assert_same_rows(again, first)
+
+
+def test_cases_that_arrive_or_change_after_their_comments(spark, tiny, arrival):
+    """The first run only knows half of the cases, some of them still open."""
+    base, dst, staged = arrival
+    whole = pq.read_table(f"{tiny}/support_cases.parquet")
+    ids = whole.column("id").to_pylist()
+    early = whole.filter([i % 2 == 0 for i in range(len(ids))])
+    closed = early.column("is_closed").to_pylist()
+    still_open = [c and i % 3 > 0 for i, c in enumerate(closed)]
+    early = early.set_column(early.column_names.index("is_closed"), "is_closed", [still_open])
+    pq.write_table(early, f"{dst}/support_cases.parquet")
+    _arrive(dst, staged, range(0, 4))
+    run = lambda: inc.features_by_close_date_stream(spark, dst, f"{base}/work", n_buckets=8)
+    before = run().count()
+    pq.write_table(whole, f"{dst}/support_cases.parquet")
+    spark.catalog.refreshByPath(dst)
+    after = run()
+    expected = jobs.features_by_close_date(spark, tiny).toPandas()
+    assert before < len(expected)
+    assert_same_rows(after, expected)
