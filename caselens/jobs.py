@@ -113,7 +113,7 @@ def label_balance_by_close_month(spark: SparkSession, root: str, start=None, end
 
     t = _t(spark, root)
     lo, hi = month_bounds(start or BACKFILL_START, end or BACKFILL_END)
-    _, rows = ft.labelled_spine(t, lo, hi, split=cm.case_split(t.comments))
+    _, rows = ft.labelled_spine(t, lo, hi, split=cm.case_split(t))
     return ft.label_balance_by_close_month(rows)
 
 
@@ -130,12 +130,13 @@ def features_backfill_by_month(spark: SparkSession, root: str, output: str | Non
 
 def comment_activity(spark: SparkSession, root: str, start=cm.COMMENT_DATE_START,
                      end=cm.COMMENT_DATE_END) -> DataFrame:
-    return cm.comment_activity(_t(spark, root).comments, start, end)
+    t = _t(spark, root)
+    return cm.comment_activity(t.comments, start, end, split=cm.case_split(t))
 
 
 def closed_case_activity(spark: SparkSession, root: str, start=cm.CLOSE_START, end=cm.CLOSE_END) -> DataFrame:
     t = _t(spark, root)
-    return cm.closed_case_activity(t.comments, t.cases, start, end)
+    return cm.closed_case_activity(t.comments, t.cases, start, end, split=cm.case_split(t))
 
 
 def opening_comments(spark: SparkSession, root: str, start=cm.CLOSE_START, end=cm.CLOSE_END) -> DataFrame:
@@ -145,17 +146,17 @@ def opening_comments(spark: SparkSession, root: str, start=cm.CLOSE_START, end=c
 
 def comment_spine(spark: SparkSession, root: str, start=cm.CLOSE_START, end=cm.CLOSE_END) -> DataFrame:
     t = _t(spark, root)
-    return cm.comment_spine(t.comments, t.cases, start, end)
+    return cm.comment_spine(t.comments, t.cases, start, end, split=cm.case_split(t))
 
 
 def customer_comments(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return cm.customer_comments(t.comments, t.cases)
+    return cm.customer_comments(t.comments, t.cases, split=cm.case_split(t))
 
 
 def last_customer_comment(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return cm.last_customer_comment(t.comments, t.cases)
+    return cm.last_customer_comment(t.comments, t.cases, split=cm.case_split(t))
 
 
 def _busiest_case(comments: DataFrame) -> str | None:
@@ -208,12 +209,12 @@ def account_running_history(spark: SparkSession, root: str) -> DataFrame:
 
 def account_history_at_comment(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return acc.account_history_at_comment(t.comments, t.cases)
+    return acc.account_history_at_comment(t.comments, t.cases, split=cm.case_split(t))
 
 
 def account_history_at_comment_intended(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return acc.account_history_at_comment_intended(t.comments, t.cases)
+    return acc.account_history_at_comment_intended(t.comments, t.cases, split=cm.case_split(t))
 
 
 def account_prior_history(spark: SparkSession, root: str) -> DataFrame:
@@ -235,7 +236,7 @@ def case_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_at_comment(spark: SparkSession, root: str, start=cm.CLOSE_START, end=cm.CLOSE_END) -> DataFrame:
     t = _t(spark, root)
-    spine = cm.close_date_spine(t.comments, t.cases, start, end).rows.select("comment_id", "case_id", "created_at")
+    spine = cm.close_date_spine(t.comments, t.cases, start, end, split=cm.case_split(t)).rows.select("comment_id", "case_id", "created_at")
     out = acc.add_profile(spine, acc.case_profile(t.cases, t.accounts))
     return out.select("comment_id", "case_id", "created_at", *acc.PROFILE_AT_COMMENT)
 
@@ -256,22 +257,22 @@ def escalation_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
 
 def first_support_response(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return cm.first_support_response(t.comments, t.cases, cm.case_split(t.comments))
+    return cm.first_support_response(t.comments, t.cases, cm.case_split(t))
 
 
 def first_response_by_product_month(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return cm.first_response_by_product_month(t.comments, t.cases, cm.case_split(t.comments))
+    return cm.first_response_by_product_month(t.comments, t.cases, cm.case_split(t))
 
 
 def thread_length_at_close_by_label(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return cm.thread_length_at_close_by_label(t.comments, t.cases, cm.case_split(t.comments))
+    return cm.thread_length_at_close_by_label(t.comments, t.cases, cm.case_split(t))
 
 
 def case_resolution_hours(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return cm.case_resolution_hours(t.comments, t.cases, cm.case_split(t.comments))
+    return cm.case_resolution_hours(t.comments, t.cases, cm.case_split(t))
 
 
 # ---------------------------------------------------------------- defects
@@ -279,12 +280,12 @@ def case_resolution_hours(spark: SparkSession, root: str) -> DataFrame:
 
 def defect_features(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return dfx.defect_features(t.comments, t.defects)
+    return dfx.defect_features(t.comments, t.defects, split=cm.case_split(t))
 
 
 def defect_features_literal(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return dfx.defect_features_literal(t.comments, t.defects)
+    return dfx.defect_features_literal(t.comments, t.defects, split=cm.case_split(t))
 
 
 def latest_defect_per_comment(spark: SparkSession, root: str) -> DataFrame:
@@ -349,30 +350,32 @@ def filled_timeline_global(spark: SparkSession, root: str) -> DataFrame:
 def state_features(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     out = st.add_state_features(dfx.comment_spine_rows(t.comments), st.state_changes(t.history),
-                                spine_distinct_on=dfx.SPINE_ID)
+                                split=cm.case_split(t), spine_distinct_on=dfx.SPINE_ID)
     return out.select("comment_id", "case_id", "created_at", *st.STATE_COLUMNS)
 
 
 def state_features_literal(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     out = st.add_state_features_literal(dfx.comment_spine_rows(t.comments), st.state_changes(t.history),
-                                        spine_distinct_on=dfx.SPINE_ID)
+                                        split=cm.case_split(t), spine_distinct_on=dfx.SPINE_ID)
     return out.select("comment_id", "case_id", "created_at", *st.STATE_COLUMNS)
 
 
 def timeline_features(spark: SparkSession, root: str, start=cm.CLOSE_START, end=cm.CLOSE_END) -> DataFrame:
     t = _t(spark, root)
-    spine = cm.close_date_spine(t.comments, t.cases, start, end).rows.select("comment_id", "case_id", "created_at")
-    filled = st.filled_timeline(st.timeline_of(t.cases, t.history))
-    return st.add_timeline_features(spine, filled).select("comment_id", "case_id", "created_at", *st.STATE_COLUMNS)
+    split = cm.case_split(t)
+    spine = cm.close_date_spine(t.comments, t.cases, start, end, split=split).rows.select("comment_id", "case_id", "created_at")
+    filled = st.filled_timeline(st.timeline_of(t.cases, t.history), split)
+    return st.add_timeline_features(spine, filled, split).select("comment_id", "case_id", "created_at", *st.STATE_COLUMNS)
 
 
 def timeline_features_literal(spark: SparkSession, root: str, start=cm.CLOSE_START,
                               end=cm.CLOSE_END) -> DataFrame:
     t = _t(spark, root)
-    spine = cm.close_date_spine(t.comments, t.cases, start, end).rows.select("comment_id", "case_id", "created_at")
+    split = cm.case_split(t)
+    spine = cm.close_date_spine(t.comments, t.cases, start, end, split=split).rows.select("comment_id", "case_id", "created_at")
     filled = st.filled_timeline_global(st.timeline_of(t.cases, t.history, literal=True))
-    out = st.add_timeline_features_literal(spine, filled)
+    out = st.add_timeline_features_literal(spine, filled, split)
     return out.select("comment_id", "case_id", "created_at", *st.STATE_COLUMNS)
 
 

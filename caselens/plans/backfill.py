@@ -111,7 +111,7 @@ def run_backfill(spark: SparkSession, t: CaseTables, output: str, start: dt.date
     if not todo:
         return todo
     # Hot cases are measured once for all months.
-    split = case_split(t.comments)
+    split = case_split(t)
     for run in _runs(todo, max(1, months_per_job)):
         write_months(spark, t, output, run, split)
     return todo

@@ -23,6 +23,7 @@ from caselens.operators.running import (
     running_aggregates,
     sum_of,
 )
+from caselens.sources.tables import CaseTables
 
 # Comment-date range of the conversation-level feature table (dates).
 COMMENT_DATE_START = dt.date(2023, 1, 1)
@@ -63,6 +64,11 @@ def narrow_published(comments: DataFrame) -> DataFrame:
     return published_rows(comments).dropDuplicates()
 
 
+def published_ids(comments: DataFrame) -> DataFrame:
+    """Distinct published comments for counting: the body is not even scanned."""
+    return published(comments).select("id", "parent_id", "created_at").dropDuplicates()
+
+
 def add_conversation_counters(df: DataFrame, key: str, split: KeySplit | None = None,
                               collapsed: bool = False) -> DataFrame:
     """Running total, customer and support comment counts per ``key``.
@@ -163,9 +169,14 @@ def attach_activity_bodies(rows: DataFrame, bodies: DataFrame) -> DataFrame:
     )
 
 
-def case_split(comments: DataFrame) -> KeySplit:
-    """Cut points for hot cases, measured on the comment table (the largest per case)."""
-    rows = comments.select(F.col("parent_id").alias("case_id"), "created_at")
+def case_split(t: CaseTables) -> KeySplit:
+    """Cut points for hot cases, measured on all their comments, defects and logged changes.
+
+    Only ids and times are read, so a case that is busy in any of the tables is
+    found without running the query that needs the split.
+    """
+    rows = t.comments.select(F.col("parent_id").alias("case_id"), "created_at")
+    rows = rows.unionAll(t.defects.select("case_c", "created_at")).unionAll(t.history.select("case_id", "created_at"))
     return KeySplit.detect(rows, ["case_id"], "created_at")
 
 
@@ -344,7 +355,8 @@ def _customer_rows(comments: DataFrame, cases: DataFrame, start, end,
     to their case by key; a long thread is split like any hot key.
     """
     if split is None:
-        split = case_split(comments)
+        rows = comments.select(F.col("parent_id").alias("case_id"), "created_at")
+        split = KeySplit.detect(rows, ["case_id"], "created_at")
     split = split.renamed(["parent_id"])
     counted, bodies = comment_activity_parts(comments, start, end, split)
     customer = counted.where(F.col("customer_comment_boo") == 1)
@@ -412,7 +424,7 @@ def comment_recency_rank(comments: DataFrame, split: KeySplit | None = None) ->
 
 def top_newest_comments(comments: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` newest published comments of all cases (ties by id, descending)."""
-    pub = narrow_published(comments)
+    pub = published_ids(comments)
     top = pub.orderBy(F.col("created_at").desc(), F.col("id").desc()).limit(k)
     w = Window.orderBy(F.col("created_at").desc(), F.col("id").desc())
     return top.select(
@@ -448,7 +460,7 @@ def comments_per_day(comments: DataFrame) -> DataFrame:
 
 def thread_lengths(comments: DataFrame) -> DataFrame:
     """``case_id, n_comment``: published comments per case."""
-    pub = narrow_published(comments).where(F.col("parent_id").isNotNull())
+    pub = published_ids(comments).where(F.col("parent_id").isNotNull())
     return pub.groupBy(F.col("parent_id").alias("case_id")).agg(F.count(F.lit(1)).alias("n_comment"))
 
 

@@ -105,7 +105,7 @@ def close_date_blocks(t: CaseTables, start=cm.CLOSE_START, end=cm.CLOSE_END, mod
     """The spine, and the spine with profile, defect and state columns (no bodies)."""
     _check_mode(mode)
     if split is None:
-        split = cm.case_split(t.comments)
+        split = cm.case_split(t)
     spine, rows = labelled_spine(t, start, end, countries, split)
     if mode == "literal":
         rows = dfx.add_defect_features_literal(rows, t.defects, split)
@@ -142,7 +142,7 @@ def features_by_comment_date(t: CaseTables, start=cm.COMMENT_DATE_START, end=cm.
     """
     _check_mode(mode)
     if split is None:
-        split = cm.case_split(t.comments)
+        split = cm.case_split(t)
     counted, bodies = cm.comment_activity_parts(t.comments, start, end, split.renamed(["parent_id"]))
     if mode == "literal":
         history = acc.account_running_history(t.cases)
@@ -172,7 +172,7 @@ def feature_block_checks(t: CaseTables, start=cm.CLOSE_START, end=cm.CLOSE_END,
     Fails the job (``raise_error``) when a block lost or duplicated rows.
     """
     if split is None:
-        split = cm.case_split(t.comments)
+        split = cm.case_split(t)
     spine = cm.close_date_spine(t.comments, t.cases, start, end, split).rows
     profile = acc.case_profile(t.cases, t.accounts)
     blocks = {
