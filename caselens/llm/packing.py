@@ -50,7 +50,7 @@ REMEMBERED_WORDS = 400_000
 
 
 @functools.lru_cache(maxsize=2)
-def _encoder(definition: str):
+def _encoder(definition: str, end_id: int = END_ID):
     """Encodes texts word by word, remembering each word's ids.
 
     Exact for tokenizers that drop white space and never join words, such as
@@ -63,6 +63,8 @@ def _encoder(definition: str):
     from tokenizers import Tokenizer
 
     tokenizer, known, old = Tokenizer.from_str(definition), {}, {}
+    kind = np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
+    end = np.array([end_id], dtype=kind).tobytes()
     lowers = '"Lowercase"' in json.dumps(json.loads(definition).get("normalizer"))
 
     # In such a tokenizer each run of letters, and each run of marks after it, ends with an id of its own kind.
@@ -83,47 +85,46 @@ def _encoder(definition: str):
         parts = [simple[i : i + 1000] for i in range(0, len(simple), 1000)]
         found = tokenizer.encode_batch_fast([" ".join([texts[i] for i in part]) for part in parts], add_special_tokens=False)
         for part, encoding in zip(parts, found):
-            ids = np.array(encoding.ids, dtype="<u4")
+            ids = np.array(encoding.ids, dtype=kind)
             closing, last = np.flatnonzero(ends[ids]), np.cumsum(counts[part])
             if len(closing) != last[-1]:
                 single += part.tolist()
                 continue
-            cuts, held = [0, *(4 * (closing[last - 1] + 1)).tolist()], ids.tobytes()
+            cuts, held = [0, *(kind.itemsize * (closing[last - 1] + 1)).tolist()], ids.tobytes()
             known.update((words[i], held[a:b]) for i, a, b in zip(part.tolist(), cuts, cuts[1:]))
         found = tokenizer.encode_batch_fast([texts[i] for i in single], add_special_tokens=False)
-        known.update((words[i], array("I", encoding.ids).tobytes()) for i, encoding in zip(single, found))
+        known.update((words[i], array("H" if kind.itemsize == 2 else "I", encoding.ids).tobytes()) for i, encoding in zip(single, found))
 
     def encode(texts: list[bytes]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
+        """Each text's ids and the closing one, as little-endian numbers of 16 bits if all ids fit, else 32."""
         nonlocal known, old
         split = [(text.lower() if lowers else text).split() for text in texts]
         missing = set().union(*split).difference(known)
         known.update((w, old[w]) for w in missing if w in old)
         learn([w for w in missing if w not in old])
-        out = [b"".join(map(known.__getitem__, words)) for words in split]
+        out = [b"".join(map(known.__getitem__, words)) + end for words in split]
         if len(known) > REMEMBERED_WORDS:
             known, old = {}, known
         return out
 
-    return encode
+    return encode, kind.itemsize
 
 
 def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
     """``doc_id``, ``source``, ``ids`` with the closing id, their number, and the row's place (block, row)."""
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    end = np.array([end_id], dtype="<u4").tobytes()
 
     def over(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, block, n = _encoder(definition.value), TaskContext.get().partitionId(), 0
+        (encode, size), block, n = _encoder(definition.value, end_id), TaskContext.get().partitionId(), 0
         for batch in batches:
             texts = [t or b"" for t in batch["text"]]
             group = np.cumsum([len(t) for t in texts]) // GROUP_BYTES
             cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
             for a, b in zip(cuts, cuts[1:]):
-                ids = [x + end for x in encode(texts[a:b])]
+                ids = encode(texts[a:b])
                 yield pd.DataFrame({
                     "doc_id": batch["doc_id"].to_numpy()[a:b], "source": batch["source"].to_numpy()[a:b], "block": block,
-                    "row": np.arange(n, n + b - a), "ids": ids, "n": [len(x) // 4 for x in ids],
+                    "row": np.arange(n, n + b - a), "ids": ids, "n": [len(x) // size for x in ids],
                 })
                 n += b - a
 
@@ -183,11 +184,11 @@ def packed(
         for batch in batches:
             out = []
             for doc_id, source, ids, n, at in zip(*(batch[c] for c in ("doc_id", "source", "ids", "n", "at"))):
-                start = 0
+                start, size = 0, len(ids) // n
                 while start < n:
                     sequence, offset = divmod(at + start, sequence_tokens)
                     length = min(n - start, sequence_tokens - offset)
-                    piece = ids[4 * start : 4 * (start + length)]
+                    piece = np.frombuffer(ids, f"<u{size}", length, size * start).astype("<u4").tobytes()
                     out.append((doc_id, start, length, zlib.crc32(piece), n, sequence, offset, source, piece)[: 9 if with_ids else 8])
                     start += length
             yield pd.DataFrame(out, columns=names)

@@ -42,10 +42,10 @@ def test_pieces_hold_every_id_once_without_gaps(table, odd_rows, tokenizer):
 
 def test_words_keep_their_ids_when_encoded_apart(tokenizer):
     with open(TOKENIZER, encoding="utf-8") as f:
-        encode = packing._encoder(f.read())
+        encode, size = packing._encoder(f.read())
     texts = ["It's, the dogs' x..' A1, É,, don't!!  a　b ΣΑΣ, ,,a", "<|endoftext|>, a", "\x1ca \x85b, ¿qué? …ok…", "", "End. end, END!"]
-    want = [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
-    assert encode([t.encode() for t in texts]) == want
+    want = [e.ids + [packing.END_ID] for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(x, f"<u{size}").tolist() for x in encode([t.encode() for t in texts])] == want
 
 
 def test_sources_keep_their_share_in_every_stretch(spark):
