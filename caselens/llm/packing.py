@@ -24,13 +24,15 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 import zlib
-from array import array
 from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,12 +45,31 @@ END_ID = 2
 BLOCKS = 4096
 #: Marks that often close a word. No apostrophe: it may belong to a clitic.
 MARKS = ".,;:!?$%&*#|)"
+#: Small letters that no normal form changes; words of other letters are encoded one at a time.
+LETTERS = "a-zß-öø-ÿα-ωа-џ"
 #: Text that is split into words at a time.
 GROUP_BYTES = 4 << 20
 #: Words whose ids each half of a worker's vocabulary holds.
 REMEMBERED_WORDS = 400_000
 
 
+def _for_letters(definition: dict) -> dict | None:
+    """The part of a tokenizer that words of small letters need, or None if letters and marks are not told apart.
+
+    Changing case, white space and composed letters leaves such words as they
+    are, and no mark has to be found in them, so these steps can go.
+    """
+    ways = [definition.get("normalizer") or {}, definition.get("pre_tokenizer") or {}]
+    changes, cuts = (way.get("normalizers") or way.get("pretokenizers") or [way] for way in ways)
+    harmless = all(c.get("type") in (None, "NFC", "Lowercase") or c.get("pattern") == {"Regex": r"\s+"} for c in changes)
+    pieces = (cuts[0].get("pattern") or {}).get("Regex", "").split("|")
+    apart = r"[\p{L}]+" in pieces and r"[^\s\p{L}\p{N}]+" in pieces and [c["type"] for c in cuts] == ["Split", "ByteLevel"]
+    if not (harmless and apart and definition["model"].get("end_of_word_suffix")):
+        return None
+    by_blanks = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, cuts[1]]}
+    return definition | {"normalizer": None, "pre_tokenizer": by_blanks, "added_tokens": []}
+
+
 @functools.lru_cache(maxsize=2)
 def _encoder(definition: str, end_id: int = END_ID):
     """Encodes texts word by word, remembering each word's ids.
@@ -62,50 +83,57 @@ def _encoder(definition: str, end_id: int = END_ID):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
     from tokenizers import Tokenizer
 
-    tokenizer, known, old = Tokenizer.from_str(definition), {}, {}
-    kind = np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
+    tokenizer, parsed, known, old = Tokenizer.from_str(definition), json.loads(definition), {}, {}
+    vocabulary = tokenizer.get_vocab()
+    kind = np.dtype("<u2" if max(end_id, *vocabulary.values()) < 1 << 16 else "<u4")
     end = np.array([end_id], dtype=kind).tobytes()
-    lowers = '"Lowercase"' in json.dumps(json.loads(definition).get("normalizer"))
-
-    # In such a tokenizer each run of letters, and each run of marks after it, ends with an id of its own kind.
-    # So words made up this way can be encoded many at a time and told apart afterwards.
-    suffix, ends = json.loads(definition)["model"].get("end_of_word_suffix"), np.zeros(tokenizer.get_vocab_size(), dtype=bool)
-    if suffix:
-        ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-
-    def runs(word: str) -> int:
-        """2 for letters and marks, 1 for letters, 0 for other words."""
-        letters = word.rstrip(MARKS)
-        return letters.isalpha() and 1 + (len(letters) < len(word))
-
-    def learn(words: list[bytes]) -> None:
-        texts = [w.decode("utf-8", "replace") for w in words]
-        counts = np.array([runs(t) if suffix else 0 for t in texts], dtype=np.int64)
-        simple, single = np.flatnonzero(counts), np.flatnonzero(counts == 0).tolist()
-        parts = [simple[i : i + 1000] for i in range(0, len(simple), 1000)]
-        found = tokenizer.encode_batch_fast([" ".join([texts[i] for i in part]) for part in parts], add_special_tokens=False)
-        for part, encoding in zip(parts, found):
-            ids = np.array(encoding.ids, dtype=kind)
-            closing, last = np.flatnonzero(ends[ids]), np.cumsum(counts[part])
-            if len(closing) != last[-1]:
-                single += part.tolist()
-                continue
-            cuts, held = [0, *(kind.itemsize * (closing[last - 1] + 1)).tolist()], ids.tobytes()
-            known.update((words[i], held[a:b]) for i, a, b in zip(part.tolist(), cuts, cuts[1:]))
-        found = tokenizer.encode_batch_fast([texts[i] for i in single], add_special_tokens=False)
-        known.update((words[i], array("H" if kind.itemsize == 2 else "I", encoding.ids).tobytes()) for i, encoding in zip(single, found))
+    lowers = '"Lowercase"' in json.dumps(parsed.get("normalizer"))
+    is_simple = re.compile(f"[{LETTERS}]+").fullmatch
+    if reduced := _for_letters(parsed):
+        letters, closing = Tokenizer.from_str(json.dumps(reduced)), np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        closing[[i for token, i in vocabulary.items() if token.endswith(parsed["model"]["end_of_word_suffix"])]] = True
+
+    def learn(words: list[str]) -> None:
+        """Simple words are encoded many at a time, as each ends with an id that closes a word."""
+        simple = list(filter(is_simple, words)) if reduced else []
+        for at in range(0, len(simple), 1000):
+            part = simple[at : at + 1000]
+            ids = np.array(letters.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, dtype=kind)
+            cuts, held = (kind.itemsize * (np.flatnonzero(closing[ids]) + 1)).tolist(), ids.tobytes()
+            known.update((w, held[a:b]) for w, a, b in zip(part, [0, *cuts[:-1]], cuts, strict=True))
+        others = [w for w in words if not is_simple(w)] if reduced else words
+        found = tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        known.update((w, np.array(encoding.ids, dtype=kind).tobytes()) for w, encoding in zip(others, found))
+
+    def ids_of(words: list[str]) -> list[bytes]:
+        missing = [w for w in words if w not in known]
+        known.update((w, old[w]) for w in missing if w in old)
+        learn([w for w in missing if w not in old])
+        return [known[w] for w in words]
 
     def encode(texts: list[bytes]) -> list[bytes]:
         """Each text's ids and the closing one, as little-endian numbers of 16 bits if all ids fit, else 32."""
         nonlocal known, old
-        split = [(text.lower() if lowers else text).split() for text in texts]
-        missing = set().union(*split).difference(known)
-        known.update((w, old[w]) for w in missing if w in old)
-        learn([w for w in missing if w not in old])
-        out = [b"".join(map(known.__getitem__, words)) + end for words in split]
+        split = pc.ascii_split_whitespace(pa.array([t.lower() if lowers else t for t in texts], pa.binary()).view(pa.string()))
+        coded = split.flatten().dictionary_encode()
+        words, marks = coded.dictionary, pa.nulls(len(coded.dictionary), pa.string())
+        if reduced:  # marks after letters have ids of their own, so both are looked up apart
+            parts = pc.extract_regex(words, f"^(?P<letters>[{LETTERS}]+)(?P<marks>[{MARKS}]*)$")
+            words, marks = pc.coalesce(pc.struct_field(parts, "letters"), words), pc.struct_field(parts, "marks")
+        words, marks = words.dictionary_encode(), pc.fill_null(marks, "").dictionary_encode()
+        found = ids_of([w.decode("utf-8", "replace") for part in (words, marks) for w in part.dictionary.cast(pa.binary()).to_pylist()])
+
+        # every word of the texts is a pair of entries in ``found``
+        pairs = np.stack([words.indices.to_numpy(), marks.indices.to_numpy() + np.int32(len(words.dictionary))], axis=1)
+        entries = pairs[coded.indices.to_numpy()].ravel()
+        sizes = np.array([len(x) // kind.itemsize for x in found], dtype=np.int32)
+        starts, lengths = (np.cumsum(sizes, dtype=np.int32) - sizes)[entries], sizes[entries]
+        ends = np.cumsum(np.append(np.int32(0), lengths), dtype=np.int32)
+        ids = np.frombuffer(b"".join(found), dtype=kind)[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1], dtype=np.int32)]
+        cuts = ends[2 * split.offsets.to_numpy()]
         if len(known) > REMEMBERED_WORDS:
             known, old = {}, known
-        return out
+        return [ids[a:b].tobytes() + end for a, b in zip(cuts, cuts[1:])]
 
     return encode, kind.itemsize
 
