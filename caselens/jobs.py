@@ -2,7 +2,8 @@
 
 ``root`` holds ``accounts.parquet``, ``support_cases.parquet``,
 ``case_comments.parquet``, ``case_defects.parquet`` and
-``case_history.parquet``.  Every job returns a DataFrame that is
+``case_history.parquet``; the escalation jobs also read
+``case_escalations.parquet``.  Every job returns a DataFrame that is
 computed when it is written or collected (``python -m caselens`` writes them);
 jobs that follow busy cases first count rows per case to split the hot ones.
 """
@@ -19,10 +20,11 @@ from caselens.operators import profiling as prof
 from caselens.plans import accounts as acc
 from caselens.plans import comments as cm
 from caselens.plans import defects as dfx
+from caselens.plans import escalation as esc
 from caselens.plans import features as ft
 from caselens.plans import ingest as ing
 from caselens.plans import states as st
-from caselens.sources.tables import CaseTables, load_tables
+from caselens.sources.tables import CaseTables, load_tables, scan_table
 
 # ---------------------------------------------------------------- helpers
 
@@ -125,6 +127,31 @@ def features_backfill_by_month(spark: SparkSession, root: str, output: str | Non
     return backfill_by_month(spark, _t(spark, root), output, months_per_job=months_per_job)
 
 
+# ---------------------------------------------------------------- escalations
+
+
+def features_until_escalation(spark: SparkSession, root: str, start=cm.CLOSE_START, end=cm.CLOSE_END) -> DataFrame:
+    """The close-date table without comments written once the case had escalated."""
+    return esc.features_until_escalation(_t(spark, root), scan_table(spark, root, "case_escalations"), start, end)
+
+
+def open_case_features(spark: SparkSession, root: str) -> DataFrame:
+    return esc.open_case_features(_t(spark, root))
+
+
+def escalation_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    return esc.escalation_risk_scores(_t(spark, root), scan_table(spark, root, "case_escalations"))
+
+
+def escalation_terms(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return esc.escalation_terms(t.comments, t.cases, scan_table(spark, root, "case_escalations"))
+
+
+def feature_drift_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return esc.feature_drift_by_month(_t(spark, root))
+
+
 # ---------------------------------------------------------------- conversations
 
 

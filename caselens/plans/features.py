@@ -19,6 +19,8 @@ end.  Every as-of block is a single union-and-scan per case.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,12 +103,19 @@ def labelled_spine(t: CaseTables, start=cm.CLOSE_START, end=cm.CLOSE_END, countr
 
 
 def close_date_blocks(t: CaseTables, start=cm.CLOSE_START, end=cm.CLOSE_END, mode: str = "intended",
-                      countries=None, split: KeySplit | None = None):
-    """The spine, and the spine with profile, defect and state columns (no bodies)."""
+                      countries=None, split: KeySplit | None = None,
+                      choose: Callable[[DataFrame], DataFrame] | None = None):
+    """The spine, and the spine with profile, defect and state columns (no bodies).
+
+    ``choose`` may drop labelled rows or add columns before the feature blocks,
+    whose values do not depend on other rows.
+    """
     _check_mode(mode)
     if split is None:
         split = cm.case_split(t)
     spine, rows = labelled_spine(t, start, end, countries, split)
+    if choose is not None:
+        rows = choose(rows)
     if mode == "literal":
         rows = dfx.add_defect_features_literal(rows, t.defects, split)
         filled = close_date_state_events(t, mode)

@@ -1,4 +1,4 @@
-"""Declared schemas of the five support-system extracts.
+"""Declared schemas of the support-system extracts.
 
 Reading with a declared schema keeps the job independent of whatever a
 writer happened to infer, and lets Spark prune columns before it opens a
@@ -67,6 +67,14 @@ CASE_HISTORY = T.StructType(
     ]
 )
 
+CASE_ESCALATIONS = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("case_id", T.StringType()),
+        T.StructField("escalated_at", T.TimestampNTZType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "accounts": ACCOUNTS,
     "support_cases": SUPPORT_CASES,
@@ -75,4 +83,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "case_history": CASE_HISTORY,
 }
 
+#: Extracts that only some jobs read.
+FURTHER_SCHEMAS: dict[str, T.StructType] = {"case_escalations": CASE_ESCALATIONS}
+
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caselens.sources.schemas import SCHEMAS
+from caselens.sources.schemas import FURTHER_SCHEMAS, SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
@@ -20,7 +20,7 @@ def table_path(root: str, name: str) -> str:
 
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spark.read.schema((SCHEMAS | FURTHER_SCHEMAS)[name]).parquet(table_path(root, name))
 
 
 @dataclass(frozen=True)

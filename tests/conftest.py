@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("accounts", "support_cases", "case_comments", "case_defects", "case_history")
+TABLES = ("accounts", "support_cases", "case_comments", "case_defects", "case_history", "case_escalations")
 
 
 def data_root() -> str:

@@ -11,6 +11,7 @@ from caselens import jobs
 from caselens.plans import accounts_sql as A
 from caselens.plans import comments_sql as C
 from caselens.plans import defects_sql as D
+from caselens.plans import escalation_sql as E
 from caselens.plans import features_sql as FS
 from caselens.plans import profiling_sql as P
 from caselens.plans import states_sql as S
@@ -86,6 +87,10 @@ CASES = {
     "distinct_key_counts": (jobs.distinct_key_counts, P.DISTINCT_KEY_COUNTS_SQL),
     "key_fanout_check": (jobs.key_fanout_check, P.KEY_FANOUT_CHECK_SQL),
     "orphan_rows_report": (jobs.orphan_rows_report, P.ORPHAN_ROWS_REPORT_SQL),
+    "features_until_escalation": (jobs.features_until_escalation, E.FEATURES_UNTIL_ESCALATION_SQL),
+    "open_case_features": (jobs.open_case_features, E.OPEN_CASE_FEATURES_SQL),
+    "escalation_terms": (jobs.escalation_terms, E.ESCALATION_TERMS_SQL),
+    "feature_drift_by_month": (jobs.feature_drift_by_month, E.FEATURE_DRIFT_BY_MONTH_SQL),
     "key_coverage": (jobs.key_coverage, P.KEY_COVERAGE_SQL),
 }
 
