@@ -48,6 +48,17 @@ def test_words_keep_their_ids_when_encoded_apart(tokenizer):
     assert [np.frombuffer(x, f"<u{size}").tolist() for x in encode([t.encode() for t in texts])] == want
 
 
+def test_odd_words_have_the_ids_of_the_whole_text(tokenizer):
+    texts = [  # made up: other scripts, letters that change with case or form, marks inside and after words
+        "É ÉÈ é éa Σας ΑΣ. İstanbul ß. don't. they're!! 漢字。 \"abc\". 3. ab3. foo_bar. ﬁ ǅ. ªb. ²,a a­.",
+        "a\u0300. q\u0323\u0307, \u212a ŉ. ѐ, й. и\u0306. a...b*** |a| a$ (a) $$$", "x<|endoftext|>. <|endoftext|> abc", "", "...",
+    ]
+    with open(TOKENIZER, encoding="utf-8") as f:
+        encode, size = packing._encoder(f.read())
+    for text, ids in zip(texts, encode([t.encode() for t in texts])):
+        assert np.frombuffer(ids, f"<u{size}").tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [packing.END_ID]
+
+
 def test_sources_keep_their_share_in_every_stretch(spark):
     rng = np.random.default_rng(1)
     rows = [(("hot" if i % 3 else "rare"), i % 5, i, int(n)) for i, n in enumerate(rng.integers(1, 50, 3000))]
