@@ -1,13 +1,17 @@
 """Quality rules whose cutoffs carry a guarantee against rejecting good text.
 
 Each rule compares one share of a document (symbols, shouting, repeated lines,
-repeated phrases) with a cutoff. The cutoffs are not guessed: labelled
-documents are held out, and a cutoff is admissible only if an exact binomial
-test shows that it rejects at most a given share of good documents of the
-language. The error level is divided by the number of tests (languages times
-rules), so that all guarantees hold together. Within one rule the cutoffs are
-nested, from loose to strict, which needs no further correction: testing stops
-at the first cutoff that fails.
+repeated phrases) with a cutoff. The cutoffs of all rules tighten together
+along one fixed sequence. How far a language may go is not guessed: labelled
+documents are held out, and a set of cutoffs is admissible only if an exact
+binomial test shows that its rules together reject at most a given share of the
+language's good documents. Along the sequence each set rejects all that looser
+ones do, which needs no correction for many tests: testing stops at the first
+set that fails. With four languages, 222 good labels are enough to start.
+
+Where good text breaks one rule early, the other rules would stay loose with it.
+So every smaller choice of rules is tested along the same sequence as well, with
+a small part of the error level; it then needs about twice as many labels.
 
 Everything is built from DataFrame expressions. The text is read once; all
 later steps move a few numbers per document.
@@ -21,8 +25,9 @@ has no cutoffs, so only the base rule applies to it.
 from __future__ import annotations
 
 import math
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caselens.llm.common import WORD, let, work_table
@@ -34,8 +39,20 @@ RULES = {
     "repeated_lines": lambda: _ratio("n_dup_lines", "n_lines"),
     "repeated_phrases": lambda: _ratio("n_repeat_words", "n_words"),
 }
-#: Cutoffs that are tried for every rule, from strict to loose.
-CUTOFFS = tuple(round(0.02 * 1.25**i, 4) for i in range(17))
+#: Sets of cutoffs in the sequence.
+STEPS = 24
+#: Each rule's cutoffs along the sequence, from strict to loose. The ends are shares that
+#: ordinary prose may reach and shares that no prose has; they do not depend on the labels.
+CUTOFFS = {
+    name: tuple(round(strict * (loose / strict) ** (i / (STEPS - 1)), 4) for i in range(STEPS))
+    for name, strict, loose in (
+        ("symbols", 0.005, 0.7), ("shouting", 0.1, 0.9), ("repeated_lines", 0.2, 0.9), ("repeated_phrases", 0.15, 0.5),
+    )
+}
+#: Every choice of rules, all of them last.
+CHOICES = [names for n in range(1, len(RULES) + 1) for names in combinations(RULES, n)]
+#: The part of the error level for all rules together; the smaller choices share the rest.
+ALL_RULES_PART = 0.9
 
 #: Bits of a window's code that hold its position in the text.
 _POSITION_BITS = 26
@@ -154,48 +171,57 @@ def calibrate(
 ) -> DataFrame:
     """One row per language with the cutoff of each rule (NULL: the rule is off).
 
-    ``false_rejection`` limits the good documents of a language that all rules
-    together reject; each rule gets an equal part of it. ``error`` is the
-    probability that any of the limits does not hold. Among the admissible
-    cutoffs a rule takes the one that best separates bad from good documents,
-    the loosest of equals; a rule that does not separate them is off. The
-    holdout is every labelled document that passes the base rule.
+    ``false_rejection`` limits the good documents of a language that all its
+    rules together reject. ``error`` is the probability that any language's
+    limit does not hold. Among the admissible sets a language takes the one that
+    best separates bad from good documents; of equals, one with the fewest rules
+    and then the loosest. The holdout is every labelled document that passes the
+    base rule.
     """
     known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    shares = F.array(*[F.struct(F.lit(name).alias("rule"), rule().alias("share")) for name, rule in RULES.items()])
+    cutoffs = {name: F.array(*map(F.lit, CUTOFFS[name])) for name in RULES}
+    below = lambda values, share: F.size(F.filter(values, lambda c: c < share))
+    levels = [below(cutoffs[name], share()).alias(name) for name, share in RULES.items()]
+    # level L is rejected at the L strictest steps; rules together reject at the highest of their levels
+    choices = F.array(*[
+        F.struct(F.array(*map(F.lit, names)).alias("rules"), F.array_max(F.array(*names)).alias("level")) for names in CHOICES
+    ])
     held = (
-        statistics.where(~base_failed()).join(known, "doc_id")
-        .select("lang", "quality", F.inline(shares))
-        .select("lang", "quality", "rule", F.size(F.filter(F.array(*map(F.lit, CUTOFFS)), lambda c: c < F.col("share"))).alias("level"))
-        .groupBy("lang", "rule", "level")
+        statistics.where(~base_failed()).join(known, "doc_id").groupBy("lang", *levels)
         .agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad"))
+        .select("lang", "good", "bad", F.inline(choices))
+        .groupBy("lang", "rules", "level").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
     )
-    # level L rejects at the L strictest cutoffs, so a cutoff rejects all higher levels
+    rejected = lambda n: F.sum(F.when(F.col("level") > F.col("step"), F.col(n)).otherwise(0))
     tried = (
-        held.select("lang", "rule", "good", "bad", F.col("level").alias("held_level"),
-                    F.posexplode(F.array(*map(F.lit, CUTOFFS))).alias("i", "cutoff"))
-        .groupBy("lang", "rule", "cutoff")
+        held.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(STEPS - 1)))).groupBy("lang", "rules", "step")
         .agg(
             F.sum("good").alias("n_good"), F.sum("bad").alias("n_bad"),
-            F.sum(F.when(F.col("held_level") > F.col("i"), F.col("good")).otherwise(0)).alias("good_rejected"),
-            F.sum(F.when(F.col("held_level") > F.col("i"), F.col("bad")).otherwise(0)).alias("bad_rejected"),
+            rejected("good").alias("good_rejected"), rejected("bad").alias("bad_rejected"),
         )
     )
+    # the error level depends on a count of the data: the tail is tested against a part of error / strata
     strata = held.agg(F.count_distinct(F.coalesce("lang", F.lit(""))).alias("n_strata"))
-    # the error level depends on a count of the data: the tail is tested against error / (strata * rules)
     sizes = tried.groupBy("lang").agg(F.max("n_good").alias("n")).crossJoin(F.broadcast(strata))
+    most = lambda part: allowed_rejections(F.col("n"), false_rejection, F.lit(error * part) / F.col("n_strata"))
     limits = sizes.select(
-        F.col("lang").alias("stratum"),
-        allowed_rejections(F.col("n"), false_rejection / len(RULES), F.lit(error / len(RULES)) / F.col("n_strata")).alias("most"),
+        F.col("lang").alias("stratum"), most(ALL_RULES_PART).alias("most"),
+        most((1 - ALL_RULES_PART) / (len(CHOICES) - 1)).alias("most_of_choice"),
     )
+    # what holds for all rules at a step holds for any of them, as these reject less
+    passed = (F.size("rules") == len(RULES)) & (F.col("good_rejected") <= F.col("most"))
+    strictest = F.min(F.when(passed, F.col("step"))).over(Window.partitionBy("stratum"))
     gain = F.col("bad_rejected") / F.col("n_bad") - F.col("good_rejected") / F.col("n_good")
     best = (
-        tried.join(limits, F.col("lang").eqNullSafe(F.col("stratum")))
-        .where((F.col("good_rejected") <= F.col("most")) & (F.col("n_bad") > 0) & (F.col("n_good") > 0))
+        tried.join(limits, F.col("lang").eqNullSafe(F.col("stratum"))).withColumn("strictest", strictest)
+        .where((F.col("step") >= F.col("strictest")) | (F.col("good_rejected") <= F.col("most_of_choice")))
+        .where((F.col("n_bad") > 0) & (F.col("n_good") > 0))
         .withColumn("gain", F.round(gain, 3)).where(F.col("gain") > 0)
-        .groupBy("stratum").pivot("rule", list(RULES)).agg(F.max(F.struct("gain", "cutoff"))["cutoff"])
+        .groupBy("stratum").agg(F.max(F.struct("gain", -F.size("rules"), "step", "rules")).alias("best"))
     )
-    return best.select("stratum", *[F.col(name).alias(f"cutoff_{name}") for name in RULES])
+    return best.select("stratum", *[
+        F.when(F.array_contains("best.rules", name), F.get(cutoffs[name], F.col("best.step"))).alias(f"cutoff_{name}") for name in RULES
+    ])
 
 
 def judge(statistics: DataFrame, cutoffs: DataFrame) -> DataFrame:

@@ -58,6 +58,22 @@ def test_rules_reject_bad_text_and_keep_good_text(spark, table, odd_rows):
     assert quality_rules.judged_documents(table([]), labels.limit(0)).count() == 0
 
 
+def test_a_few_hundred_labels_of_a_language_are_enough(spark, table):
+    rows = [(i, t, ("en", "de", "es", "fr")[i % 4], s) for i, t, _, s in _labelled(1200)]  # 240 good ones each
+    labels = spark.createDataFrame([(i, int(i % 5 > 0)) for i, *_ in rows], "doc_id long, quality int")
+    got = quality_rules.judged_documents(table(rows), labels).collect()
+    assert all(r["kept"] == (r["doc_id"] % 5 > 0) for r in got)
+
+
+def test_good_text_that_breaks_one_rule_leaves_the_others_on(spark, table):
+    rows = _labelled(1000)
+    chorus = lambda i: "\n".join([words(i, 55), *["la"] * 60])  # made-up songs: good text with repeated lines
+    rows = [(i, chorus(i) if i % 5 == 1 else t, lang, s) for i, t, lang, s in rows]
+    labels = spark.createDataFrame([(i, int(i % 5 > 0)) for i, *_ in rows], "doc_id long, quality int")
+    got = quality_rules.calibrate(quality_rules.add_statistics(table(rows)).withColumn("n_repeat_words", F.lit(0)), labels).collect()
+    assert [r["cutoff_repeated_lines"] for r in got] == [None] and got[0]["cutoff_symbols"] > 0
+
+
 def test_classifier_tells_held_out_documents_apart(spark, table, odd_rows):
     rows = _labelled(600)
     labels = spark.createDataFrame([(i, int(i % 5 > 0)) for i, *_ in rows], "doc_id long, quality int")
