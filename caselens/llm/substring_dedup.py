@@ -3,9 +3,11 @@
 Every run of ``SPAN`` consecutive sentences is hashed and joined over the whole
 corpus. The first span with a given text stays; sentences that a later one
 covers are removed. Sentences end at a full stop, exclamation or question mark
-before white space, or at a line break; longer ones are cut every
-``MAX_SENTENCE_WORDS`` words from their start, so that text with few marks is
-still compared in parts.
+before white space, at a line break, or right after the marks of Chinese and
+Japanese, which no blank follows. Long sentences are cut where their own words
+decide: between two words whose common hash is the smallest among their
+``NEAR_WORDS`` neighbours on either side. So a passage is cut at the same places
+wherever it begins, but for a few words at its ends.
 
 Counting spans combines on the map side, and only one row for each repeated span
 is joined back, so a passage in a third of all documents costs no more than
@@ -28,17 +30,40 @@ from caselens.llm.common import let, work_table
 
 SPAN = 3
 LONG_SPAN = 12
-MAX_SENTENCE_WORDS = 16
+NEAR_WORDS = 5
 MIN_CHARS = 60
 
+#: Marks that end a sentence by themselves, with the quotes and brackets they close.
+_WIDE_END = "[。！？]++[」』”’）]*+"
 #: One sentence with the white space after it; together the matches are the text.
 _SENTENCE = (
-    r"(?s)(\s*+(?:\S++(?<![.!?。！？])[^\S\n]++){0," + str(MAX_SENTENCE_WORDS - 1) + r"}\S++\s*+|\s++)"
+    r"(?s)(\s*+(?:[^\s。！？]++(?<![.!?])[^\S\n]++(?=\S))*+"
+    rf"(?:[^\s。！？]++(?:{_WIDE_END})?+|{_WIDE_END})\s*+|\s++)"
 )
 
 
+def _parts(sentence: Column) -> Column:
+    """The sentence as an array, cut between words if it is long."""
+    def cut(words: Column) -> Column:
+        def last_words(pairs: Column) -> Column:
+            smallest = lambda i: F.get(pairs, i) == F.array_min(F.slice(pairs, i - NEAR_WORDS + 2, 2 * NEAR_WORDS - 1))
+            inner = F.sequence(F.lit(NEAR_WORDS - 1), F.size(words) - NEAR_WORDS - 1)
+            return F.concat(F.filter(inner, smallest), F.array(F.size(words) - 1))
+
+        def joined(ends: Column) -> Column:
+            start = lambda k: F.when(k == 0, F.lit(0)).otherwise(F.get(ends, k - 1) + 1)
+            return F.transform(ends, lambda end, k: F.array_join(F.slice(words, start(k) + 1, end - start(k) + 1), ""))
+
+        pair = lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1))
+        pairs = F.transform(F.sequence(F.lit(0), F.size(words) - 2), pair)
+        return F.when(F.size(words) < 2 * NEAR_WORDS, F.array(sentence)).otherwise(let(let(pairs, last_words), joined))
+
+    words = F.regexp_extract_all(sentence, F.lit(r"(\s*+\S++\s*+)"), F.lit(1))
+    return F.when(F.length(sentence) < 4 * NEAR_WORDS - 1, F.array(sentence)).otherwise(let(words, cut))
+
+
 def _sentences(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_SENTENCE), F.lit(1))
+    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_SENTENCE), F.lit(1)), _parts))
 
 
 def spans(docs: DataFrame, text: str = "text", span: int = SPAN) -> DataFrame:

@@ -63,6 +63,19 @@ def test_repeated_passages_go_and_other_text_is_untouched(table):
     assert got[3] == "A clean text. It stays. As it is,  with   blanks.\n\nYes."
 
 
+def test_passages_are_found_wherever_they_begin(table):
+    passage = words(40, 60)  # no marks at all
+    chinese = "".join("".join(chr(0x4E00 + 40 * i + k) for k in range(25)) + "。" for i in range(6))  # made up, without blanks
+    docs = table([
+        (1, f"{words(41, 3)} {passage}", "en", "a"), (2, f"{words(42, 10)} {passage} {words(43, 5)}", "en", "a"),
+        (3, f"春天{chinese}", "zh", "a"), (4, f"秋天来了{chinese}冬天", "zh", "a"),
+    ])
+    got = _texts(substring_dedup.drop_repeated_sentences(docs))
+    assert got[1] == f"{words(41, 3)} {passage}" and got[3] == f"春天{chinese}"
+    assert got[2].startswith(words(42, 10)) and got[2].endswith(words(43, 5)) and got[2].count("w40x") < 30
+    assert got[4] == f"秋天来了{chinese[:26]}冬天"
+
+
 def test_deduplication_keeps_odd_rows(table, odd_rows):
     for drop in (line_dedup.drop_repeated_lines, substring_dedup.drop_repeated_sentences):
         got = drop(table(odd_rows)).collect()
