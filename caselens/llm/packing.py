@@ -1,14 +1,14 @@
 """Pack documents into token sequences that hold their sources in target proportions.
 
-Sources are queues that deficit round-robin serves: in every round, one for
-each sequence to fill, a source's credit grows by its share of the sequence, and
-it sends its next documents while they fit its credit. What is left is its
-deficit, carried into the next round. A document that ends at token ``e`` of its
-queue is therefore sent in round ``ceil(e / credit per round)``. So no scheduler
-has to run: every task can tell the round of its own documents once the queues'
-running totals are known, and deficits carry over all tasks. In the order of
-rounds the documents form one stream, which is cut into full sequences; only
-the last one needs padding.
+Sources are queues that are served in rounds, one for each sequence to fill. In
+every round a source's credit grows by its share of the sequence, and it sends as
+many tokens as its credit has whole ones; the fraction left is carried into the
+next round. Documents are cut where the credit ends, so every sequence holds the
+sources in proportion, however long their documents are. After ``r`` rounds a
+source has sent ``floor(r * credit per round)`` tokens. So no scheduler has to
+run: every task can cut its own documents once the queues' running totals are
+known. In the order of rounds the pieces form one stream, which is cut into full
+sequences; only the last one needs padding.
 
 Running totals are taken in two steps, within blocks of bounded size and then
 over the blocks' sums, so neither a source with a third of all rows nor the
@@ -34,7 +34,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caselens.llm.common import map_rows, work_table
@@ -160,8 +160,8 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> Dat
     return map_rows(rows, "doc_id", over, "source string, block int, row long, ids binary, n long")
 
 
-def stream_starts(rows: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, shares: Mapping[str, float] | None = None) -> DataFrame:
-    """Where each row (block, row, source, n) starts in the stream of all tokens.
+def stream_pieces(rows: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, shares: Mapping[str, float] | None = None) -> DataFrame:
+    """The pieces that each row (block, row, source, n) is cut into, and where they start in the stream of all tokens.
 
     ``shares`` gives each source's part of a sequence; by default it is the
     source's part of all tokens, so that all queues end together. A source that
@@ -179,18 +179,34 @@ def stream_starts(rows: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, share
         given = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])
         share = F.coalesce(F.try_element_at(given, F.col("source")), share)
     ends = F.sum("n").over(Window.partitionBy("source", "block").orderBy("row"))
-    turns = rows.withColumn("end", ends).join(sums, ["source", "block"]).select(
-        "source", "block", "row", "n", F.ceil((F.col("before") + F.col("end")) / (share * sequence_tokens)).alias("round")
+    end, credit = F.col("end"), F.col("credit")
+    begin = end - F.col("n")
+
+    def in_round(r: Column) -> Column:
+        first, last = F.greatest(begin, F.floor((r - 1) * credit)), F.least(end, F.floor(r * credit))
+        return F.struct(r.alias("round"), (first - begin).alias("start"), (last - first).alias("length"))
+
+    def single(i: Column) -> Column:
+        return F.struct(F.ceil((begin + i + 1) / credit).alias("round"), i.alias("start"), F.lit(1).cast("long").alias("length"))
+
+    rounds = F.sequence(F.floor(begin / credit), F.ceil(end / credit) + 1)
+    # a source with less than one token a round sends single tokens, with many rounds between them
+    pieces = F.when(credit >= 1, F.filter(F.transform(rounds, in_round), lambda piece: piece["length"] > 0)).otherwise(
+        F.transform(F.sequence(F.lit(0).cast("long"), F.col("n") - 1), single)
+    )
+    queued = rows.withColumn("within", ends).join(sums, ["source", "block"]).select(
+        "source", "block", "row", "n", (F.col("before") + F.col("within")).alias("end"), (share * sequence_tokens).alias("credit")
     )
+    turns = queued.select("source", "block", "row", F.inline(pieces))
     turns = work_table(turns, "packing-rounds")
     last = turns.agg(F.max("round")).first()[0] or 1
     turns = turns.withColumn("part", F.floor(F.col("round") * BLOCKS / (last + 1)))
-    parts = turns.groupBy("part").agg(F.sum("n").alias("held")).select(
+    parts = turns.groupBy("part").agg(F.sum("length").alias("held")).select(
         "part", (F.sum("held").over(Window.orderBy("part")) - F.col("held")).alias("before")
     )
-    within = F.sum("n").over(Window.partitionBy("part").orderBy("round", "source", "block", "row")) - F.col("n")
+    within = F.sum("length").over(Window.partitionBy("part").orderBy("round", "source", "block", "row")) - F.col("length")
     return turns.withColumn("within", within).join(parts, "part").select(
-        "block", "row", (F.col("before") + F.col("within")).alias("at")
+        "block", "row", "start", "length", (F.col("before") + F.col("within")).alias("at")
     )
 
 
@@ -206,23 +222,25 @@ def packed(
     checksum.
     """
     tokens = work_table(tokenized(docs, tokenizer_file, end_id), "tokens")
-    starts = stream_starts(tokens.select("source", "block", "row", "n"), sequence_tokens, shares)
+    pieces = stream_pieces(tokens.select("source", "block", "row", "n"), sequence_tokens, shares)
+    cuts = pieces.groupBy("block", "row").agg(F.collect_list(F.struct("start", "length", "at")).alias("cuts"))
 
     def over(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for doc_id, source, ids, n, at in zip(*(batch[c] for c in ("doc_id", "source", "ids", "n", "at"))):
-                start, size = 0, len(ids) // n
-                while start < n:
-                    sequence, offset = divmod(at + start, sequence_tokens)
-                    length = min(n - start, sequence_tokens - offset)
-                    piece = np.frombuffer(ids, f"<u{size}", length, size * start).astype("<u4").tobytes()
-                    out.append((doc_id, start, length, zlib.crc32(piece), n, sequence, offset, source, piece)[: 9 if with_ids else 8])
-                    start += length
+            for doc_id, source, ids, n, *cuts in zip(*(batch[c] for c in ("doc_id", "source", "ids", "n", "start", "length", "at"))):
+                size = len(ids) // n
+                for start, left, at in zip(*(c.tolist() for c in cuts)):
+                    while left:
+                        sequence, offset = divmod(at, sequence_tokens)
+                        length = min(left, sequence_tokens - offset)
+                        piece = np.frombuffer(ids, f"<u{size}", length, size * start).astype("<u4").tobytes()
+                        out.append((doc_id, start, length, zlib.crc32(piece), n, sequence, offset, source, piece)[: 9 if with_ids else 8])
+                        start, at, left = start + length, at + length, left - length
             yield pd.DataFrame(out, columns=names)
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"] + ["ids"] * with_ids
     schema = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string"
     # both sides grow with the corpus, so neither is ever broadcast
-    placed = tokens.join(starts.hint("merge"), ["block", "row"]).select("doc_id", "source", "ids", "n", "at")
+    placed = tokens.join(cuts.hint("merge"), ["block", "row"]).select("doc_id", "source", "ids", "n", "cuts.start", "cuts.length", "cuts.at")
     return map_rows(placed, "doc_id", over, schema + ", ids binary" * with_ids)

@@ -62,12 +62,17 @@ def test_odd_words_have_the_ids_of_the_whole_text(tokenizer):
 def test_sources_keep_their_share_in_every_stretch(spark):
     rng = np.random.default_rng(1)
     rows = [(("hot" if i % 3 else "rare"), i % 5, i, int(n)) for i, n in enumerate(rng.integers(1, 50, 3000))]
+    rows += [("rare", 2, 3000, 20_000), ("tiny", 1, 3001, 30)]  # a document of many sequences, and less than a token in each
     table = work_table(spark.createDataFrame(rows, "source string, block int, row long, n long"), "test-rows")
-    at = packing.stream_starts(table, sequence_tokens=500).join(table, ["block", "row"]).orderBy("at").toPandas()
-    assert at["at"].tolist() == [0, *at["n"].cumsum()[:-1]]
-    share = at["n"][at["source"] == "rare"].sum() / at["n"].sum()
-    running = at["n"].where(at["source"] == "rare", 0).cumsum() - share * at["n"].cumsum()
-    assert running.abs().max() <= 500 + 2 * 50  # one round and the documents at its ends
+    at = packing.stream_pieces(table, sequence_tokens=500).join(table, ["block", "row"]).orderBy("at").toPandas()
+    assert at["at"].tolist() == [0, *at["length"].cumsum()[:-1]]
+    for _, own in at.sort_values("start").groupby("row"):
+        assert own["start"].tolist() == [0, *own["length"].cumsum()[:-1]] and own["length"].sum() == own["n"].iloc[0]
+    sources = np.repeat(at["source"].to_numpy(), at["length"])
+    for source in ("hot", "rare", "tiny"):
+        own = sources == source
+        held = own[: len(own) // 500 * 500].reshape(-1, 500).sum(axis=1)
+        assert np.abs(held - 500 * own.mean()).max() <= 4  # fractions of a token for each source
 
 
 def test_packing_odd_rows(table, odd_rows):
