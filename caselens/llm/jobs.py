@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caselens.llm import (
-    line_dedup, mixing, packing, quality_classifier, quality_rules, sharding, simhash, substring_dedup, top_k, url_filter,
+    collocations, licences, line_dedup, mixing, packing, quality_classifier, quality_rules, sharding, simhash, substring_dedup, top_k, url_filter,
 )
 from caselens.llm.common import documents
 
@@ -79,3 +79,13 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return quality_classifier.scored(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def licence_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that each document names or carries the notice of."""
+    return licences.licensed(documents(spark, root))
+
+
+def language_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    return collocations.collocations(documents(spark, root))
