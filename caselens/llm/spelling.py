@@ -40,24 +40,28 @@ TIMES = 10
 SAMPLE, CELL = 200_000, 20_000
 #: Words in the last boxes of a cell's own tree.
 BOX = 32
-#: Letter comparisons made at a time.
-AT_ONCE = 1 << 22
+#: Pairs of words compared at a time.
+AT_ONCE = 1 << 20
 
-#: Letters of UTF-8 text after A-Z were lower-cased: a-z and U+00C0 to U+00FF.
-LETTERS = re.compile(rb"(?:[a-z]|\xc3[\x80-\xbf])+")
+LETTERS = re.compile("[a-z\u00c0-\u00ff]+")
 #: The dimension of each letter by its Latin-1 code; accented letters share some, which only brings words closer.
 _DIMENSION = np.array([c - 97 if 97 <= c < 123 else 26 + c % 6 for c in range(256)])
 DIMENSIONS = 32
 
 
+def lower_case(text: str | None) -> str:
+    """``text`` with A-Z in lower case and all else as it is; empty for NULL."""
+    return (text or "").encode().lower().decode()
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` and ``n``, its occurrences in all texts, for words that are long and frequent enough."""
     def over(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts: Counter[bytes] = Counter()
+            counts: Counter[str] = Counter()
             for text in batch["text"]:
-                counts.update(LETTERS.findall((text or "").encode().lower()))
-            words = [(word.decode(), n) for word, n in counts.items() if len(word) - word.count(b"\xc3") >= MIN_LETTERS]
+                counts.update(LETTERS.findall(lower_case(text)))
+            words = [(word, n) for word, n in counts.items() if len(word) >= MIN_LETTERS]
             yield pd.DataFrame(words, columns=["word", "n"])
 
     counts = docs.select("text").mapInPandas(over, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -72,7 +76,8 @@ def _letters(words: list[str]) -> np.ndarray:
 def _letter_counts(letters: np.ndarray) -> np.ndarray:
     n = len(letters)
     at = _DIMENSION[letters] + DIMENSIONS * np.arange(n)[:, None]
-    return np.bincount(at.ravel(), minlength=n * DIMENSIONS).reshape(n, DIMENSIONS).astype(np.int32)
+    # more than 100 of a letter count as 100: that too only brings words closer
+    return np.minimum(np.bincount(at.ravel(), minlength=n * DIMENSIONS), 100).astype(np.int8).reshape(n, DIMENSIONS)
 
 
 @dataclass(frozen=True)
@@ -118,19 +123,25 @@ def _reached(tree: object, counts: np.ndarray, rows: np.ndarray, more: np.ndarra
 
 
 def _one_edit(words: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Which ``others`` (columns) one edit makes of ``words`` (rows)."""
-    short, long = words[:, None, :], others[None, :, :]
-    if words.shape[1] == others.shape[1]:
-        return (short != long).sum(axis=2) == 1
-    if words.shape[1] > others.shape[1]:
-        short, long = long, short
-    same = lambda x: np.logical_and.accumulate(x, axis=2).sum(axis=2)
-    return same(short == long[..., :-1]) + same((short == long[..., 1:])[..., ::-1]) >= short.shape[2]
-
-
-def _trees(words: DataFrame) -> dict[int, object]:
+    """Which ``others`` (columns) one edit makes of ``words`` (rows), compared letter by letter."""
+    a, b = words.T[:, :, None], others.T[:, None, :]
+    total = np.zeros((len(words), len(others)), np.uint8 if len(a) < 120 else np.int32)
+    if len(a) == len(b):
+        for x, y in zip(a, b):
+            total += x != y
+        return total == 1
+    short, long = (a, b) if len(a) < len(b) else (b, a)
+    # the same letters from the start, and from the end, must make up the shorter word
+    for pairs in (zip(short, long), zip(short[::-1], long[::-1])):
+        same = np.ones(total.shape, bool)
+        for x, y in pairs:
+            same &= x == y
+            total += same
+    return total >= len(short)
+
+
+def _trees(words: DataFrame, total: int) -> dict[int, object]:
     """For each length of word a tree whose leaves are the numbers of cells."""
-    total = words.count()
     share = min(1.0, SAMPLE / max(total, 1))
     sample = words.where(F.rand(5) < share).select("word").limit(SAMPLE).toPandas()["word"]
     trees = {}
@@ -142,7 +153,9 @@ def _trees(words: DataFrame) -> dict[int, object]:
 
 def near_words(words: DataFrame) -> DataFrame:
     """``word``, its number of near words ``n_near``, and the most frequent of them with its count ``near_n``."""
-    trees = words.sparkSession.sparkContext.broadcast(_trees(words))
+    total = words.count()
+    trees = words.sparkSession.sparkContext.broadcast(_trees(words, total))
+    tasks = total // CELL + 1  # the rows are small but take long, so Spark must not merge partitions by size
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -150,7 +163,7 @@ def near_words(words: DataFrame) -> DataFrame:
                 counts, rows = _letter_counts(_letters(list(some["word"]))), np.arange(len(some))
                 # (length searched, letters to add, letters to take away); the word itself lies in the cell it reaches with neither
                 for there, more, less, searches in ((length, 0, 0, False), (length, 1, 1, True), (length + 1, 1, 0, True), (length - 1, 0, 1, True)):
-                    budget = lambda n: np.full(len(some), n)
+                    budget = lambda n: np.full(len(some), n, np.int8)
                     for cell, found in _reached(trees.value.get(there, 0), counts, rows, budget(more), budget(less)):
                         yield some.iloc[found].assign(length=there, cell=cell, searches=searches)
 
@@ -164,9 +177,9 @@ def near_words(words: DataFrame) -> DataFrame:
             for length, some in asking.groupby(asking["word"].str.len()):
                 words, longer = _letters(list(some["word"])), others.shape[1] - length
                 best, near = np.full(len(some), len(held)), np.zeros(len(some), np.int64)
-                budget = lambda n: np.full(len(some), n)
+                budget = lambda n: np.full(len(some), n, np.int8)
                 for box, rows in _reached(tree, _letter_counts(words), np.arange(len(some)), budget(int(longer >= 0)), budget(int(longer <= 0))):
-                    step = max(1, AT_ONCE // (len(box) * int(length)))
+                    step = max(1, AT_ONCE // len(box))
                     for part in np.split(rows, range(step, len(rows), step)):
                         hit = _one_edit(words[part], others[box])
                         near[part] += hit.sum(axis=1)
@@ -175,8 +188,8 @@ def near_words(words: DataFrame) -> DataFrame:
                 out.append(pd.DataFrame({"word": some["word"].to_numpy()[near > 0], "n_near": near[near > 0], "near": found["word"].to_numpy(), "near_n": found["n"].to_numpy()}))
         return pd.concat(out) if out else pd.DataFrame(columns=["word", "n_near", "near", "near_n"])
 
-    dealt = words.select("word", "n").mapInPandas(deal, "word string, n long, length int, cell int, searches boolean")
-    found = dealt.groupBy("length", "cell").applyInPandas(search, "word string, n_near long, near string, near_n long")
+    dealt = words.select("word", "n").repartition(tasks).mapInPandas(deal, "word string, n long, length int, cell int, searches boolean")
+    found = dealt.repartition(tasks, "length", "cell").groupBy("length", "cell").applyInPandas(search, "word string, n_near long, near string, near_n long")
     best = F.min(F.struct((-F.col("near_n")).alias("rank"), "near")).alias("best")
     return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best).select(
         "word", "n_near", "best.near", (-F.col("best.rank")).alias("near_n")
