@@ -4,7 +4,7 @@
 
 ``JOB`` is any function name in ``caselens.jobs`` (for example
 ``features_by_close_date``); ``INPUT_ROOT`` holds the five input tables.
-Stream and backfill jobs keep their own tables under ``OUTPUT_PATH``; the
+Stream, backfill, release and monthly profile jobs keep their own tables under ``OUTPUT_PATH``; the
 cleaning loads of comments, defects and changes write ``kept`` and
 ``quarantine`` there.
 """
@@ -20,7 +20,9 @@ from caselens.sources.sinks import write_table
 from caselens.sources.tables import load_tables
 
 SELF_WRITING = {"features_backfill_by_month": "output", "comment_counters_stream": "work_dir",
-                "defect_features_stream": "work_dir", "features_by_close_date_stream": "work_dir"}
+                "defect_features_stream": "work_dir", "features_by_close_date_stream": "work_dir",
+                "customer_reply_times_stream": "work_dir", "publish_feature_release": "output",
+                "column_profile_by_month": "store"}
 
 
 #: Cleaning loads write two tables: ``kept`` and ``quarantine``, with a reason for each rejected row.

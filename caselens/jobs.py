@@ -17,13 +17,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caselens.operators import profiling as prof
+from caselens.operators.heavy import heavy_values
 from caselens.plans import accounts as acc
 from caselens.plans import comments as cm
 from caselens.plans import defects as dfx
 from caselens.plans import escalation as esc
 from caselens.plans import features as ft
 from caselens.plans import ingest as ing
+from caselens.plans import monthly_profile
 from caselens.plans import states as st
+from caselens.sources.releases import publish, read_release
+from caselens.sources.sinks import new_work_path
 from caselens.sources.tables import CaseTables, load_tables, scan_table
 
 # ---------------------------------------------------------------- helpers
@@ -33,6 +37,12 @@ def _t(spark: SparkSession, root: str) -> CaseTables:
     return load_tables(spark, root)
 
 
+def _labelled_rows(t: CaseTables, start, end) -> DataFrame:
+    """``comment_id, case_id, created_at`` of the close-date table's rows."""
+    closed = cm.closed_case_view(t.cases).select(F.col("parent_id").alias("case_id"))
+    return cm.close_date_rows(t.comments, t.cases, start, end).join(closed, "case_id", "left_semi").select("comment_id", "case_id", "created_at")
+
+
 REFERENCE_COLUMNS = {
     "accounts": ["id"],
     "support_cases": ["id", "account_id"],
@@ -68,6 +78,20 @@ def features_by_comment_date_literal(spark: SparkSession, root: str, start=cm.CO
     return ft.features_by_comment_date(_t(spark, root), start, end, "literal")
 
 
+def publish_feature_release(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Publish both training tables and the table for scoring as one checked release; figures read back from it.
+
+    Releases stay under ``output``, by default a fresh folder under the session's
+    shared checkpoint folder.
+    """
+    target = output or new_work_path(spark, "releases")
+    t = _t(spark, root)
+    tables = {"features_by_close_date": ft.features_by_close_date(t), "features_by_comment_date": ft.features_by_comment_date(t),
+              "open_case_features": esc.open_case_features(t)}
+    publish(spark, target, tables, ft.broken_rules)
+    return ft.release_figures(read_release(spark, target, list(tables)))
+
+
 def case_feature_rows(spark: SparkSession, root: str, case_id: str = "5C000000000000B000") -> DataFrame:
     """One case's rows of the close-date table in time order, whenever it closed; ``seq`` numbers them."""
     t = _t(spark, root)
@@ -103,20 +127,16 @@ def feature_block_checks(spark: SparkSession, root: str) -> DataFrame:
     return ft.feature_block_checks(_t(spark, root))
 
 
-def label_balance_by_close_month(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    """Class balance per close month of the close-date table over the backfill range.
+def label_balance_by_close_month(spark: SparkSession, root: str, start=dt.datetime.min, end=dt.datetime.max) -> DataFrame:
+    """Class balance per close month of the close-date table, by default over every close time.
 
-    Reads the rows the backfill would store (spine and label) without
-    computing the feature columns; to check a stored table instead, pass
+    Reads ids, times and labels only; to check a stored table instead, pass
     ``caselens.plans.backfill.read_backfill(spark, output)`` to
     ``features.label_balance_by_close_month``.
     """
-    from caselens.plans.backfill import BACKFILL_END, BACKFILL_START, month_bounds
-
     t = _t(spark, root)
-    lo, hi = month_bounds(start or BACKFILL_START, end or BACKFILL_END)
-    _, rows = ft.labelled_spine(t, lo, hi, split=cm.case_split(t))
-    return ft.label_balance_by_close_month(rows)
+    labels = acc.closed_cases(t.cases).select("case_id", "has_escalated_val")
+    return ft.label_balance_by_close_month(cm.close_date_rows(t.comments, t.cases, start, end).join(labels, "case_id"))
 
 
 def features_backfill_by_month(spark: SparkSession, root: str, output: str | None = None,
@@ -152,9 +172,25 @@ def feature_drift_by_month(spark: SparkSession, root: str) -> DataFrame:
     return esc.feature_drift_by_month(_t(spark, root))
 
 
+def escalation_paths(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    split = cm.case_split(t)
+    filled = st.filled_timeline(st.timeline_of(t.cases, t.history), split)
+    return esc.escalation_paths(t.cases, filled, scan_table(spark, root, "case_escalations"), split)
+
+
+def escalation_curve_by_product(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2024, 1, 1)) -> DataFrame:
+    return esc.escalation_curve_by_product(_t(spark, root).cases, scan_table(spark, root, "case_escalations"), as_of)
+
+
 # ---------------------------------------------------------------- conversations
 
 
+def recent_activity_features(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return cm.recent_activity_features(t.comments, t.defects)
+
+
 def comment_activity(spark: SparkSession, root: str, start=cm.COMMENT_DATE_START,
                      end=cm.COMMENT_DATE_END) -> DataFrame:
     t = _t(spark, root)
@@ -236,12 +272,12 @@ def account_running_history(spark: SparkSession, root: str) -> DataFrame:
 
 def account_history_at_comment(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return acc.account_history_at_comment(t.comments, t.cases, split=cm.case_split(t))
+    return acc.account_history_at_comment(t.comments, t.cases)
 
 
 def account_history_at_comment_intended(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return acc.account_history_at_comment_intended(t.comments, t.cases, split=cm.case_split(t))
+    return acc.account_history_at_comment_intended(t.comments, t.cases)
 
 
 def account_prior_history(spark: SparkSession, root: str) -> DataFrame:
@@ -252,6 +288,10 @@ def account_prior_history_literal(spark: SparkSession, root: str) -> DataFrame:
     return acc.account_prior_history_literal(_t(spark, root).cases)
 
 
+def account_open_case_load(spark: SparkSession, root: str) -> DataFrame:
+    return acc.account_open_case_load(_t(spark, root).cases, esc.first_escalations(scan_table(spark, root, "case_escalations")))
+
+
 def account_case_stats(spark: SparkSession, root: str) -> DataFrame:
     return acc.account_case_stats(_t(spark, root).cases)
 
@@ -263,8 +303,8 @@ def case_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_at_comment(spark: SparkSession, root: str, start=cm.CLOSE_START, end=cm.CLOSE_END) -> DataFrame:
     t = _t(spark, root)
-    spine = cm.close_date_spine(t.comments, t.cases, start, end, split=cm.case_split(t)).rows.select("comment_id", "case_id", "created_at")
-    out = acc.add_profile(spine, acc.case_profile(t.cases, t.accounts))
+    spine = cm.close_date_rows(t.comments, t.cases, start, end)
+    out = acc.add_profile(spine.select("comment_id", "case_id", "created_at"), acc.case_profile(t.cases, t.accounts))
     return out.select("comment_id", "case_id", "created_at", *acc.PROFILE_AT_COMMENT)
 
 
@@ -391,7 +431,7 @@ def state_features_literal(spark: SparkSession, root: str) -> DataFrame:
 def timeline_features(spark: SparkSession, root: str, start=cm.CLOSE_START, end=cm.CLOSE_END) -> DataFrame:
     t = _t(spark, root)
     split = cm.case_split(t)
-    spine = cm.close_date_spine(t.comments, t.cases, start, end, split=split).rows.select("comment_id", "case_id", "created_at")
+    spine = cm.close_date_rows(t.comments, t.cases, start, end).select("comment_id", "case_id", "created_at")
     filled = st.filled_timeline(st.timeline_of(t.cases, t.history), split)
     return st.add_timeline_features(spine, filled, split).select("comment_id", "case_id", "created_at", *st.STATE_COLUMNS)
 
@@ -400,12 +440,20 @@ def timeline_features_literal(spark: SparkSession, root: str, start=cm.CLOSE_STA
                               end=cm.CLOSE_END) -> DataFrame:
     t = _t(spark, root)
     split = cm.case_split(t)
-    spine = cm.close_date_spine(t.comments, t.cases, start, end, split=split).rows.select("comment_id", "case_id", "created_at")
+    spine = cm.close_date_rows(t.comments, t.cases, start, end).select("comment_id", "case_id", "created_at")
     filled = st.filled_timeline_global(st.timeline_of(t.cases, t.history, literal=True))
     out = st.add_timeline_features_literal(spine, filled, split)
     return out.select("comment_id", "case_id", "created_at", *st.STATE_COLUMNS)
 
 
+def recent_state_values(spark: SparkSession, root: str, start=dt.datetime.min, end=dt.datetime.max) -> DataFrame:
+    """For every row of the close-date table, the case's last five recorded severities and priorities."""
+    t = _t(spark, root)
+    split = cm.case_split(t)
+    rows = _labelled_rows(t, start, end)
+    return st.recent_state_values(rows, st.filled_timeline(st.timeline_of(t.cases, t.history), split), split=split)
+
+
 def previous_severity(spark: SparkSession, root: str) -> DataFrame:
     return st.previous_severity(st.state_changes(_t(spark, root).history))
 
@@ -512,6 +560,21 @@ def key_fanout_check(spark: SparkSession, root: str) -> DataFrame:
     return prof.key_fanout(_t(spark, root).by_name())
 
 
+def column_profile_by_month(spark: SparkSession, root: str, store: str | None = None, again=()) -> DataFrame:
+    """Fill and distinct counts of every column per month and so far; stored months are not read again unless in ``again``."""
+    times = {"support_cases": "created_at", "case_comments": "created_at", "case_defects": "created_at",
+             "case_history": "created_at", "case_escalations": "escalated_at"}
+    tables = {name: (scan_table(spark, root, name), time) for name, time in times.items()}
+    return monthly_profile.column_profile_by_month(spark, tables, store or new_work_path(spark, "column-profiles"), again)
+
+
+def hot_keys(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    """Cases and accounts that stand on at least ``share`` of a table's rows, where work grouped by them piles up."""
+    columns = {"support_cases": "account_id", "case_comments": "parent_id", "case_defects": "case_c",
+               "case_history": "case_id", "case_escalations": "case_id"}
+    return heavy_values({(table, c): scan_table(spark, root, table).select(c) for table, c in columns.items()}, share)
+
+
 def orphan_rows_report(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     children = {
@@ -548,6 +611,12 @@ def comment_counters_stream(spark: SparkSession, root: str, work_dir: str | None
     return run(spark, root, work_dir)
 
 
+def customer_reply_times_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    from caselens.streaming.incremental import customer_reply_times_stream as run
+
+    return run(spark, root, work_dir)
+
+
 def defect_features_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     from caselens.streaming.incremental import defect_features_stream as run
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caselens.functions.expressions import escalated_flag, is_true, safe_ratio, whole_number
+from caselens.functions.expressions import escalated_flag, in_range, is_true, safe_ratio, whole_number
 from caselens.functions.scales import PRIORITY_NARROW, PRIORITY_WIDE, encode
-from caselens.operators.running import KeySplit, asof_aggregates, count_of, running_aggregates, sum_of
-from caselens.plans.comments import COMMENT_DATE_END, COMMENT_DATE_START, comment_activity
+from caselens.operators.running import KeySplit, asof_aggregates, count_of, max_of, running_aggregates, sum_of
+from caselens.plans.comments import COMMENT_DATE_END, COMMENT_DATE_START, published_ids
 
 # Billing countries of the focus markets, spelled exactly as stored.
 FOCUS_COUNTRIES = (
@@ -136,6 +136,44 @@ def account_prior_history_literal(cases: DataFrame) -> DataFrame:
     )
 
 
+def account_open_case_load(cases: DataFrame, escalations: DataFrame, split: KeySplit | None = None) -> DataFrame:
+    """Per case, the account's other open cases when it was opened, those of them escalated, and the account's peak so far.
+
+    ``escalations`` has ``case_id`` and ``first_escalated_at``. Each case counts
+    one more from its opening and one less from its close. Changes are summed per
+    account and time, so a running sum gives the open cases at every moment and a
+    running maximum over it the peak: no pair of cases is ever formed. A case
+    without an account stands alone.
+    """
+    timed = cases.join(escalations, cases["id"] == escalations["case_id"], "left").select(
+        F.col("id").alias("case_id"), "account_id", "created_at", F.when(F.col("is_closed"), F.col("closed_at")).alias("_end"),
+        (~F.col("is_closed") | F.coalesce(F.col("closed_at") > F.col("created_at"), F.lit(False))).alias("_ever"), "first_escalated_at",
+    )
+    escalated = F.greatest("created_at", "first_escalated_at")  # when it was first both open and escalated
+    met = F.col("_ever") & F.col("first_escalated_at").isNotNull() & (F.col("_end").isNull() | (escalated < F.col("_end")))
+    change = lambda when, time, n, n_escalated: F.when(when, F.struct(
+        time.alias("_t"), F.lit(n).cast("long").alias("_n"), F.lit(n_escalated).cast("long").alias("_n_escalated")))
+    changes = timed.where(F.col("account_id").isNotNull()).select("account_id", F.inline(F.array_compact(F.array(
+        change(F.lit(True), F.col("created_at"), 0, 0),  # so that every opening has a row
+        change(F.col("_ever"), F.col("created_at"), 1, 0), change(F.col("_ever") & F.col("_end").isNotNull(), F.col("_end"), -1, 0),
+        change(met, escalated, 0, 1), change(met & F.col("_end").isNotNull(), F.col("_end"), 0, -1),
+    ))))
+    if split is None:
+        split = KeySplit.detect(changes.select("account_id", "_t"), ["account_id"], "_t")
+    moments = changes.groupBy("account_id", "_t").agg(F.sum("_n").alias("_n"), F.sum("_n_escalated").alias("_n_escalated"))
+    held = running_aggregates(moments, ["account_id"], ["_t"], [sum_of("_open", "_n"), sum_of("_open_escalated", "_n_escalated")], split=split)
+    peaks = running_aggregates(held, ["account_id"], ["_t"], [max_of("_peak", "_open")], split=split).select(
+        "account_id", F.col("_t").alias("created_at"), "_open", "_open_escalated", "_peak"
+    )
+    own = F.col("_ever").cast("long")
+    own_escalated = (F.col("_ever") & F.coalesce(F.col("first_escalated_at") <= F.col("created_at"), F.lit(False))).cast("long")
+    return timed.join(peaks, ["account_id", "created_at"], "left").select(
+        "case_id", "account_id", "created_at", (F.coalesce("_open", own) - own).alias("n_open"),
+        (F.coalesce("_open_escalated", own_escalated) - own_escalated).alias("n_open_escalated"),
+        F.coalesce("_peak", own).alias("n_open_peak"),
+    )
+
+
 def account_case_stats(cases: DataFrame) -> DataFrame:
     """Closed-case count, escalations, rate and mean priority/severity per account."""
     closed = closed_cases(cases, PRIORITY_NARROW)
@@ -216,14 +254,14 @@ def attach_case_history(activity: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def account_history_at_comment(comments: DataFrame, cases: DataFrame, start=COMMENT_DATE_START,
-                               end=COMMENT_DATE_END, split: KeySplit | None = None) -> DataFrame:
-    act = comment_activity(comments, start, end, split).select("id", "parent_id", "created_at")
+                               end=COMMENT_DATE_END) -> DataFrame:
+    act = published_ids(comments.where(in_range("created_date", start, end)))
     return attach_case_history(act, account_running_history(cases)).select(*HISTORY_AT_COMMENT)
 
 
 def account_history_at_comment_intended(comments: DataFrame, cases: DataFrame, start=COMMENT_DATE_START,
-                                        end=COMMENT_DATE_END, split: KeySplit | None = None) -> DataFrame:
-    act = comment_activity(comments, start, end, split).select("id", "parent_id", "created_at")
+                                        end=COMMENT_DATE_END) -> DataFrame:
+    act = published_ids(comments.where(in_range("created_date", start, end)))
     return attach_case_history(act, prior_history(cases, PRIORITY_WIDE)).select(*HISTORY_AT_COMMENT)
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from caselens.operators.running import KeySplit
 from caselens.plans import features as ft
 from caselens.plans.comments import case_split
-from caselens.sources.sinks import new_work_path, replace_partitions
+from caselens.sources.sinks import is_missing, new_work_path, replace_partitions
 from caselens.sources.tables import CaseTables
 
 BACKFILL_START = dt.date(2022, 1, 1)
@@ -57,7 +57,7 @@ def finished_months(spark: SparkSession, output: str) -> set[dt.date]:
         rows = spark.read.schema(_LOG_SCHEMA).parquet(f"{output}/_finished").select("close_month").distinct()
         return {r[0] for r in rows.collect()}
     except Exception as exc:  # a missing log means nothing is finished yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        if is_missing(exc):
             return set()
         raise
 

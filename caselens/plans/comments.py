@@ -13,12 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caselens.functions.expressions import customer_flag, escalated_flag, in_range, is_true
+from caselens.functions.expressions import customer_flag, escalated_flag, in_range, is_true, safe_ratio
+from caselens.operators.recent import recent_aggregates
 from caselens.operators.running import (
     KeySplit,
     asof_aggregates,
     count_of,
     last_of,
+    max_of,
     min_of,
     running_aggregates,
     sum_of,
@@ -304,6 +306,19 @@ def close_date_spine(comments: DataFrame, cases: DataFrame, start=CLOSE_START, e
     return CloseDateSpine(rows=rows, comments=joined, openings=openings)
 
 
+def close_date_rows(comments: DataFrame, cases: DataFrame, start=CLOSE_START, end=CLOSE_END) -> DataFrame:
+    """The rows of the close-date spine by ids and times alone, for results without bodies or counters."""
+    selected = cases_closed_in(cases, start, end).drop("description")
+    written = published_ids(comments).where(F.col("parent_id").isNotNull()).select(
+        F.col("id").alias("comment_id"), F.col("parent_id").alias("case_id"), "created_at"
+    )
+    opened = selected.join(cases_with_published(comments), "case_id", "left_semi").select(
+        F.col("case_id").alias("comment_id"), "case_id", F.col("case_created_at").alias("created_at"), "case_created_at", "case_closed_at"
+    )
+    known = selected.where(F.col("case_created_at").isNotNull())
+    return written.join(known, "case_id").select(*opened.columns).unionByName(opened)
+
+
 def closed_case_activity(comments: DataFrame, cases: DataFrame, start=CLOSE_START, end=CLOSE_END,
                          split: KeySplit | None = None) -> DataFrame:
     """Published comments of cases closed in range, counters over the whole thread."""
@@ -600,3 +615,38 @@ def case_resolution_hours(comments: DataFrame, cases: DataFrame, split: KeySplit
         hours_between("case_created_at", "case_closed_at").alias("resolution_hours"),
         by_close.alias("n_comment_by_close"), "has_escalated_val",
     )
+
+
+def recent_activity_features(comments: DataFrame, defects: DataFrame) -> DataFrame:
+    """For every published comment, what its case gained in the 30 days up to it, both ends included."""
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    written = narrow_published(comments).where(F.col("parent_id").isNotNull()).select(
+        F.col("id").alias("comment_id"), F.col("parent_id").alias("case_id"), "created_at", "customer_comment_boo"
+    )
+    events = written.select(
+        "case_id", "created_at", one.alias("_comment"), F.col("customer_comment_boo").cast("long").alias("_customer"), none.alias("_defect")
+    ).unionByName(
+        defects.select(F.col("case_c").alias("case_id"), "created_at", none.alias("_comment"), none.alias("_customer"), one.alias("_defect"), "bug_weight_c"),
+        allowMissingColumns=True,
+    )
+    found = recent_aggregates(written.drop("customer_comment_boo"), events, ["case_id"], "created_at", [
+        sum_of("n_comment_30d", "_comment"), sum_of("n_customer_comment_30d", "_customer"), sum_of("n_defect_30d", "_defect"),
+        max_of("bug_weight_max_30d", "bug_weight_c"), sum_of("_weight", "bug_weight_c"), count_of("_weighed", "bug_weight_c"),
+    ])
+    return found.withColumn("bug_weight_avg_30d", safe_ratio("_weight", "_weighed")).drop("_weight", "_weighed")
+
+
+def customer_reply_times(comments: DataFrame, split: KeySplit | None = None) -> DataFrame:
+    """Per customer comment: support's first later comment on the case, and the hours until then."""
+    written = narrow_published(comments).where(F.col("parent_id").isNotNull())
+    rows = lambda customer, at: written.where(F.col("customer_comment_boo") == customer).select(
+        F.col("id").alias("comment_id"), F.col("parent_id").alias("case_id"), "created_at", at.alias("_t")
+    )
+    # looked up one microsecond later: a comment at the very same time is no reply
+    asked = rows(1, F.col("created_at") + F.expr("INTERVAL '0.000001' SECOND"))
+    reply = min_of("_reply", F.struct("created_at", "comment_id"))
+    found = asof_aggregates(asked, rows(0, F.col("created_at")), ["case_id"], "_t", [reply], split=split, after=True)
+    return found.select(
+        "comment_id", "case_id", "created_at", F.col("_reply.comment_id").alias("reply_id"),
+        F.col("_reply.created_at").alias("replied_at"), hours_between("created_at", "_reply.created_at").alias("hours_to_reply"),
+    )

@@ -149,3 +149,33 @@ SELECT s.id AS case_id, s.account_id, s.created_at AS case_created_at, s.closed_
   CASE WHEN s.has_escalated = 'Y' THEN 1 ELSE 0 END AS has_escalated_val
 FROM support_cases s WHERE s.is_closed
 """
+
+RECENT_ACTIVITY_FEATURES_SQL = """
+WITH spine AS (
+  SELECT DISTINCT id AS comment_id, parent_id AS case_id, created_at,
+    coalesce(contains(lower(comment_body), 'community author'), false) AS customer
+  FROM case_comments WHERE is_published AND parent_id IS NOT NULL
+), written AS (
+  SELECT a.comment_id, count(*) AS n, count(*) FILTER (WHERE b.customer) AS n_customer
+  FROM spine a JOIN spine b ON b.case_id = a.case_id AND b.created_at BETWEEN a.created_at - INTERVAL 30 DAY AND a.created_at
+  GROUP BY 1
+), linked AS (
+  SELECT a.comment_id, count(*) AS n, max(bug_weight_c) AS highest, avg(bug_weight_c) AS average
+  FROM spine a JOIN case_defects d ON d.case_c = a.case_id AND d.created_at BETWEEN a.created_at - INTERVAL 30 DAY AND a.created_at
+  GROUP BY 1
+)
+SELECT s.comment_id, s.case_id, s.created_at, w.n AS n_comment_30d, w.n_customer AS n_customer_comment_30d,
+  coalesce(l.n, 0) AS n_defect_30d, l.highest AS bug_weight_max_30d, l.average AS bug_weight_avg_30d
+FROM spine s JOIN written w USING (comment_id) LEFT JOIN linked l USING (comment_id)
+"""
+
+CUSTOMER_REPLY_TIMES_SQL = """
+WITH w AS (
+  SELECT DISTINCT id, parent_id, created_at, coalesce(contains(lower(comment_body), 'community author'), false) AS customer
+  FROM case_comments WHERE is_published AND parent_id IS NOT NULL
+)
+SELECT c.id AS comment_id, c.parent_id AS case_id, c.created_at, r.id AS reply_id, r.created_at AS replied_at,
+  date_diff('microsecond', c.created_at, r.created_at) / 3600000000.0 AS hours_to_reply
+FROM w c LEFT JOIN w r ON r.parent_id = c.parent_id AND NOT r.customer AND r.created_at > c.created_at
+WHERE c.customer QUALIFY row_number() OVER (PARTITION BY c.id ORDER BY r.created_at, r.id) = 1
+"""

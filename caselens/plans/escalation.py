@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caselens.functions.expressions import escalated_flag, is_true, safe_ratio
+from caselens.operators.recent import recent_values
+from caselens.operators.running import KeySplit, last_of, running_aggregates
 from caselens.plans import comments as cm
 from caselens.plans import features as ft
+from caselens.plans import states as st
 from caselens.sources.tables import CaseTables
 
 #: A range that holds every close time.
@@ -129,3 +132,57 @@ def escalation_risk_scores(t: CaseTables, escalations: DataFrame) -> DataFrame:
     ]).fit(training)
     risk = vector_to_array("probability")[1]
     return model.transform(scored.select("case_id", "comment_id", *numbers)).select("case_id", "comment_id", risk.alias("risk"))
+
+
+def escalation_paths(cases: DataFrame, filled: DataFrame, escalations: DataFrame, split=None) -> DataFrame:
+    """For every two or three successive states of closed cases before they escalate: how many had them, and how many escalated.
+
+    A state is severity and priority together. Each case keeps its last three
+    states at a time, so no log is ever gathered.
+    """
+    closed = cases.where(is_true("is_closed")).select(F.col("id").alias("case_id"), escalated_flag().alias("escalated"))
+    before = _before_escalation(filled, escalations).join(closed.select("case_id"), "case_id", "left_semi")
+    label = F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in ("severity", "priority")])
+    last = F.max(F.struct(*st.FILL_ORDER[1:], label.alias("state")))  # of rows at the same time
+    states = before.groupBy("case_id", "created_at").agg(last["state"].alias("state"))
+    if split is None:
+        split = KeySplit.detect(states.select("case_id", "created_at"), ["case_id"], "created_at")
+    earlier = running_aggregates(states, ["case_id"], ["created_at"], [last_of("_before", ["created_at"], "state")], include_current=False, split=split)
+    changed = earlier.where(~F.col("state").eqNullSafe(F.col("_before.value"))).drop("_before")
+    recent = recent_values(changed, ["case_id"], ["created_at"], "state", "states", 3, split)
+    path = lambda n: F.when(F.size("states") >= n, F.array_join(F.reverse(F.slice("states", 1, n)), " > "))
+    # the path of a single state stands for the case itself
+    paths = recent.select("case_id", F.explode(F.array_compact(F.array(F.lit(""), path(2), path(3)))).alias("path")).distinct()
+    counts = paths.join(closed, "case_id").groupBy("path").agg(F.count("*").alias("n_cases"), F.sum(F.col("escalated").cast("long")).alias("n_escalated"))
+    overall = counts.where(F.col("path") == "").select(safe_ratio("n_escalated", "n_cases").alias("_overall"))
+    rate = safe_ratio("n_escalated", "n_cases")
+    return counts.where(F.col("path") != "").join(F.broadcast(overall), how="left").select(
+        "path", "n_cases", "n_escalated", rate.alias("escalation_rate"), safe_ratio(rate, "_overall").alias("lift")
+    )
+
+
+def escalation_curve_by_product(cases: DataFrame, escalations: DataFrame, as_of: dt.datetime = dt.datetime(2024, 1, 1)) -> DataFrame:
+    """Per product category and day since opening: cases still followed, those that escalate, and the share that has not.
+
+    The Kaplan-Meier estimate: cases that close, or are still open at ``as_of``,
+    leave the count without having escalated.
+    """
+    now = F.lit(as_of).cast("timestamp_ntz")
+    end = F.least(F.when(F.col("is_closed"), F.col("closed_at")).otherwise(now), now)
+    followed = cases.select(
+        F.col("id").alias("case_id"), F.col("product_c").alias("product_category"), "created_at",
+        F.when(F.col("is_closed") & F.col("closed_at").isNull(), None).otherwise(end).alias("_end"),
+    ).join(first_escalations(escalations), "case_id", "left").where(
+        (F.col("_end") > F.col("created_at")) & (F.col("first_escalated_at").isNull() | (F.col("first_escalated_at") > F.col("created_at")))
+    )
+    escalates = F.coalesce(F.col("first_escalated_at") <= F.col("_end"), F.lit(False))
+    last = F.when(escalates, F.col("first_escalated_at")).otherwise(F.col("_end"))
+    day = F.floor(F.timestamp_diff("MICROSECOND", F.col("created_at"), last) / 86_400_000_000).cast("int")
+    by_day = followed.groupBy("product_category", day.alias("day")).agg(F.count("*").alias("n"), F.count_if(escalates).alias("n_escalated"))
+    days = Window.partitionBy("product_category")  # one row a day
+    risk = by_day.withColumn("n_at_risk", F.sum("n").over(days.orderBy(F.desc("day")))).where(F.col("n_escalated") > 0)
+    upto = days.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stays = 1 - F.col("n_escalated") / F.col("n_at_risk")
+    # a product over rows: zero once nobody is left, else by logarithms
+    left = F.when(F.min(stays).over(upto) <= 0, 0.0).otherwise(F.exp(F.sum(F.when(stays > 0, F.log(stays))).over(upto)))
+    return risk.select("product_category", "day", "n_at_risk", "n_escalated", left.alias("share_not_escalated"))

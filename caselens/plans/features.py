@@ -236,3 +236,33 @@ def label_balance_by_close_month(rows: DataFrame) -> DataFrame:
         "n_case", "n_escalated_case",
         safe_ratio("n_escalated_case", "n_case").alias("prop_escalated_case"),
     )
+
+
+def _ids(table: DataFrame) -> tuple[str, str]:
+    """Names of the comment id and case id columns of a feature table."""
+    return ("comment_id", "case_id") if "comment_id" in table.columns else ("id", "parent_id")
+
+
+def broken_rules(name: str, table: DataFrame) -> DataFrame:
+    """What is wrong with a feature table: repeated or missing comment ids, or counters that do not add up."""
+    comment, _ = _ids(table)
+    adds_up = F.col("n_comment").eqNullSafe(F.col("n_customer_comment") + F.col("n_support_comment"))
+    per_id = table.groupBy(comment).agg(F.count("*").alias("n"), F.count_if(~adds_up).alias("wrong"))
+    counts = per_id.agg(
+        F.count_if(F.col(comment).isNull()).alias("without a comment id"), F.count_if(F.col("n") > 1).alias("repeated comment ids"),
+        F.sum("wrong").alias("rows whose counters do not add up"),
+    )
+    messages = [F.when(F.col(c) > 0, F.concat_ws(" ", F.col(c).cast("string"), F.lit(c))) for c in counts.columns]
+    return counts.select(F.explode(F.array_compact(F.array(*messages))).alias("message"))
+
+
+def release_figures(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, cases and the time they span, for each feature table."""
+    figures = None
+    for name, table in tables.items():
+        row = table.agg(
+            F.count("*").alias("n_rows"), F.count_distinct(_ids(table)[1]).alias("n_cases"),
+            F.min("created_at").alias("first_comment_at"), F.max("created_at").alias("last_comment_at"),
+        ).select(F.lit(name).alias("table_name"), "*")
+        figures = row if figures is None else figures.unionByName(row)
+    return figures

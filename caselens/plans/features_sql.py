@@ -93,7 +93,10 @@ SELECT close_month, count(*) AS n_rows, CAST(sum(has_escalated_val) AS BIGINT) A
   count(DISTINCT case_id) AS n_case,
   count(DISTINCT case_id) FILTER (WHERE has_escalated_val = 1) AS n_escalated_case,
   (count(DISTINCT case_id) FILTER (WHERE has_escalated_val = 1)) / count(DISTINCT case_id) AS prop_escalated_case
-FROM ({FEATURES_BACKFILL_BY_MONTH_SQL}) b GROUP BY close_month
+FROM (
+  SELECT *, CAST(date_trunc('month', case_closed_at) AS DATE) AS close_month
+  FROM ({with_close_range(FEATURES_BY_CLOSE_DATE_SQL, "0001-01-01 00:00:00", "9999-12-31 00:00:00")}) r
+) b GROUP BY close_month
 """
 
 

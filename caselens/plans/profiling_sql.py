@@ -79,3 +79,12 @@ b AS (SELECT DISTINCT case_id AS k FROM {CHANGES} c)
 SELECT (SELECT count(*) FROM a) AS n_cases_with_comments, (SELECT count(*) FROM b) AS n_cases_with_changes,
   (SELECT count(*) FROM a JOIN b USING (k)) AS n_cases_in_both
 """
+
+_REFERENCES = {
+    "support_cases": "account_id", "case_comments": "parent_id", "case_defects": "case_c", "case_history": "case_id", "case_escalations": "case_id",
+}
+HOT_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS key_value, count(*) AS n_rows, "
+    f"count(*) / (SELECT count(*) FROM {table}) AS share FROM {table} GROUP BY {column} HAVING share >= 0.01"
+    for table, column in _REFERENCES.items()
+)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from caselens.functions.expressions import change_flag, is_true, safe_ratio, whole_number
 from caselens.functions.scales import PRIORITY_HISTORY, PRIORITY_NARROW, encode
+from caselens.operators.recent import recent_values
 from caselens.operators.running import (
     KeySplit,
     Measure,
@@ -312,6 +313,27 @@ def timeline_of(cases: DataFrame, history: DataFrame, literal: bool = False) ->
     return state_timeline(initial_state(snapshot, earliest_logged_state(state_transitions(history))), changes)
 
 
+def recent_state_values(spine: DataFrame, filled: DataFrame, k: int = 5, split: KeySplit | None = None) -> DataFrame:
+    """Add the last ``k`` recorded severities and priorities of the case at each spine row, newest first.
+
+    Severities and priorities are listed apart; each list then follows its newest
+    value to the rows after it. Lists never grow beyond ``k``.
+    """
+    logged = filled.select("case_id", *FILL_ORDER, F.explode(F.array(F.lit("severity"), F.lit("priority"))).alias("_of"))
+    value = F.when(F.col("_of") == "severity", F.col("raw_severity")).otherwise(F.col("raw_priority"))
+    valued = logged.withColumn("_value", value).where(F.col("_value").isNotNull())
+    lists = recent_values(valued, ["case_id", "_of"], FILL_ORDER, "_value", "_values", k, split)
+    of = lambda kind: F.when(F.col("_of") == kind, F.col("_values"))
+    found = asof_aggregates(
+        spine, lists, ["case_id"], "created_at",
+        [last_of("_severities", FILL_ORDER, of("severity")), last_of("_priorities", FILL_ORDER, of("priority"))], split=split,
+    )
+    or_empty = lambda c: F.coalesce(F.col(f"{c}.value"), F.array().cast("array<int>"))
+    return found.withColumns({
+        "recent_severities": or_empty("_severities"), "recent_priorities": or_empty("_priorities")
+    }).drop("_severities", "_priorities")
+
+
 def case_state_lookup(cases: DataFrame, history: DataFrame, case_id: str) -> DataFrame:
     """The filled timeline of one case, numbered in order."""
     one_cases = cases.where(F.col("id") == F.lit(case_id))

@@ -41,6 +41,11 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_work_dir(spark)}/caselens/{name}/{uuid.uuid4().hex}"
 
 
+def is_missing(exc: Exception) -> bool:
+    """Whether a read failed because nothing has been written there yet."""
+    return "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a result table as Parquet, replacing what was there."""
     writer = df.write.mode("overwrite")

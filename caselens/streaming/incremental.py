@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caselens.sources.schemas import SCHEMAS
-from caselens.sources.sinks import new_work_path, replace_partitions
+from caselens.sources.sinks import is_missing, new_work_path, replace_partitions
 from caselens.sources.tables import stream_path
 
 DEFAULT_BUCKETS = 64
@@ -173,16 +173,12 @@ def run_incremental(
 _SIDE_SCHEMA = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("digest", T.LongType())])
 
 
-def _missing(exc: Exception) -> bool:
-    return "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
-
-
 def _read_side_state(spark: SparkSession, table: IncrementalTable) -> dict[int, int]:
     """Digests stored by the last run, at most one for each bucket."""
     try:
         return {r["bucket"]: r["digest"] for r in spark.read.schema(_SIDE_SCHEMA).parquet(table.side_state).collect()}
     except Exception as exc:  # the first run
-        if _missing(exc):
+        if is_missing(exc):
             return {}
         raise
 
@@ -193,7 +189,7 @@ def _stored_buckets(spark: SparkSession, table: IncrementalTable) -> list[int]:
         stored = spark.read.schema("_src string, batch_id long, bucket int").parquet(table.store)
         return [r[0] for r in stored.select("bucket").distinct().collect()]
     except Exception as exc:  # nothing arrived yet
-        if _missing(exc):
+        if is_missing(exc):
             return []
         raise
 
@@ -204,7 +200,7 @@ def read_result(spark: SparkSession, table: IncrementalTable, schema: T.StructTy
     try:
         return spark.read.schema(full).parquet(table.result).select(*schema.fieldNames())
     except Exception as exc:  # nothing arrived yet
-        if _missing(exc):
+        if is_missing(exc):
             return spark.createDataFrame([], schema)
         raise
 
@@ -216,6 +212,12 @@ COUNTER_SCHEMA = T.StructType([
     T.StructField("n_support_comment", T.LongType()),
 ])
 
+REPLY_SCHEMA = T.StructType([
+    T.StructField("comment_id", T.StringType()), T.StructField("case_id", T.StringType()),
+    T.StructField("created_at", T.TimestampNTZType()), T.StructField("reply_id", T.StringType()),
+    T.StructField("replied_at", T.TimestampNTZType()), T.StructField("hours_to_reply", T.DoubleType()),
+])
+
 DEFECT_FEATURE_SCHEMA = T.StructType([
     T.StructField("comment_id", T.StringType()), T.StructField("case_id", T.StringType()),
     T.StructField("created_at", T.TimestampNTZType()),
@@ -239,6 +241,19 @@ def comment_counters_stream(spark: SparkSession, root: str, work_dir: str | None
     return read_result(spark, table, COUNTER_SCHEMA)
 
 
+def customer_reply_times_stream(spark: SparkSession, root: str, work_dir: str | None = None,
+                                n_buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Support's first reply to every customer comment, kept current from a comment stream."""
+    from caselens.plans.comments import customer_reply_times
+
+    def build(stored: Mapping[str, DataFrame], buckets: list[int] | None) -> DataFrame:
+        return customer_reply_times(stored["case_comments"])
+
+    table = run_incremental(spark, root, [StreamInput("case_comments", "parent_id")], build, "case_id",
+                            work_dir, n_buckets, max_files_per_trigger)
+    return read_result(spark, table, REPLY_SCHEMA)
+
+
 def defect_features_stream(spark: SparkSession, root: str, work_dir: str | None = None,
                            n_buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int | None = None) -> DataFrame:
     """Defect features per published comment, kept current from comment and defect streams."""

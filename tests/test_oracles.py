@@ -91,6 +91,12 @@ CASES = {
     "open_case_features": (jobs.open_case_features, E.OPEN_CASE_FEATURES_SQL),
     "escalation_terms": (jobs.escalation_terms, E.ESCALATION_TERMS_SQL),
     "feature_drift_by_month": (jobs.feature_drift_by_month, E.FEATURE_DRIFT_BY_MONTH_SQL),
+    "recent_activity_features": (jobs.recent_activity_features, C.RECENT_ACTIVITY_FEATURES_SQL),
+    "account_open_case_load": (jobs.account_open_case_load, E.ACCOUNT_OPEN_CASE_LOAD_SQL),
+    "recent_state_values": (jobs.recent_state_values, E.RECENT_STATE_VALUES_SQL),
+    "escalation_paths": (jobs.escalation_paths, E.ESCALATION_PATHS_SQL),
+    "escalation_curve_by_product": (jobs.escalation_curve_by_product, E.ESCALATION_CURVE_BY_PRODUCT_SQL),
+    "hot_keys": (jobs.hot_keys, P.HOT_KEYS_SQL),
     "key_coverage": (jobs.key_coverage, P.KEY_COVERAGE_SQL),
 }
 

@@ -41,3 +41,11 @@ def test_comment_copies_combine_before_the_shuffle(spark, tiny, job):
     # A partial aggregate of the comment record sits below the shuffle that collapses copies.
     assert re.search(r"Exchange hashpartitioning\((comment_id|id)#\d+, created_at#\d+, \d+\)", plan), plan
     assert "partial_first(_rec" in plan, plan
+
+
+@pytest.mark.parametrize("job", [
+    jobs.account_history_at_comment, jobs.account_history_at_comment_intended, jobs.profile_at_comment, jobs.timeline_features,
+    jobs.timeline_features_literal, jobs.label_balance_by_close_month, jobs.recent_state_values,
+])
+def test_results_without_bodies_never_read_them(spark, tiny, job):
+    assert _body_scans(_executed_plan(spark, job(spark, tiny))) == 0

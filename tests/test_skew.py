@@ -14,6 +14,7 @@ from caselens.operators.running import KeySplit, Tuning
 from caselens.plans import accounts_sql as A
 from caselens.plans import comments_sql as C
 from caselens.plans import defects_sql as D
+from caselens.plans import escalation_sql as E
 from caselens.plans import features_sql as FS
 from caselens.plans import states_sql as S
 from caselens.sources.tables import load_tables
@@ -53,6 +54,9 @@ CASES = {
     "global_latest_change": (jobs.global_latest_change, S.GLOBAL_LATEST_CHANGE_SQL),
     "first_support_response": (jobs.first_support_response, C.FIRST_SUPPORT_RESPONSE_SQL),
     "case_resolution_hours": (jobs.case_resolution_hours, C.CASE_RESOLUTION_HOURS_SQL),
+    "account_open_case_load": (jobs.account_open_case_load, E.ACCOUNT_OPEN_CASE_LOAD_SQL),
+    "recent_state_values": (jobs.recent_state_values, E.RECENT_STATE_VALUES_SQL),
+    "escalation_paths": (jobs.escalation_paths, E.ESCALATION_PATHS_SQL),
     "last_customer_comment": (jobs.last_customer_comment, C.LAST_CUSTOMER_COMMENT_SQL),
 }
 

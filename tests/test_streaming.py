@@ -11,8 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from caselens import jobs
+from caselens.plans.comments_sql import CUSTOMER_REPLY_TIMES_SQL
 from caselens.streaming import incremental as inc
 from compare import assert_same_rows
+from conftest import duck_for
 
 STREAMED = ("case_comments", "case_defects", "case_history")
 
@@ -21,7 +23,7 @@ def _split_tables(src: str, dst: str, parts: int, seed: int) -> dict[str, list[s
     """Copy the static tables; cut each streamed table into shuffled part files (not yet placed)."""
     os.makedirs(dst, exist_ok=True)
     for name in ("support_cases", "accounts"):
-        shutil.copy(f"{src}/{name}.parquet", f"{dst}/{name}.parquet")
+        shutil.copyfile(f"{src}/{name}.parquet", f"{dst}/{name}.parquet")
     staged = {}
     for name in STREAMED:
         table = pq.read_table(f"{src}/{name}.parquet")
@@ -74,6 +76,14 @@ def test_comment_counters_stream_equals_batch(spark, tiny, arrival):
     assert_same_rows(out, expected.toPandas())
 
 
+def test_reply_times_stream_matches_reference(spark, tiny, arrival):
+    out = _run_in_two_stops(
+        lambda root, work: inc.customer_reply_times_stream(spark, root, work, n_buckets=8, max_files_per_trigger=1),
+        arrival,
+    )
+    assert_same_rows(out, duck_for(tiny).execute(CUSTOMER_REPLY_TIMES_SQL).df())
+
+
 def test_defect_features_stream_equals_batch(spark, tiny, arrival):
     out = _run_in_two_stops(
         lambda root, work: inc.defect_features_stream(spark, root, work, n_buckets=8, max_files_per_trigger=1),
