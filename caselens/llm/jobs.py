@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from caselens.llm import (
 from caselens.llm.common import documents
 
 SHARDS = 40
+#: Wanted shares of the training tokens by language; sources and topics are evened out.
+LANGUAGE_TARGETS = {"lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}}
 #: Parts of the web that are let in or kept out, by host and start of the path.
 PAGE_RULES = (
     ("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"),
@@ -49,9 +52,9 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return url_filter.judged_urls(spark.read.parquet(f"{root}/pages.parquet"), PAGE_RULES)
 
 
-def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Which documents stay so that sources, languages and topics are in balance."""
-    return mixing.mixed(documents(spark, root))
+def mixed_documents(spark: SparkSession, root: str, targets: Mapping[str, Mapping[str, float]] = LANGUAGE_TARGETS) -> DataFrame:
+    """Which documents stay so that languages reach their shares, and sources and topics are in balance."""
+    return mixing.mixed(documents(spark, root), targets)
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:

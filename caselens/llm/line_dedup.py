@@ -49,6 +49,8 @@ def _lines(docs: DataFrame, text: str) -> DataFrame:
         )
         .where(F.col("words") > 0)
     )
+    # rows that repeat a document would put their lines between each other
+    rows = rows.repartition("doc_id", "version").dropDuplicates(["doc_id", "version", "pos"])
     before = Window.partitionBy("doc_id", "version").orderBy("pos", "hash").rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumn("start", F.coalesce(F.sum("words").over(before), F.lit(0))).withColumn(
         "end", F.col("start") + F.col("words")

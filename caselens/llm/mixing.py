@@ -25,7 +25,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caselens.llm import features
@@ -33,8 +33,8 @@ from caselens.llm.common import map_rows, work_table
 
 TOPICS = 8
 SKETCH = 32
-#: The part of all tokens that stays.
-KEPT = 0.75
+#: Where the part of all tokens that stays follows from the data: the share of the wanted tokens that groups may lack.
+LACKING = 0.05
 #: Without a given target, a group's share of the tokens is raised to this power: large groups give way to small ones.
 EVENNESS = 0.7
 #: The smallest part of a cell that stays, so that targets which cannot all be met empty no cell.
@@ -70,34 +70,47 @@ def with_topics(docs: DataFrame, topics: int = TOPICS) -> DataFrame:
     return model.transform(found).withColumn("topic", F.col("cluster").cast("string")).select(*columns)
 
 
-def rake(cells: pd.DataFrame, targets: Mapping[str, Mapping[str, float]], kept: float = KEPT, turns: int = 100) -> np.ndarray:
+def _fitted(tokens: np.ndarray, part: np.ndarray, wanted: list, least: float, most: float, turns: int) -> np.ndarray:
+    """Scale the cells to each margin's goals in turn until nothing moves, within the given bounds."""
+    for _ in range(turns):
+        before = part
+        for group, goal in wanted:
+            now = np.bincount(group, tokens * part, len(goal))
+            part = np.clip(part * np.where(now > 0, goal / np.maximum(now, 1e-300), 1)[group], least, most)
+        if np.abs(part - before).max(initial=0) < 1e-6:
+            break
+    return part
+
+
+def rake(cells: pd.DataFrame, targets: Mapping[str, Mapping[str, float]], kept: float | None = None, turns: int = 100) -> np.ndarray:
     """The part of each cell to keep, between ``LEAST`` and 1.
 
     ``cells`` has ``tokens`` and a column for each margin; ``targets`` gives the
     wanted shares of a margin's groups. Groups that are not named share what is
     left by ``EVENNESS``. Where a group has too few tokens for its target, all
-    of them stay.
+    of them stay. ``kept`` is the part of all tokens that stays; by default it is
+    the largest at which groups lack no more than ``LACKING`` of the wanted
+    tokens, so nothing goes where the targets are met.
     """
-    tokens = cells["tokens"].to_numpy(dtype=float)
-    part, wanted = np.full(len(cells), kept), []
+    tokens, wanted = cells["tokens"].to_numpy(dtype=float), []
     for margin in MARGINS:
         group, names = pd.factorize(cells[margin])
         held = np.bincount(group, tokens, len(names))
         given = np.array([targets.get(margin, {}).get(name, np.nan) for name in names])
         free = np.where(np.isnan(given), held**EVENNESS * (held > 0), 0)
         share = np.where(np.isnan(given), free * max(0.0, 1 - np.nansum(given)) / max(free.sum(), 1e-300), given)
-        wanted.append((group, share * kept * tokens.sum()))
-    for _ in range(turns):
-        before = part
-        for group, goal in wanted:
-            now = np.bincount(group, tokens * part, len(goal))
-            part = np.clip(part * np.where(now > 0, goal / np.maximum(now, 1e-300), 1)[group], LEAST, 1)
-        if np.abs(part - before).max(initial=0) < 1e-6:
-            break
-    return part
-
-
-def mixed(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, kept: float = KEPT) -> DataFrame:
+        wanted.append((group, share * tokens.sum()))
+    if kept is None:
+        free = _fitted(tokens, np.ones(len(cells)), wanted, 0, np.inf, turns)
+        order = np.argsort(-free)
+        goal = (tokens * free)[order]
+        # all but the cells that need most can be met if the one that needs most of these stays whole
+        lacking = np.searchsorted(np.cumsum(goal), LACKING * goal.sum(), side="right")
+        kept = min(1.0, 1 / max(free[order[lacking]], 1e-300)) if lacking < len(order) else 1.0
+    return _fitted(tokens, np.full(len(cells), kept), [(group, goal * kept) for group, goal in wanted], LEAST, 1, turns)
+
+
+def mixed(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, kept: float | None = None) -> DataFrame:
     """Every document with its groups, tokens, ``probability`` to stay and whether it is ``kept``."""
     found = work_table(with_topics(docs), "topics")
     cells = found.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).toPandas().sort_values(list(MARGINS), ignore_index=True)
@@ -111,7 +124,15 @@ def mixed(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = N
     )
 
 
-def keep_mixed(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, kept: float = KEPT) -> DataFrame:
+def shares(found: DataFrame) -> DataFrame:
+    """How large each group was and is to be: ``margin, name, before, after``, to set against the targets."""
+    part = lambda weight: F.try_divide(F.sum(weight), F.sum(F.sum(weight)).over(Window.partitionBy("margin")))  # one row a group
+    groups = F.inline(F.array(*[F.struct(F.lit(m).alias("margin"), F.col(m).alias("name")) for m in MARGINS]))
+    rows = found.select("tokens", (F.col("tokens") * F.col("probability")).alias("_stays"), groups)
+    return rows.groupBy("margin", "name").agg(part("tokens").alias("before"), part("_stays").alias("after"))
+
+
+def keep_mixed(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, kept: float | None = None) -> DataFrame:
     """The rows of ``docs`` that stay."""
     stay = mixed(docs, targets, kept).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
     return docs.join(stay, docs["doc_id"].eqNullSafe(stay["kept_id"]), "left_semi")

@@ -1,14 +1,18 @@
 """Pack documents into token sequences that hold their sources in target proportions.
 
 Sources are queues that are served in rounds, one for each sequence to fill. In
-every round a source's credit grows by its share of the sequence, and it sends as
-many tokens as its credit has whole ones; the fraction left is carried into the
-next round. Documents are cut where the credit ends, so every sequence holds the
-sources in proportion, however long their documents are. After ``r`` rounds a
-source has sent ``floor(r * credit per round)`` tokens. So no scheduler has to
-run: every task can cut its own documents once the queues' running totals are
-known. In the order of rounds the pieces form one stream, which is cut into full
-sequences; only the last one needs padding.
+every round a source's credit grows by its share of the sequence. Once it covers
+``min_piece`` tokens, the source sends as many as it has whole ones and carries
+the fraction on; a rare source waits several rounds for its turn. Sources that
+wait start at different points, so that their turns do not fall together.
+Documents are cut where the credit ends, or are left for the next turn if fewer
+than ``min_piece`` of their tokens would go. So every stretch of sequences holds
+the sources in proportion, however long their documents are, and no text is cut
+into crumbs. After ``t`` turns a source has sent ``t`` times its credit per turn,
+but for such a rest. So no scheduler has to run: every task can cut its own
+documents once the queues' running totals are known. In the order of rounds the
+pieces form one stream, which is cut into full sequences; only the last one needs
+padding.
 
 Running totals are taken in two steps, within blocks of bounded size and then
 over the blocks' sums, so neither a source with a third of all rows nor the
@@ -41,6 +45,8 @@ from caselens.llm.common import map_rows, work_table
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
+#: The fewest tokens that a document is cut after, but for the edges of sequences.
+MIN_PIECE = 128
 #: Blocks that the stream's running total is taken over.
 BLOCKS = 4096
 #: Marks that often close a word. No apostrophe: it may belong to a clitic.
@@ -160,7 +166,9 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> Dat
     return map_rows(rows, "doc_id", over, "source string, block int, row long, ids binary, n long")
 
 
-def stream_pieces(rows: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, shares: Mapping[str, float] | None = None) -> DataFrame:
+def stream_pieces(
+    rows: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, shares: Mapping[str, float] | None = None, min_piece: int = MIN_PIECE
+) -> DataFrame:
     """The pieces that each row (block, row, source, n) is cut into, and where they start in the stream of all tokens.
 
     ``shares`` gives each source's part of a sequence; by default it is the
@@ -179,23 +187,26 @@ def stream_pieces(rows: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, share
         given = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])
         share = F.coalesce(F.try_element_at(given, F.col("source")), share)
     ends = F.sum("n").over(Window.partitionBy("source", "block").orderBy("row"))
-    end, credit = F.col("end"), F.col("credit")
+    end, credit, wait = F.col("end"), F.col("credit"), F.col("wait")
     begin = end - F.col("n")
 
-    def in_round(r: Column) -> Column:
-        first, last = F.greatest(begin, F.floor((r - 1) * credit)), F.least(end, F.floor(r * credit))
-        return F.struct(r.alias("round"), (first - begin).alias("start"), (last - first).alias("length"))
+    def sent_after(turn: Column) -> Column:
+        """The tokens of the queue that are out after a turn, as far as this document goes."""
+        cut = F.floor(turn * credit)
+        return F.when(cut >= end, end).when(cut < begin + min_piece, begin).otherwise(cut)
 
-    def single(i: Column) -> Column:
-        return F.struct(F.ceil((begin + i + 1) / credit).alias("round"), i.alias("start"), F.lit(1).cast("long").alias("length"))
+    def in_turn(turn: Column) -> Column:
+        first, last = sent_after(turn - 1), sent_after(turn)
+        late = F.pmod(F.xxhash64("source"), wait)
+        return F.struct((turn * wait - late).alias("round"), (first - begin).alias("start"), (last - first).alias("length"))
 
-    rounds = F.sequence(F.floor(begin / credit), F.ceil(end / credit) + 1)
-    # a source with less than one token a round sends single tokens, with many rounds between them
-    pieces = F.when(credit >= 1, F.filter(F.transform(rounds, in_round), lambda piece: piece["length"] > 0)).otherwise(
-        F.transform(F.sequence(F.lit(0).cast("long"), F.col("n") - 1), single)
-    )
+    turns_of = F.sequence(F.floor(begin / credit), F.ceil(end / credit) + 1)
+    pieces = F.filter(F.transform(turns_of, in_turn), lambda piece: piece["length"] > 0)
+    per_round = share * sequence_tokens
+    rounds_a_turn = F.greatest(F.lit(1), F.ceil(min_piece / per_round)).cast("long")
     queued = rows.withColumn("within", ends).join(sums, ["source", "block"]).select(
-        "source", "block", "row", "n", (F.col("before") + F.col("within")).alias("end"), (share * sequence_tokens).alias("credit")
+        "source", "block", "row", "n", (F.col("before") + F.col("within")).alias("end"),
+        rounds_a_turn.alias("wait"), F.greatest(F.lit(float(min_piece)), per_round * rounds_a_turn).alias("credit"),
     )
     turns = queued.select("source", "block", "row", F.inline(pieces))
     turns = work_table(turns, "packing-rounds")

@@ -28,6 +28,13 @@ def test_repeated_runs_of_lines_go_and_their_first_copy_stays(table):
     assert got[5] == f"own 5\n{short}"
 
 
+def test_a_repeated_row_does_not_hide_what_it_shares(table):
+    run = "\n".join(words(15 + i, 13) for i in range(4))
+    rows = [(1, f"own 1\n{run}", "en", "a"), (1, f"own 1\n{run}", "en", "a"), (2, f"own 2\n{run}", "en", "a")]
+    got = sorted((r["doc_id"], r["removed_lines"]) for r in line_dedup.drop_repeated_lines(table(rows)).collect())
+    assert got == [(1, 0), (1, 0), (2, 4)]
+
+
 def test_lines_match_a_brute_force_search(table):
     rng = np.random.default_rng(3)
     pool = [words(100 + i, int(rng.integers(1, 30))) for i in range(12)]

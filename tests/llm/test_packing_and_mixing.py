@@ -1,5 +1,6 @@
 """Packing, source mixing and sharding."""
 
+import math
 import os
 import zlib
 from collections import defaultdict
@@ -25,13 +26,13 @@ def tokenizer():
 
 
 def test_pieces_hold_every_id_once_without_gaps(table, odd_rows, tokenizer):
-    rows = [(i, words(i, 40 * i), "en", "ab"[i % 2]) for i in range(1, 30)] + [r for r in odd_rows[:4] if r[0] < 0]
+    rows = [(i, words(i, 40 * i), "en", "ab"[i % 2]) for i in range(1, 30)] + [(-1, None, "en", None), (-2, "", "en", "a"), (-3, " \n\t ", "en", None), (-4, "one", None, "a")]
     pieces = packing.packed(table(rows), TOKENIZER, sequence_tokens=256).toPandas()
     for doc, own in pieces.groupby("doc_id"):
         own = own.sort_values("start")
         ids = np.frombuffer(b"".join(own["ids"]), "<u4").tolist()
         text = next(t for i, t, *_ in rows if i == doc)
-        assert ids == tokenizer.encode(text, add_special_tokens=False).ids + [packing.END_ID]
+        assert ids == tokenizer.encode(text or "", add_special_tokens=False).ids + [packing.END_ID]
         assert own["start"].tolist() == [0, *own["length"].cumsum()[:-1]]
         assert [zlib.crc32(x) for x in own["ids"]] == own["ids_crc32"].tolist()
     filled = pieces.sort_values("offset").groupby("sequence_id")
@@ -64,7 +65,7 @@ def test_sources_keep_their_share_in_every_stretch(spark):
     rows = [(("hot" if i % 3 else "rare"), i % 5, i, int(n)) for i, n in enumerate(rng.integers(1, 50, 3000))]
     rows += [("rare", 2, 3000, 20_000), ("tiny", 1, 3001, 30)]  # a document of many sequences, and less than a token in each
     table = work_table(spark.createDataFrame(rows, "source string, block int, row long, n long"), "test-rows")
-    at = packing.stream_pieces(table, sequence_tokens=500).join(table, ["block", "row"]).orderBy("at").toPandas()
+    at = packing.stream_pieces(table, sequence_tokens=500, min_piece=1).join(table, ["block", "row"]).orderBy("at").toPandas()
     assert at["at"].tolist() == [0, *at["length"].cumsum()[:-1]]
     for _, own in at.sort_values("start").groupby("row"):
         assert own["start"].tolist() == [0, *own["length"].cumsum()[:-1]] and own["length"].sum() == own["n"].iloc[0]
@@ -75,6 +76,46 @@ def test_sources_keep_their_share_in_every_stretch(spark):
         assert np.abs(held - 500 * own.mean()).max() <= 4  # fractions of a token for each source
 
 
+def _served_in_rounds(rows, sequence_tokens, min_piece, late):
+    """The same stream by a plain scheduler that serves every source's queue, round by round."""
+    queues, total = defaultdict(list), sum(n for *_, n in rows)
+    for source, block, row, n in sorted(rows):
+        queues[source].append([block, row, 0, n])
+    credit = {s: sum(n for *_, n in q) / total * sequence_tokens for s, q in queues.items()}
+    wait = {s: max(1, math.ceil(min_piece / c)) for s, c in credit.items()}
+    sent, stream, turn = defaultdict(int), [], 0
+    while any(queues.values()):
+        turn += 1
+        for source in sorted(queues):
+            if (turn + late[source] % wait[source]) % wait[source]:
+                continue
+            upto = math.floor((turn + late[source] % wait[source]) // wait[source] * max(min_piece, credit[source] * wait[source]))
+            while queues[source] and sent[source] < upto:
+                block, row, start, left = document = queues[source][0]
+                length = min(left, upto - sent[source])
+                if length < left and start + length < min_piece:
+                    break
+                stream.append((block, row, start, length))
+                sent[source] += length
+                document[2:] = start + length, left - length
+                if length == left:
+                    queues[source].pop(0)
+    return stream
+
+
+def test_the_stream_is_that_of_a_round_by_round_scheduler(spark):
+    rng = np.random.default_rng(3)
+    sources = [f"host{i}" for i in range(60)]  # rare ones, with about two tokens in each sequence
+    rows = [("hot" if i % 2 else sources[i % 60], i % 4, i, int(n)) for i, n in enumerate(rng.integers(1, 400, 900))]
+    rows += [("hot", 1, 900, 9000), (sources[0], 3, 901, 5000)]
+    table = work_table(spark.createDataFrame(rows, "source string, block int, row long, n long"), "test-rows")
+    got = [tuple(r) for r in packing.stream_pieces(table, 256, min_piece=40).orderBy("at").select("block", "row", "start", "length").collect()]
+    late = {r[0]: r[1] for r in table.select("source", F.xxhash64("source")).distinct().collect()}
+    assert got == _served_in_rounds(rows, 256, 40, late)
+    sizes = {(block, row): n for _, block, row, n in rows}
+    assert all(length >= 40 or start + length == sizes[block, row] for block, row, start, length in got)
+
+
 def test_packing_odd_rows(table, odd_rows):
     pieces = packing.packed(table(odd_rows), TOKENIZER, with_ids=False)
     assert pieces.where("doc_tokens = 1").groupBy("doc_id").count().count() == 3
@@ -93,6 +134,14 @@ def test_raking_meets_targets():
     assert np.allclose(kept.groupby("lang")["kept"].sum() / kept["kept"].sum(), [0.4, 0.6], atol=1e-3)
 
 
+def test_nothing_goes_where_targets_are_met():
+    cells = pd.DataFrame({"source": ["a", "b", "b"], "lang": ["en", "en", "de"], "topic": ["0", "0", "1"], "tokens": [600, 300, 100]})
+    met = {"source": {"a": 0.6, "b": 0.4}, "lang": {"en": 0.9, "de": 0.1}, "topic": {"0": 0.9, "1": 0.1}}
+    assert np.allclose(mixing.rake(cells, met), 1)
+    part = mixing.rake(cells, met | {"source": {"a": 0.5, "b": 0.5}})
+    assert part.max() > 0.999 and part[0] < 0.9  # the larger source gives way, and no more than it must
+
+
 def test_mixing_odd_rows(table, odd_rows):
     rows = odd_rows + [(100 + i, words(i, 30), "en", "a") for i in range(40)]
     assert mixing.mixed(table(rows)).count() == len(rows)
