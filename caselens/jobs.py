@@ -163,6 +163,10 @@ def escalation_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     return esc.escalation_risk_scores(_t(spark, root), scan_table(spark, root, "case_escalations"))
 
 
+def escalation_risk_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return esc.escalation_risk_backtest(_t(spark, root), scan_table(spark, root, "case_escalations"))
+
+
 def escalation_terms(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return esc.escalation_terms(t.comments, t.cases, scan_table(spark, root, "case_escalations"))

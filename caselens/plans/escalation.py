@@ -7,6 +7,7 @@ before the feature blocks run and bodies join.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.ml import Pipeline
@@ -19,10 +20,11 @@ from pyspark.sql import types as T
 
 from caselens.functions.expressions import escalated_flag, is_true, safe_ratio
 from caselens.operators.recent import recent_values
-from caselens.operators.running import KeySplit, last_of, running_aggregates
+from caselens.operators.running import KeySplit, last_of, running_aggregates, sum_of
 from caselens.plans import comments as cm
 from caselens.plans import features as ft
 from caselens.plans import states as st
+from caselens.sources.sinks import new_work_path, write_table
 from caselens.sources.tables import CaseTables
 
 #: A range that holds every close time.
@@ -31,6 +33,7 @@ LABEL = "has_escalated_val"
 NUMBERS = [f.name for f in ft.CLOSE_DATE_SCHEMA if isinstance(f.dataType, (T.IntegerType, T.LongType, T.DoubleType))]
 INPUTS = [name for name in NUMBERS if name != LABEL]
 OPEN_CASE_COLUMNS = [c for c in ft.CLOSE_DATE_COLUMNS if c not in (LABEL, "case_closed_at")]
+BACKTEST = "close_month date, n_train_rows long, n_cases long, n_escalated long, mean_risk double, brier double, auc double"
 #: Weight of the squared model weights beside the mean log loss.
 PENALTY = 0.005
 
@@ -111,27 +114,78 @@ def feature_drift_by_month(t: CaseTables) -> DataFrame:
     return by_month.select("close_month", F.inline("figures")).withColumn("mean_shift", shift).drop("varies")
 
 
-def escalation_risk_scores(t: CaseTables, escalations: DataFrame) -> DataFrame:
-    """The risk that each open case escalates, by logistic regression on closed cases.
+def _stored_training_rows(t: CaseTables, escalations: DataFrame) -> DataFrame:
+    """The numbers and labels of all closed cases' rows up to their escalation, written once for all passes over them."""
+    _, rows = _rows_until_escalation(t, escalations, *ALWAYS)
+    narrow = rows.select(
+        "case_id", "comment_id", "created_at", F.trunc("case_closed_at", "month").alias("close_month"),
+        F.col(LABEL).cast("double").alias("label"), *[F.col(c).cast("double").alias(c) for c in INPUTS],
+    )
+    path = new_work_path(narrow.sparkSession, "risk-training")
+    write_table(narrow, path)
+    return narrow.sparkSession.read.schema(narrow.schema).parquet(path)
+
+
+def _risk_model(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Fit a logistic regression; the result adds ``risk`` to rows with the same inputs.
 
     Missing inputs take the column's mean; inputs are standardised, and those
-    that never vary have no weight. Without training rows the risk is NULL.
+    that never vary have no weight. If all labels are equal, so are all risks;
+    without training rows they are NULL.
     """
-    _, training = _rows_until_escalation(t, escalations, *ALWAYS)
-    _, scored = _newest_comment_of_open_cases(t)
-    numbers = [F.col(c).cast("double").alias(c) for c in INPUTS]
-    training = training.select(F.col(LABEL).cast("double").alias("label"), *numbers)
     filled = training.agg(*[F.count(c).alias(c) for c in INPUTS]).first()
     used = [c for c in INPUTS if filled[c]]
     if not used:
-        return scored.select("case_id", "comment_id", F.lit(None).cast("double").alias("risk"))
+        return lambda rows: rows.withColumn("risk", F.lit(None).cast("double"))
+    features = [f"{c}_filled" for c in used]
     model = Pipeline(stages=[
-        Imputer(inputCols=used, outputCols=[f"{c}_filled" for c in used]),
-        VectorAssembler(inputCols=[f"{c}_filled" for c in used], outputCol="features"),
+        Imputer(inputCols=used, outputCols=features),
+        VectorAssembler(inputCols=features, outputCol="features"),
         LogisticRegression(regParam=2 * PENALTY, maxIter=500, tol=1e-7),  # the library halves the squared weights
     ]).fit(training)
-    risk = vector_to_array("probability")[1]
-    return model.transform(scored.select("case_id", "comment_id", *numbers)).select("case_id", "comment_id", risk.alias("risk"))
+    return lambda rows: model.transform(rows).withColumn("risk", vector_to_array("probability")[1]).select(*rows.columns, "risk")
+
+
+def escalation_risk_scores(t: CaseTables, escalations: DataFrame) -> DataFrame:
+    """The risk that each open case escalates, by logistic regression on closed cases."""
+    _, scored = _newest_comment_of_open_cases(t)
+    numbers = scored.select("case_id", "comment_id", *[F.col(c).cast("double").alias(c) for c in INPUTS])
+    return _risk_model(_stored_training_rows(t, escalations))(numbers).select("case_id", "comment_id", "risk")
+
+
+def escalation_risk_backtest(t: CaseTables, escalations: DataFrame) -> DataFrame:
+    """For each close month, how well a model of all earlier months foretells which of its cases escalate.
+
+    Each case is scored on its newest row. ``auc`` is the share of pairs of an
+    escalated and another case that the risks put in order, taken from running
+    counts over the risks, so no pairs are formed.
+    """
+    rows = _stored_training_rows(t, escalations)
+    months = [r[0] for r in rows.select("close_month").distinct().orderBy("close_month").collect()]
+    rest = [c for c in rows.columns if c not in ("case_id", "created_at", "comment_id")]
+    newest = rows.groupBy("case_id").agg(F.max(F.struct("created_at", "comment_id", *rest)).alias("_last")).select("case_id", "_last.*")
+    scored = None
+    for month in months[1:]:
+        earlier = rows.where(F.col("close_month") < F.lit(month))
+        part = _risk_model(earlier)(newest.where(F.col("close_month") == F.lit(month))).select(
+            "close_month", "label", "risk", F.lit(earlier.count()).cast("long").alias("n_train_rows"))
+        scored = part if scored is None else scored.unionByName(part)
+    if scored is None:
+        return rows.sparkSession.createDataFrame([], BACKTEST)
+    counts = scored.groupBy("close_month", "n_train_rows", "risk").agg(F.count("*").alias("n"), F.sum("label").alias("n_escalated"))
+    counts = counts.withColumn("n_other", F.col("n") - F.col("n_escalated"))
+    path = new_work_path(rows.sparkSession, "risk-backtest")
+    write_table(counts, path)
+    counts = rows.sparkSession.read.schema(counts.schema).parquet(path)
+    below = running_aggregates(counts, ["close_month"], ["risk"], [sum_of("_upto", "n_other")])
+    ordered = F.sum(F.col("n_escalated") * (F.col("_upto") - F.col("n_other") / 2))
+    # the error is the same for all cases of one risk and label
+    errors = F.col("n_escalated") * F.pow(1 - F.col("risk"), 2) + F.col("n_other") * F.pow("risk", 2)
+    return below.groupBy("close_month", "n_train_rows").agg(
+        F.sum("n").alias("n_cases"), F.sum("n_escalated").cast("long").alias("n_escalated"),
+        (F.sum(F.col("risk") * F.col("n")) / F.sum("n")).alias("mean_risk"), (F.sum(errors) / F.sum("n")).alias("brier"),
+        F.try_divide(ordered, F.sum("n_escalated") * F.sum("n_other")).alias("auc"),
+    )
 
 
 def escalation_paths(cases: DataFrame, filled: DataFrame, escalations: DataFrame, split=None) -> DataFrame:
