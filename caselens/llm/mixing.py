@@ -33,10 +33,12 @@ from caselens.llm.common import map_rows, work_table
 
 TOPICS = 8
 SKETCH = 32
-#: Where the part of all tokens that stays follows from the data: the share of the wanted tokens that groups may lack.
-LACKING = 0.05
+#: The parts of all tokens that may stay, tried from the largest on.
+PARTS = tuple(n / 20 for n in range(20, 9, -1))
+#: How far the groups' shares may be from their targets: the part of the tokens that lies in the wrong groups.
+DISTANCE = 0.03
 #: Without a given target, a group's share of the tokens is raised to this power: large groups give way to small ones.
-EVENNESS = 0.7
+EVENNESS = 0.85
 #: The smallest part of a cell that stays, so that targets which cannot all be met empty no cell.
 LEAST = 0.1
 MARGINS = ("source", "lang", "topic")
@@ -70,13 +72,13 @@ def with_topics(docs: DataFrame, topics: int = TOPICS) -> DataFrame:
     return model.transform(found).withColumn("topic", F.col("cluster").cast("string")).select(*columns)
 
 
-def _fitted(tokens: np.ndarray, part: np.ndarray, wanted: list, least: float, most: float, turns: int) -> np.ndarray:
-    """Scale the cells to each margin's goals in turn until nothing moves, within the given bounds."""
+def _fitted(tokens: np.ndarray, part: np.ndarray, wanted: list, turns: int) -> np.ndarray:
+    """Scale the cells to each margin's goals in turn until nothing moves, between ``LEAST`` and 1."""
     for _ in range(turns):
         before = part
         for group, goal in wanted:
             now = np.bincount(group, tokens * part, len(goal))
-            part = np.clip(part * np.where(now > 0, goal / np.maximum(now, 1e-300), 1)[group], least, most)
+            part = np.clip(part * np.where(now > 0, goal / np.maximum(now, 1e-300), 1)[group], LEAST, 1)
         if np.abs(part - before).max(initial=0) < 1e-6:
             break
     return part
@@ -88,9 +90,10 @@ def rake(cells: pd.DataFrame, targets: Mapping[str, Mapping[str, float]], kept:
     ``cells`` has ``tokens`` and a column for each margin; ``targets`` gives the
     wanted shares of a margin's groups. Groups that are not named share what is
     left by ``EVENNESS``. Where a group has too few tokens for its target, all
-    of them stay. ``kept`` is the part of all tokens that stays; by default it is
-    the largest at which groups lack no more than ``LACKING`` of the wanted
-    tokens, so nothing goes where the targets are met.
+    of them stay. ``kept`` is the part of all tokens that stays. By default it is
+    the largest of ``PARTS`` with which every margin comes within ``DISTANCE`` of
+    its targets, so nothing goes where they are met; targets that even the
+    smallest cannot meet are met as far as that allows.
     """
     tokens, wanted = cells["tokens"].to_numpy(dtype=float), []
     for margin in MARGINS:
@@ -100,14 +103,15 @@ def rake(cells: pd.DataFrame, targets: Mapping[str, Mapping[str, float]], kept:
         free = np.where(np.isnan(given), held**EVENNESS * (held > 0), 0)
         share = np.where(np.isnan(given), free * max(0.0, 1 - np.nansum(given)) / max(free.sum(), 1e-300), given)
         wanted.append((group, share * tokens.sum()))
-    if kept is None:
-        free = _fitted(tokens, np.ones(len(cells)), wanted, 0, np.inf, turns)
-        order = np.argsort(-free)
-        goal = (tokens * free)[order]
-        # all but the cells that need most can be met if the one that needs most of these stays whole
-        lacking = np.searchsorted(np.cumsum(goal), LACKING * goal.sum(), side="right")
-        kept = min(1.0, 1 / max(free[order[lacking]], 1e-300)) if lacking < len(order) else 1.0
-    return _fitted(tokens, np.full(len(cells), kept), [(group, goal * kept) for group, goal in wanted], LEAST, 1, turns)
+    part = np.ones(len(cells))
+    for whole in PARTS if kept is None else (kept,):
+        part = _fitted(tokens, np.full(len(cells), whole), [(group, goal * whole) for group, goal in wanted], turns)
+        stays = tokens * part
+        shares_of = lambda held: held / max(held.sum(), 1e-300)
+        apart = lambda group, goal: np.abs(shares_of(np.bincount(group, stays, len(goal))) - shares_of(goal)).sum() / 2
+        if all(apart(group, goal) <= DISTANCE for group, goal in wanted):
+            break
+    return part
 
 
 def mixed(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, kept: float | None = None) -> DataFrame:
