@@ -54,9 +54,6 @@ CHOICES = [names for n in range(1, len(RULES) + 1) for names in combinations(RUL
 #: The part of the error level for all rules together; the smaller choices share the rest.
 ALL_RULES_PART = 0.9
 
-#: Bits of a window's code that hold its position in the text.
-_POSITION_BITS = 26
-
 
 def _ratio(part: str, whole: str) -> Column:
     return F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(F.lit(0.0))
@@ -65,23 +62,18 @@ def _ratio(part: str, whole: str) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Words lying in three-word windows that the text holds twice or more.
 
-    Sorting one long per window, hash bits above position bits, brings equal
-    windows together. Neighbours are compared word by word, so a collision of
-    hashes counts for nothing. The work is linear in the text, but for the sort.
+    Sorting the windows by hash and then position brings equal ones together.
+    Neighbours are compared word by word, so a collision of hashes counts for
+    nothing. The work is linear in the text, but for the sort.
     """
-    low = (1 << _POSITION_BITS) - 1
-
-    def code(i: Column) -> Column:
+    def window(i: Column) -> Column:
         digest = F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
-        return digest.bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long"))
-
-    def position(c: Column) -> Column:
-        return c.bitwiseAND(F.lit(low)).cast("int")
+        return F.struct(digest.alias("hash"), i.alias("at"))
 
     def same(a: Column, b: Column) -> Column:
-        equal = F.shiftright(a, _POSITION_BITS) == F.shiftright(b, _POSITION_BITS)
+        equal = a["hash"] == b["hash"]
         for k in range(3):
-            equal = equal & (F.get(words, position(a) + k) == F.get(words, position(b) + k))
+            equal = equal & (F.get(words, a["at"] + k) == F.get(words, b["at"] + k))
         return F.coalesce(equal, F.lit(False))
 
     def covered(starts: Column) -> Column:
@@ -92,11 +84,11 @@ def _repeated_words(words: Column) -> Column:
             F.aggregate(F.sequence(F.lit(0), F.size(starts) - 1), F.lit(0).cast("long"), step)
         )
 
-    def repeated(codes: Column) -> Column:
-        twice = F.filter(codes, lambda c, i: same(F.get(codes, i - 1), c) | same(c, F.get(codes, i + 1)))
-        return let(F.sort_array(F.transform(twice, position)), covered)
+    def repeated(found: Column) -> Column:
+        twice = F.filter(found, lambda w, i: same(F.get(found, i - 1), w) | same(w, F.get(found, i + 1)))
+        return let(F.sort_array(F.transform(twice, lambda w: w["at"])), covered)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), code)
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)
     return F.when(F.size(words) < 4, F.lit(0).cast("long")).otherwise(let(F.sort_array(windows), repeated))
 
 
@@ -253,12 +245,11 @@ def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with their columns unchanged.
 
-    The counts that set the cutoffs are stored; the rows themselves are judged
-    as they are read, which costs a second pass over the text but moves none.
+    Rows are stored with their counts, so each text is analysed once.
     """
-    cutoffs = calibrate(work_table(add_statistics(docs), "text-statistics"), labels)
     rows = docs.select(F.struct("*").alias("row"), F.col("lang"), text_statistics(F.col("text")).alias("s"))
-    flat = rows.select(
-        "row", "lang", "s.words.*", "s.lines.*", "s.word_chars", "s.n_symbols", "s.n_shouts"
+    counted = work_table(
+        rows.select("row", "lang", "s.words.*", "s.lines.*", "s.word_chars", "s.n_symbols", "s.n_shouts"), "counted-documents"
     )
-    return judge(flat, cutoffs).where("kept").select("row.*")
+    statistics = counted.withColumn("doc_id", F.col("row.doc_id")).drop("row")
+    return judge(counted, calibrate(statistics, labels)).where("kept").select("row.*")

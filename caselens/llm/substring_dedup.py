@@ -18,7 +18,8 @@ whole becomes empty. Rows that repeat an id and its text are one document and
 keep the same sentences. Documents without an id come last. Where ``SPAN``
 sentences hold fewer than ``MIN_CHARS`` characters, ``LONG_SPAN`` are taken
 instead, as short phrases repeat by chance; if these are still too short, they
-are left alone.
+are left alone. So are removed stretches of fewer than ``MIN_PASSAGE`` bytes,
+such as three short sentences that many texts have.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ SPAN = 3
 LONG_SPAN = 12
 NEAR_WORDS = 5
 MIN_CHARS = 60
+#: The least UTF-8 bytes of text that goes in one piece: half of a passage of 50 words, whose ends may
+#: lie within sentences that differ. Bytes, as a Chinese character says more than a letter.
+MIN_PASSAGE = 150
 
 #: Marks that end a sentence by themselves, with the quotes and brackets they close.
 _WIDE_END = "[。！？]++[」』”’）]*+"
@@ -108,19 +112,33 @@ def repeated_sentences(docs: DataFrame, text: str = "text", span: int = SPAN) ->
     return later.groupBy("doc_id", "version").agg(F.array_distinct(covered).alias("removed"))
 
 
-def drop_repeated_sentences(docs: DataFrame, text: str = "text", span: int = SPAN) -> DataFrame:
-    """``docs`` with repeated passages cut from ``text``, and ``removed_sentences``, their number."""
-    def rest(parts: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("removed"))
-        return F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "")
+def _without(parts: Column, removed: Column, least: int) -> Column:
+    """The joined ``parts`` but for the removed stretches of ``least`` bytes or more, and how many parts went."""
+    def edited(at: Column) -> Column:
+        firsts = F.filter(at, lambda p, i: ~F.get(at, i - 1).eqNullSafe(p - 1))
+        lasts = F.filter(at, lambda p, i: ~F.get(at, i + 1).eqNullSafe(p + 1))
+        stretches = F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("first"), b.alias("last")))
+        size = lambda s: F.octet_length(F.array_join(F.slice(parts, s["first"] + 1, s["last"] - s["first"] + 1), ""))
+        long = F.filter(stretches, lambda s: size(s) >= least)
+        return let(F.flatten(F.transform(long, lambda s: F.sequence(s["first"], s["last"]))), rest)
+
+    def rest(gone: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), gone)
+        return F.struct(F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "").alias("text"), F.size(gone).alias("removed"))
+
+    return let(F.array_sort(removed), edited)
 
+
+def drop_repeated_sentences(docs: DataFrame, text: str = "text", span: int = SPAN, least: int = MIN_PASSAGE) -> DataFrame:
+    """``docs`` with repeated passages cut from ``text``, and ``removed_sentences``, their number."""
     edits = repeated_sentences(docs, text, span).select(
         F.col("doc_id").alias("edited_id"), F.col("version").alias("edited_version"), "removed"
     )
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(text).alias("version"))
     same = F.col("row.doc_id").eqNullSafe(F.col("edited_id")) & (F.col("version") == F.col("edited_version"))
-    cut = F.when(F.col("removed").isNull(), F.col(f"row.{text}")).otherwise(let(_sentences(F.col(f"row.{text}")), rest))
-    return rows.join(edits, same, "left").select(
-        *[cut.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != "removed_sentences"],
-        F.coalesce(F.size("removed"), F.lit(0)).alias("removed_sentences"),
+    cut = F.when(F.col("removed").isNotNull(), let(_sentences(F.col(f"row.{text}")), lambda parts: _without(parts, F.col("removed"), least)))
+    return rows.join(edits, same, "left").select("row", cut.alias("cut")).select(
+        *[F.coalesce("cut.text", f"row.{text}").alias(c) if c == text else F.col(f"row.`{c}`").alias(c)
+          for c in docs.columns if c != "removed_sentences"],
+        F.coalesce("cut.removed", F.lit(0)).alias("removed_sentences"),
     )

@@ -70,6 +70,39 @@ def test_repeated_passages_go_and_other_text_is_untouched(table):
     assert got[3] == "A clean text. It stays. As it is,  with   blanks.\n\nYes."
 
 
+def test_short_phrases_that_texts_share_stay(table):
+    phrases = " ".join(f"{words(50 + i, 4)}." for i in range(4))
+    docs = table([(i, f"{words(60 + i, 9)}. {phrases} {words(70 + i, 9)}.", "en", "a") for i in range(3)])
+    got = {r["doc_id"]: r for r in substring_dedup.drop_repeated_sentences(docs).collect()}
+    assert all(r["removed_sentences"] == 0 and r["text"] == t for r, t in zip(map(got.get, range(3)), [r["text"] for r in docs.collect()]))
+
+
+def test_passages_match_a_brute_force_search(table):
+    """Sentences of under ten words are never cut, so every one is a unit."""
+    rng = np.random.default_rng(11)
+    pool = [f"{words(200 + i, int(rng.integers(4, 9)))}. " for i in range(14)]
+    rows = [(i, "".join(rng.choice(pool, int(rng.integers(1, 25)))), "en", "a") for i in range(40)]
+    seen, want = {}, {}
+    for doc, text, *_ in rows:
+        parts = [f"{s}. " for s in text.split(". ") if s]
+        gone = set()
+        for i in range(len(parts) - 2):
+            if seen.setdefault(tuple(parts[i : i + 3]), (doc, i)) != (doc, i):
+                gone |= {i, i + 1, i + 2}
+        stretches = []
+        for i in sorted(gone):
+            if i - 1 in gone:
+                stretches[-1].append(i)
+            else:
+                stretches.append([i])
+        for stretch in stretches:
+            if sum(len(parts[i]) for i in stretch) < substring_dedup.MIN_PASSAGE:
+                gone -= set(stretch)
+        want[doc] = ("".join(p for i, p in enumerate(parts) if i not in gone), len(gone))
+    got = {r["doc_id"]: (r["text"], r["removed_sentences"]) for r in substring_dedup.drop_repeated_sentences(table(rows)).collect()}
+    assert got == want
+
+
 def test_passages_are_found_wherever_they_begin(table):
     passage = words(40, 60)  # no marks at all
     chinese = "".join("".join(chr(0x4E00 + 40 * i + k) for k in range(25)) + "。" for i in range(6))  # made up, without blanks
