@@ -126,7 +126,7 @@ def _without(parts: Column, removed: Column, least: int) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), gone)
         return F.struct(F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "").alias("text"), F.size(gone).alias("removed"))
 
-    return let(F.array_sort(removed), edited)
+    return let(F.sort_array(removed), edited)
 
 
 def drop_repeated_sentences(docs: DataFrame, text: str = "text", span: int = SPAN, least: int = MIN_PASSAGE) -> DataFrame:
