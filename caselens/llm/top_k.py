@@ -1,9 +1,10 @@
 """Exact top-k inner products over norm-sorted vectors.
 
 Vectors are range-partitioned by descending length into blocks. Every query first
-meets the block of the longest vectors, which gives it a good k-th score. It then
-only goes on to blocks whose longest vector could still reach that score, as
-no product exceeds the product of the lengths. Inside a block, vectors are taken
+meets the block of the longest vectors, which gives it a good k-th score. Further
+blocks follow in rounds, each of twice as many, and the k-th scores rise from round
+to round. A query only goes on to blocks whose longest vector could still reach
+its score, as no product exceeds the product of the lengths. Inside a block, vectors are taken
 by descending length too. A rotation, from the singular value decomposition of
 a sample, puts most of every vector into its first components; the sum over
 these plus the product of the lengths of the rest bounds the score
@@ -123,6 +124,27 @@ def _search(size: int, rotation: np.ndarray, k: int):
     return over
 
 
+def _best(scores: DataFrame, k: int) -> DataFrame:
+    """The k highest scores of every query, with their ``rank``."""
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return scores.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def still_asked(queries: DataFrame, best: DataFrame, longest: DataFrame, k: int) -> DataFrame:
+    """Each query with the blocks that could still hold one of its k best, and the score to reach there.
+
+    ``longest`` has the length of every block's longest vector; a block is out of
+    reach if that and the query's length together stay below the k-th score so far.
+    """
+    reached = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("kth"))
+    least = F.coalesce(F.col("kth"), F.lit(float("-inf")))
+    return (
+        queries.join(reached, F.col("vec_id") == F.col("query_id"), "left").withColumn("least", least)
+        .join(longest, F.col("norm") * F.col("longest") * (1 + 1e-9) >= F.col("least"))
+        .select("vec_id", "vector", "norm", "part", "block", "least")
+    )
+
+
 def top_k(table: DataFrame, is_query: Column, k: int = 20, vector: str = "embedding", scale: int = 64,
           block_vectors: int = BLOCK_VECTORS, block_queries: int = BLOCK_QUERIES) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score``: the k largest inner products of every query.
@@ -153,19 +175,12 @@ def top_k(table: DataFrame, is_query: Column, k: int = 20, vector: str = "embedd
         brought = held.join(parts, F.col("block") == F.col("held_in")).drop("block")
         return asked.groupBy("part", "block").cogroup(brought.groupBy("for_part", "held_in")).applyInPandas(search, found)
 
-    first = work_table(meet(queries.withColumns({"block": F.lit(0), "least": F.lit(float("-inf"))}), blocked.where("block = 0")), "first-scores")
-    scores = first
-    if blocks > 1:
-        reached = first.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("kth")).where(F.col("n") == k)
-        longest = blocked.where("block > 0").groupBy("block").agg(F.max("norm").alias("longest"))
-        least = F.coalesce(F.col("kth"), F.lit(float("-inf")))
-        asked = (
-            queries.join(reached, F.col("vec_id") == F.col("query_id"), "left").withColumn("least", least)
-            .join(longest, F.col("norm") * F.col("longest") * (1 + 1e-9) >= F.col("least"))
-            .select("vec_id", "vector", "norm", "part", "block", "least")
-        )
-        scores = first.unionByName(meet(asked, blocked.where("block > 0")))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return scores.withColumn("rank", rank).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", F.col("score").cast("long").alias("score")
-    )
+    longest = blocked.groupBy("block").agg(F.max("norm").alias("longest"))
+    start = queries.withColumns({"block": F.lit(0), "least": F.lit(float("-inf"))})
+    best, done = work_table(_best(meet(start, blocked.where("block = 0")), k), "best-scores"), 1
+    while done < blocks:  # each round visits as many blocks as all before it
+        this_round = F.col("block").between(done, 2 * done - 1)
+        asked = still_asked(queries, best, longest.where(this_round), k)
+        best = work_table(_best(best.drop("rank").unionByName(meet(asked, blocked.where(this_round))), k), "best-scores")
+        done *= 2
+    return best.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))

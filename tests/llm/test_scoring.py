@@ -142,3 +142,14 @@ def test_top_k_matches_all_products(spark):
         got = top_k.top_k(table, F.col("vec_id") % 20 == 0, **blocks)
         assert sorted(map(tuple, got.collect())) == sorted(want)
     assert top_k.top_k(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_rising_scores_leave_fewer_blocks_to_visit(spark):
+    queries = spark.createDataFrame([(i, bytearray(8), 10.0, 0) for i in range(4)], "vec_id long, vector binary, norm double, part int")
+    longest = spark.createDataFrame([(b, 10.0 - b) for b in range(1, 8)], "block int, longest double")
+    visits = []
+    for rise in (0, 20, 40):  # the second-best scores so far; the last query has only found one vector
+        best = [(q, 7, 90.0, 1) for q in range(4)] + [(q, 8, 30.0 + rise, 2) for q in range(3)]
+        asked = top_k.still_asked(queries, spark.createDataFrame(best, "query_id long, vec_id long, score double, rank int"), longest, 2)
+        visits.append(dict(asked.groupBy("vec_id").count().collect()))
+    assert visits == [{0: 7, 1: 7, 2: 7, 3: 7}, {0: 5, 1: 5, 2: 5, 3: 7}, {0: 3, 1: 3, 2: 3, 3: 7}]
