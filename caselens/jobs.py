@@ -24,7 +24,7 @@ from caselens.plans import defects as dfx
 from caselens.plans import escalation as esc
 from caselens.plans import features as ft
 from caselens.plans import ingest as ing
-from caselens.plans import monthly_profile
+from caselens.plans import monthly_profile, similar_cases
 from caselens.plans import states as st
 from caselens.sources.releases import publish, read_release
 from caselens.sources.sinks import new_work_path
@@ -187,6 +187,10 @@ def escalation_curve_by_product(spark: SparkSession, root: str, as_of: dt.dateti
     return esc.escalation_curve_by_product(_t(spark, root).cases, scan_table(spark, root, "case_escalations"), as_of)
 
 
+def similar_closed_cases(spark: SparkSession, root: str) -> DataFrame:
+    return similar_cases.similar_closed_cases(_t(spark, root).cases)
+
+
 # ---------------------------------------------------------------- conversations
 
 

@@ -121,3 +121,22 @@ SELECT product_category, day, n_at_risk, n_escalated,
   product(1 - n_escalated / n_at_risk) OVER (PARTITION BY product_category ORDER BY day) AS share_not_escalated
 FROM days
 """
+
+SIMILAR_CLOSED_CASES_SQL = """
+WITH words AS (
+  SELECT id, is_closed, lower(unnest(regexp_extract_all(coalesce(subject, '') || ' ' || coalesce(description, ''), '[A-Za-z0-9]+'))) AS term
+  FROM support_cases
+), tf AS (SELECT id, is_closed, term, count(*) AS n FROM words GROUP BY ALL),
+rarity AS (SELECT term, ln((SELECT count(DISTINCT id) FROM tf) / count(*)) AS rarity FROM tf GROUP BY term),
+weights AS (SELECT id, is_closed, term, n * rarity AS weight FROM tf JOIN rarity USING (term)),
+unit AS (SELECT id, is_closed, term, weight / sqrt(sum(weight * weight) OVER (PARTITION BY id)) AS weight FROM weights),
+pairs AS (
+  SELECT o.id AS case_id, c.id AS similar_case_id, round(sum(o.weight * c.weight), 12) AS similarity
+  FROM unit o JOIN unit c USING (term) WHERE NOT o.is_closed AND c.is_closed GROUP BY ALL
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY case_id ORDER BY similarity DESC, similar_case_id) AS INT) AS rank
+  FROM pairs WHERE similarity > 0
+)
+SELECT case_id, rank, similar_case_id, similarity, CASE WHEN has_escalated = 'Y' THEN 1 ELSE 0 END AS has_escalated_val
+FROM ranked JOIN support_cases ON id = similar_case_id WHERE rank <= 5
+"""

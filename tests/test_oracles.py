@@ -96,6 +96,7 @@ CASES = {
     "recent_state_values": (jobs.recent_state_values, E.RECENT_STATE_VALUES_SQL),
     "escalation_paths": (jobs.escalation_paths, E.ESCALATION_PATHS_SQL),
     "escalation_curve_by_product": (jobs.escalation_curve_by_product, E.ESCALATION_CURVE_BY_PRODUCT_SQL),
+    "similar_closed_cases": (jobs.similar_closed_cases, E.SIMILAR_CLOSED_CASES_SQL),
     "hot_keys": (jobs.hot_keys, P.HOT_KEYS_SQL),
     "key_coverage": (jobs.key_coverage, P.KEY_COVERAGE_SQL),
 }
