@@ -39,10 +39,12 @@ MIN_PASSAGE = 150
 
 #: Marks that end a sentence by themselves, with the quotes and brackets they close.
 _WIDE_END = "[。！？]++[」』”’）]*+"
+#: A run of other characters; most are ASCII, which takes one comparison each.
+_WORD = r"(?>[!-~]+[^\s。！？]*|[^\s。！？]+)"
 #: One sentence with the white space after it; together the matches are the text.
 _SENTENCE = (
-    r"(?s)(\s*+(?:[^\s。！？]++(?<![.!?])[^\S\n]++(?=\S))*+"
-    rf"(?:[^\s。！？]++(?:{_WIDE_END})?+|{_WIDE_END})\s*+|\s++)"
+    rf"(?s)\s*+(?:{_WORD}(?<![.!?])[^\S\n]++(?=\S))*+"
+    rf"(?:{_WORD}(?:{_WIDE_END})?+|{_WIDE_END})\s*+|\s++"
 )
 
 
@@ -50,7 +52,11 @@ def _parts(sentence: Column) -> Column:
     """The sentence as an array, cut between words if it is long."""
     def cut(words: Column) -> Column:
         def last_words(pairs: Column) -> Column:
-            smallest = lambda i: F.get(pairs, i) == F.array_min(F.slice(pairs, i - NEAR_WORDS + 2, 2 * NEAR_WORDS - 1))
+            # two quick comparisons rule out most places
+            below = lambda i, k: F.get(pairs, i) <= F.get(pairs, i + k)
+            smallest = lambda i: below(i, -1) & below(i, 1) & (
+                F.get(pairs, i) == F.array_min(F.slice(pairs, i - NEAR_WORDS + 2, 2 * NEAR_WORDS - 1))
+            )
             inner = F.sequence(F.lit(NEAR_WORDS - 1), F.size(words) - NEAR_WORDS - 1)
             return F.concat(F.filter(inner, smallest), F.array(F.size(words) - 1))
 
@@ -62,12 +68,12 @@ def _parts(sentence: Column) -> Column:
         pairs = F.transform(F.sequence(F.lit(0), F.size(words) - 2), pair)
         return F.when(F.size(words) < 2 * NEAR_WORDS, F.array(sentence)).otherwise(let(let(pairs, last_words), joined))
 
-    words = F.regexp_extract_all(sentence, F.lit(r"(\s*+\S++\s*+)"), F.lit(1))
+    words = F.regexp_extract_all(sentence, F.lit(r"\s*\S+\s*"), F.lit(0))
     return F.when(F.length(sentence) < 4 * NEAR_WORDS - 1, F.array(sentence)).otherwise(let(words, cut))
 
 
 def _sentences(text: Column) -> Column:
-    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_SENTENCE), F.lit(1)), _parts))
+    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_SENTENCE), F.lit(0)), _parts))
 
 
 def spans(docs: DataFrame, text: str = "text", span: int = SPAN) -> DataFrame:
@@ -87,7 +93,7 @@ def spans(docs: DataFrame, text: str = "text", span: int = SPAN) -> DataFrame:
                 i.alias("pos"), F.lit(LONG_SPAN).alias("sentences"), F.xxhash64(far["hash"]).alias("span")
             ))
 
-        starts = F.filter(F.sequence(F.lit(0), F.greatest(F.size(parts) - span, F.lit(0))), lambda i: i <= F.size(parts) - span)
+        starts = F.when(F.size(parts) >= span, F.sequence(F.lit(0), F.size(parts) - span))
         return F.filter(F.transform(starts, run), lambda found: found.isNotNull())
 
     return docs.select("doc_id", F.xxhash64(text).alias("version"), F.inline(let(_sentences(F.col(text)), hashed)))
