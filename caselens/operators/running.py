@@ -88,9 +88,12 @@ def merge_pair(how: str, a: Column, b: Column) -> Column:
 
 @dataclass(frozen=True)
 class Tuning:
-    """``rows_per_bucket`` is about the most rows of one key that a window task should sort."""
+    """``rows_per_bucket`` is about the most rows of one key that a window task should sort.
 
-    rows_per_bucket: int = 2_000_000
+    A task keeps several sorted copies of them, one per window of its stage.
+    """
+
+    rows_per_bucket: int = 250_000
 
     @classmethod
     def from_session(cls, spark) -> Tuning:
@@ -107,7 +110,7 @@ class KeySplit:
     it has one row, for the whole table.  Rows of keys without cut points form
     bucket 0.  Only keys above ``rows_per_bucket`` rows are cut, about once per
     that many rows, so all cut points together number at most the table's rows
-    divided by ``rows_per_bucket``: a few megabytes for a trillion rows.
+    divided by ``rows_per_bucket``: a few megabytes for a hundred billion rows.
     """
 
     keys: tuple[str, ...]

@@ -108,3 +108,8 @@ def test_later_events_never_change_earlier_rows(spark):
     early = asof_aggregates(spine, events.where(F.col("created_at") <= dt.datetime(2023, 1, 10)), ["case_id"],
                             "created_at", [count_of("n"), max_of("m", "w")]).first()
     assert (full["n"], full["m"]) == (early["n"], early["m"]) == (10, 10.0)
+
+
+def test_a_busy_key_is_cut_before_it_fills_a_task(spark):
+    rows = spark.range(600_000).select(F.lit("busy").alias("k"), F.col("id").alias("ts"))
+    assert KeySplit.detect(rows, ["k"], "ts").most_bounds == 2
