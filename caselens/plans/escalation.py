@@ -34,6 +34,8 @@ NUMBERS = [f.name for f in ft.CLOSE_DATE_SCHEMA if isinstance(f.dataType, (T.Int
 INPUTS = [name for name in NUMBERS if name != LABEL]
 OPEN_CASE_COLUMNS = [c for c in ft.CLOSE_DATE_COLUMNS if c not in (LABEL, "case_closed_at")]
 BACKTEST = "close_month date, n_train_rows long, n_cases long, n_escalated long, mean_risk double, brier double, auc double"
+#: Comments whose words a task gathers at a time, so that its memory does not grow with the table.
+COMMENTS_PER_TASK = 25_000
 #: Weight of the squared model weights beside the mean log loss.
 PENALTY = 0.005
 
@@ -87,7 +89,10 @@ def escalation_terms(comments: DataFrame, cases: DataFrame, escalations: DataFra
     once for a word; copies combine before the shuffle.
     """
     closed = cases.where(is_true("is_closed")).select(F.col("id").alias("case_id"), escalated_flag().alias("escalated")).distinct()
-    written = cm.published(comments).select(F.col("parent_id").alias("case_id"), "created_at", "comment_body").join(closed, "case_id")
+    public = cm.published(comments)
+    tasks = -(-public.count() // COMMENTS_PER_TASK) or 1
+    dealt = public.withColumn("_row", F.monotonically_increasing_id()).repartition(tasks, "_row")
+    written = dealt.select(F.col("parent_id").alias("case_id"), "created_at", "comment_body").join(closed, "case_id")
     lower = F.translate("comment_body", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     # the empty word stands for the case itself, so one pass also counts all cases
     words = F.array_union(F.array(F.lit("")), F.coalesce(F.split(lower, "[^a-z0-9]+"), F.array(F.lit(""))))
