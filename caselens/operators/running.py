@@ -17,6 +17,10 @@ task.  This module splits such hot keys:
    are carried forward over the strictly earlier buckets of the same key and
    merged back in.
 
+Large inputs are dealt over as many tasks as their rows need.  Adaptive
+execution would merge them into tasks of a given number of compressed bytes,
+and narrow rows can take a hundred times that when they are sorted.
+
 Only mergeable aggregates are supported: ``sum``, ``max`` and ``min``.
 Counts are sums of 0/1, means are sums over counts, and "latest value" is
 the maximum of a struct whose leading fields are the order columns.
@@ -91,13 +95,16 @@ class Tuning:
     """``rows_per_bucket`` is about the most rows of one key that a window task should sort.
 
     A task keeps several sorted copies of them, one per window of its stage.
+    ``rows_per_task`` is about how many rows of all keys a task gets.
     """
 
     rows_per_bucket: int = 250_000
+    rows_per_task: int = 250_000
 
     @classmethod
     def from_session(cls, spark) -> Tuning:
-        return cls(int(spark.conf.get("caselens.skew.rowsPerBucket", str(cls.rows_per_bucket))))
+        return cls(int(spark.conf.get("caselens.skew.rowsPerBucket", str(cls.rows_per_bucket))),
+                   int(spark.conf.get("caselens.skew.rowsPerTask", str(cls.rows_per_task))))
 
 
 @dataclass(frozen=True)
@@ -111,12 +118,15 @@ class KeySplit:
     bucket 0.  Only keys above ``rows_per_bucket`` rows are cut, about once per
     that many rows, so all cut points together number at most the table's rows
     divided by ``rows_per_bucket``: a few megabytes for a hundred billion rows.
+    ``n_tasks`` is the number of tasks that all rows need, or 0 where Spark's
+    usual number gives none of them too many.
     """
 
     keys: tuple[str, ...]
     bounds: DataFrame | None = None
     n_buckets: int = 0
     most_bounds: int = 0
+    n_tasks: int = 0
 
     @property
     def is_split(self) -> bool:
@@ -130,14 +140,20 @@ class KeySplit:
         both combine map-side, and the running count only walks minutes.
         """
         keys = tuple(keys)
-        limit = (tuning or Tuning.from_session(df.sparkSession)).rows_per_bucket
+        tuning = tuning or Tuning.from_session(df.sparkSession)
+        limit = tuning.rows_per_bucket
         spark, names = df.sparkSession, [f"_k{i}" for i in range(len(keys))]
         kinds = [T.StructField(n, df.schema[k].dataType) for n, k in zip(names, keys)]
         rows = df.select(*[F.col(k).alias(n) for n, k in zip(names, keys)], F.col(ts).alias("_ts"))
-        counted = rows.groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > limit)
-        hot = [tuple(r)[:-1] for r in counted.select(*names, "_n").collect()]
+        counted = rows.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
+        busy = F.collect_list(F.when(F.col("_n") > limit, F.struct(*names, "_n"))).alias("busy")
+        totals = counted.agg(F.sum("_n").alias("n"), busy).first()
+        hot = [tuple(r)[:-1] for r in totals["busy"]]
+        n_tasks = -(-(totals["n"] or 0) // tuning.rows_per_task)
+        # with fewer, each of the tasks that always run has few enough rows
+        n_tasks = n_tasks if n_tasks > spark.sparkContext.defaultParallelism else 0
         if not hot:
-            return cls(keys)
+            return cls(keys, n_tasks=n_tasks)
         if keys:
             hot_keys = spark.createDataFrame(hot, T.StructType(kinds)).select(*[F.col(n).alias(f"_h{n}") for n in names])
             same = [F.col(n).eqNullSafe(F.col(f"_h{n}")) for n in names]
@@ -153,15 +169,19 @@ class KeySplit:
         )
         found = cuts.groupBy(*names).agg(F.array_sort(F.collect_list("_last")).alias("_bounds")).collect()
         if not found:
-            return cls(keys)
+            return cls(keys, n_tasks=n_tasks)
         bounds = spark.createDataFrame(found, T.StructType([*kinds, T.StructField("_bounds", T.ArrayType(df.schema[ts].dataType))]))
         sizes = [len(r["_bounds"]) for r in found]
-        return cls(keys, bounds, sum(sizes) + len(sizes), max(sizes))
+        return cls(keys, bounds, sum(sizes) + len(sizes), max(sizes), n_tasks)
 
     def renamed(self, keys: Sequence[str]) -> KeySplit:
         """The same cut points for a frame that names its key columns ``keys``."""
         return replace(self, keys=tuple(keys))
 
+    def spread(self, df: DataFrame, parts: Sequence[str]) -> DataFrame:
+        """Deal ``df`` by the columns ``parts`` over ``n_tasks`` tasks, for a window partitioned by them."""
+        return df.repartition(self.n_tasks, *parts) if self.n_tasks and parts else df
+
     def assign(self, df: DataFrame, ts: str) -> DataFrame:
         """Add ``_b`` (bucket number) and ``_hot`` (key is split) to ``df``."""
         if self.bounds is None:
@@ -239,14 +259,14 @@ def running_aggregates(
 
     tmp = [f"_v{i}" for i in range(len(measures))]
     if not split.is_split:
-        values = collapse(values, keys)
+        values = split.spread(collapse(values, keys), keys)
         w = window(keys) if keys else window([F.lit(0)])
         out = values.withColumns({m.name: _MERGE[m.how](f"_v{i}").over(w) for i, m in enumerate(measures)})
         return out.drop(*tmp)
 
     bucketed = collapse(split.assign(values, ts), keys + ["_b"])
     w = window(keys + ["_b"])
-    inner = bucketed.withColumns({f"_r{i}": _MERGE[m.how](f"_v{i}").over(w) for i, m in enumerate(measures)})
+    inner = split.spread(bucketed, keys + ["_b"]).withColumns({f"_r{i}": _MERGE[m.how](f"_v{i}").over(w) for i, m in enumerate(measures)})
     totals = (
         bucketed.where(F.col("_hot"))
         .groupBy(*keys, "_b")

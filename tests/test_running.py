@@ -113,3 +113,16 @@ def test_later_events_never_change_earlier_rows(spark):
 def test_a_busy_key_is_cut_before_it_fills_a_task(spark):
     rows = spark.range(600_000).select(F.lit("busy").alias("k"), F.col("id").alias("ts"))
     assert KeySplit.detect(rows, ["k"], "ts").most_bounds == 2
+
+
+def test_tasks_follow_the_rows(spark):
+    """40,000 rows at 200 a task: no window task holds a large share, whatever their bytes; one key has a fifth of them."""
+    n, tuning = 40_000, Tuning(rows_per_bucket=200, rows_per_task=200)
+    key = F.when(F.col("id") % 5 == 0, F.lit(0)).otherwise(F.col("id") % 1000)
+    rows = spark.range(n).select("id", key.alias("key"))
+    for part in (rows, rows.where("key > 0")):  # with and without a busy key
+        out = running_aggregates(part, ["key"], ["id"], [count_of("n")], tuning=tuning)
+        sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(sizes) < n / 20
+        last = out.groupBy("key").agg(F.max("n").alias("last"), F.count("*").alias("all"), F.count_distinct("n").alias("each"))
+        assert last.where("last <> all or each <> all").isEmpty()
