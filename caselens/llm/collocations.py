@@ -42,8 +42,8 @@ LEAST = 100
 TOP = 2000
 #: The first wave takes words of up to ``FIRST * least`` occurrences; while too few phrases survive, the next takes ``WIDER`` times as many.
 FIRST, WIDER = 16, 256
-#: Bytes of text and number of words that a task works on at a time.
-CHUNK, HELD = 1 << 20, 1 << 20
+#: Bytes of text and number of words that a task works on at a time, and the rows that it hands over at once.
+CHUNK, HELD, SENT = 1 << 19, 1 << 19, 1 << 16
 #: Bits of a word set, as a power of two; 4 MB whatever the number of words.
 SET_BITS = 25
 WORD, BLANK, BREAK = 0, 1, 2
@@ -68,10 +68,18 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in portions of about eight chunks of text, so that only so much is copied at a time."""
+    for batch in batches:
+        rows = max(1, len(batch) * 8 * CHUNK // max(1, batch.nbytes))
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def _word_stream(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Words of the batches' texts: hash, piece, language, and place in ``text`` (bytes)."""
     piece = 0
-    for batch in batches:
+    for batch in _portions(batches):
         texts = pc.fill_null(batch.column("text").cast(pa.large_binary()), b"")
         joined = pc.binary_join_element_wise(texts, pa.scalar(b"", pa.large_binary()), pa.scalar(b"\n", pa.large_binary()))
         _, offsets, data = joined.buffers()
@@ -91,7 +99,7 @@ def _word_stream(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             text, kind = text[: gaps[-1] + 1], kind[: gaps[-1] + 1]
             edges = np.flatnonzero(np.diff(kind == WORD, prepend=False))
             start, end = edges[::2], edges[1::2]
-            rise, fall = _powers(1 << max(20, (len(text) - 1).bit_length()))
+            rise, fall = _powers(max(CHUNK, 1 << (len(text) - 1).bit_length()))
             sums = np.concatenate([[np.uint64(0)], np.cumsum(_CODES[text] * rise[: len(text)])])
             per_text = np.diff(np.searchsorted(start + at, offsets))
             spoken = np.repeat(lang, per_text)
@@ -134,7 +142,7 @@ def _grown(docs: DataFrame, length: int, frontier, frequent, shorter) -> DataFra
     A phrase is counted if its last word and its part before that are frequent,
     or its first word and the part behind it.
     """
-    def phrases(hashes: np.ndarray, pieces: np.ndarray) -> pa.RecordBatch:
+    def phrases(hashes: np.ndarray, pieces: np.ndarray) -> Iterator[pa.RecordBatch]:
         last = length - 1
         near, known = _holds(frontier.value, hashes), _holds(frequent.value, hashes)
         n = max(len(hashes) - last, 0)
@@ -147,11 +155,10 @@ def _grown(docs: DataFrame, length: int, frontier, frequent, shorter) -> DataFra
         keep = (near[at] & _holds(shorter.value, before)) | (near[at + last] & _holds(shorter.value, behind))
         at, before, behind = at[keep], before[keep], behind[keep]
         whole, first, times = np.unique(_mixed(before * np.uint64(_BASE) + hashes[at + last]), return_index=True, return_counts=True)
-        signed = lambda x: x.view(np.int64)
-        return pa.RecordBatch.from_pydict({
-            "hash": signed(whole), "before": signed(before[first]), "behind": signed(behind[first]),
-            "last": signed(hashes[at + last][first]), "n": times.astype(np.int64),
-        })
+        for i in range(0, len(whole), SENT):
+            one = first[i : i + SENT]
+            found = {"hash": whole[i : i + SENT], "before": before[one], "behind": behind[one], "last": hashes[at[one] + last]}
+            yield pa.RecordBatch.from_pydict({k: v.view(np.int64) for k, v in found.items()} | {"n": times[i : i + SENT].astype(np.int64)})
 
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, pieces = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
@@ -160,10 +167,10 @@ def _grown(docs: DataFrame, length: int, frontier, frequent, shorter) -> DataFra
             pieces.append(piece)
             if sum(map(len, hashes)) >= HELD:
                 hashes, pieces = [np.concatenate(hashes)], [np.concatenate(pieces)]
-                yield phrases(hashes[0], pieces[0])
+                yield from phrases(hashes[0], pieces[0])
                 # phrases that cross into the next part start with these words
                 hashes, pieces = [hashes[0][1 - length :]], [pieces[0][1 - length :]]
-        yield phrases(np.concatenate(hashes), np.concatenate(pieces))
+        yield from phrases(np.concatenate(hashes), np.concatenate(pieces))
 
     return docs.mapInArrow(over, "hash long, before long, behind long, last long, n long").groupBy("hash").agg(
         F.sum("n").alias("n"), *[F.first(c).alias(c) for c in ("before", "behind", "last")]

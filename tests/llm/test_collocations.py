@@ -72,3 +72,14 @@ def test_words_longer_than_a_chunk(monkeypatch):
 def test_no_words(table):
     assert co.collocations(table([]), 10, 3).count() == 0
     assert co.collocations(table([(1, "...", "en", "a")]), 10, 3).count() == 0
+
+
+def test_only_portions_of_a_batch_are_copied():
+    """A batch of 64 MB is worked on in portions; what a task holds besides it does not follow its size."""
+    texts = pa.array(["far away " * 7_000] * 1_000)
+    batch = pa.RecordBatch.from_pydict({"text": texts, "lang": pa.array(["en"] * 1_000)})
+    before, held, words = pa.total_allocated_bytes(), 0, 0
+    for hashes, *_ in co._word_stream(iter([batch])):
+        held, words = max(held, pa.total_allocated_bytes() - before), words + len(hashes)
+    assert words == 14_000_000
+    assert held < 16 << 20
