@@ -118,8 +118,8 @@ class KeySplit:
     bucket 0.  Only keys above ``rows_per_bucket`` rows are cut, about once per
     that many rows, so all cut points together number at most the table's rows
     divided by ``rows_per_bucket``: a few megabytes for a hundred billion rows.
-    ``n_tasks`` is the number of tasks that all rows need, or 0 where Spark's
-    usual number gives none of them too many.
+    ``n_tasks`` is the number of tasks that all rows need, or 0 where one has
+    room for them.
     """
 
     keys: tuple[str, ...]
@@ -150,8 +150,7 @@ class KeySplit:
         totals = counted.agg(F.sum("_n").alias("n"), busy).first()
         hot = [tuple(r)[:-1] for r in totals["busy"]]
         n_tasks = -(-(totals["n"] or 0) // tuning.rows_per_task)
-        # with fewer, each of the tasks that always run has few enough rows
-        n_tasks = n_tasks if n_tasks > spark.sparkContext.defaultParallelism else 0
+        n_tasks = max(n_tasks, spark.sparkContext.defaultParallelism) if n_tasks > 1 else 0
         if not hot:
             return cls(keys, n_tasks=n_tasks)
         if keys:
