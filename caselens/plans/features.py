@@ -78,12 +78,12 @@ def close_date_state_events(t: CaseTables, mode: str, cases_in_scope: DataFrame
     """
     if mode == "literal":
         return st.filled_timeline_global(st.timeline_of(t.cases, t.history, literal=True))
-    history = t.history
     cases = t.cases
     if cases_in_scope is not None:
-        history = history.join(cases_in_scope, "case_id", "left_semi")
+        # Only the cases are restricted: a join of the change log by case would
+        # put a busy case's whole log into one task.
         cases = cases.join(cases_in_scope.withColumnRenamed("case_id", "id"), "id", "left_semi")
-    return st.filled_timeline(st.timeline_of(cases, history), split)
+    return st.filled_timeline(st.timeline_of(cases, t.history), split)
 
 
 def labelled_spine(t: CaseTables, start=cm.CLOSE_START, end=cm.CLOSE_END, countries=None,

@@ -19,6 +19,14 @@ def _executed_plan(spark, df) -> str:
         spark.conf.set("spark.sql.adaptive.enabled", previous)
 
 
+def _until_shuffled(plan: str, table: str) -> list[str]:
+    """The steps from each scan of ``table`` to its first shuffle."""
+    lines = plan.splitlines()
+    scans = [at for at, line in enumerate(lines) if "FileScan" in line and table in line]
+    shuffles = [at for at, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    return ["\n".join(lines[max(x for x in shuffles if x < at):at]) for at in scans]
+
+
 def _body_scans(plan: str) -> int:
     scans = re.findall(r"FileScan parquet \[([^\]]*)\][^\n]*case_comments", plan)
     return sum("comment_body" in cols for cols in scans)
@@ -49,3 +57,15 @@ def test_comment_copies_combine_before_the_shuffle(spark, tiny, job):
 ])
 def test_results_without_bodies_never_read_them(spark, tiny, job):
     assert _body_scans(_executed_plan(spark, job(spark, tiny))) == 0
+
+
+@pytest.mark.parametrize("job", [jobs.features_by_close_date, jobs.features_in_focus_countries])
+def test_a_busy_case_does_not_gather_its_change_log(spark, tiny, job):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many cases to send to every task
+    try:
+        steps = _until_shuffled(_executed_plan(spark, job(spark, tiny)), "case_history")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    # Rows are combined first, or dealt by more than their case.
+    assert steps and all("Aggregate(" in x for x in steps), steps
