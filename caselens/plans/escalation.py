@@ -7,14 +7,12 @@ before the feature blocks run and bodies join.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +36,8 @@ BACKTEST = "close_month date, n_train_rows long, n_cases long, n_escalated long,
 COMMENTS_PER_TASK = 25_000
 #: Weight of the squared model weights beside the mean log loss.
 PENALTY = 0.005
+#: Most passes over the training rows; a fit takes about ten.
+PASSES = 100
 
 
 def first_escalations(escalations: DataFrame) -> DataFrame:
@@ -131,24 +131,102 @@ def _stored_training_rows(t: CaseTables, escalations: DataFrame) -> DataFrame:
     return narrow.sparkSession.read.schema(narrow.schema).parquet(path)
 
 
-def _risk_model(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Fit a logistic regression; the result adds ``risk`` to rows with the same inputs.
+def _known(name: str) -> Column:
+    return F.nanvl(F.col(name), F.lit(None).cast("double"))
+
+
+def _fit_sums(rows: DataFrame, until: np.ndarray, means: np.ndarray, spreads: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each model, the log loss over its rows and that loss's first and second derivatives, in one pass."""
+    width = weights.shape[1]
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((len(until), 1 + width + width * width))
+        for batch in batches:
+            data = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            data = data[np.argsort(data[:, 0])]
+            for k, n in enumerate(np.searchsorted(data[:, 0], until)):
+                label = data[:n, 1]
+                x = np.column_stack([np.ones(n), np.nan_to_num((data[:n, 2:] - means[k]) / spreads[k])])  # missing: the mean
+                odds = x @ weights[k]
+                risk = np.exp(-np.logaddexp(0, -odds))
+                curve = (x.T * (risk * (1 - risk))) @ x
+                totals[k] += np.concatenate([[(np.logaddexp(0, odds) - label * odds).sum()], x.T @ (risk - label), curve.ravel()])
+        yield pa.RecordBatch.from_pydict({"place": np.arange(totals.size), "total": totals.ravel()})
+
+    sums = rows.mapInArrow(per_task, "place long, total double").groupBy("place").agg(F.sum("total").alias("total")).collect()
+    found = np.zeros(len(until) * (1 + width + width * width))
+    for place, total in sums:
+        found[place] = total
+    return found.reshape(len(until), -1)
 
-    Missing inputs take the column's mean; inputs are standardised, and those
-    that never vary have no weight. If all labels are equal, so are all risks;
-    without training rows they are NULL.
+
+def _risk_models(training: DataFrame, day: Column, until: list[float]) -> list[tuple]:
+    """Logistic regressions, one for each of ``until`` (ascending), on the rows with an earlier ``day``.
+
+    Each is ``(rows, bias, weights, means)``. Missing inputs take the column's
+    mean; inputs are standardised, and those that never vary have no weight. If
+    all labels are equal, so are all risks; without rows the bias is None. All
+    models share each pass over the rows, and Newton's method needs few.
     """
-    filled = training.agg(*[F.count(c).alias(c) for c in INPUTS]).first()
-    used = [c for c in INPUTS if filled[c]]
-    if not used:
-        return lambda rows: rows.withColumn("risk", F.lit(None).cast("double"))
-    features = [f"{c}_filled" for c in used]
-    model = Pipeline(stages=[
-        Imputer(inputCols=used, outputCols=features),
-        VectorAssembler(inputCols=features, outputCol="features"),
-        LogisticRegression(regParam=2 * PENALTY, maxIter=500, tol=1e-7),  # the library halves the squared weights
-    ]).fit(training)
-    return lambda rows: model.transform(rows).withColumn("risk", vector_to_array("probability")[1]).select(*rows.columns, "risk")
+    rows = training.select(day.cast("double").alias("_day"), "label", *[_known(c).alias(c) for c in INPUTS])
+    figures = [f(c) for f in (F.count, F.avg, F.var_pop, F.min, F.max) for c in INPUTS]
+    groups = rows.groupBy("_day").agg(F.count("*"), F.sum("label"), *figures).collect()
+    groups = np.array([tuple(g) for g in groups], float).reshape(-1, 3 + len(figures))
+    models: list[tuple] = []
+    means, spreads = np.zeros((len(until), len(INPUTS))), np.full((len(until), len(INPUTS)), np.inf)
+    weights, open_ones = np.zeros((len(until), 1 + len(INPUTS))), []
+    for k, end in enumerate(until):
+        own = groups[groups[:, 0] < end]
+        n, escalated = own[:, 1].sum(), own[:, 2].sum()
+        count, mean, variance, least, most = np.split(own[:, 3:], 5, axis=1)
+        filled = count.sum(0)
+        means[k] = np.nansum(count * mean, 0) / np.maximum(filled, 1)
+        squares = np.nansum(count * (variance + (mean - means[k]) ** 2), 0)
+        varies = np.fmin.reduce(least, initial=np.inf) < np.fmax.reduce(most, initial=-np.inf)
+        spreads[k, varies] = np.sqrt(squares[varies] / (n - 1))
+        if 0 < escalated < n:
+            weights[k, 0] = np.log(escalated / (n - escalated))
+            open_ones.append(k)
+        elif n:
+            weights[k, 0] = np.inf if escalated else -np.inf
+        models.append((int(n),))
+    rows_of = np.array([m[0] for m in models], float)
+    penalty = np.diag([0.0] + [2 * PENALTY] * len(INPUTS))
+    steps, best = np.zeros_like(weights), np.full(len(until), np.inf)
+    for _ in range(PASSES):
+        if not open_ones:
+            break
+        sums = _fit_sums(rows, *(np.asarray(v)[open_ones] for v in (until, means, spreads, weights)))
+        for k, found in zip(list(open_ones), sums):
+            loss, slope, curve = np.split(found / rows_of[k], [1, 1 + len(weights[k])])
+            loss = loss[0] + weights[k] @ penalty @ weights[k] / 2
+            if loss > best[k] + 1e-9:  # too far: go back half of the step
+                steps[k] /= 2
+                weights[k] -= steps[k]
+                continue
+            best[k] = loss
+            steps[k] = -np.linalg.solve(curve.reshape(penalty.shape) + penalty, slope + penalty @ weights[k])
+            weights[k] += steps[k]
+            if np.abs(steps[k]).max() < 1e-4:  # the next step would be about its square
+                open_ones.remove(k)
+    return [
+        (n, float(w[0]) if n else None, (w[1:] / spread).tolist(), mean.tolist())
+        for (n,), w, spread, mean in zip(models, weights, spreads, means)
+    ]
+
+
+def _risk(bias: Column, weights: Column, means: Column) -> Column:
+    """The risk of a row with the columns ``INPUTS``."""
+    odds = bias
+    for i, c in enumerate(INPUTS):
+        odds = odds + F.get(weights, F.lit(i)) * F.coalesce(_known(c) - F.get(means, F.lit(i)), F.lit(0.0))
+    return 1 / (1 + F.exp(-odds))
+
+
+def _risk_model(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Fit one model on all rows; the result adds ``risk`` to rows with the same inputs, NULL without training rows."""
+    _, bias, weights, means = _risk_models(training, F.lit(0), [np.inf])[0]
+    return lambda rows: rows.withColumn("risk", _risk(F.lit(bias).cast("double"), F.lit(weights), F.lit(means)))
 
 
 def escalation_risk_scores(t: CaseTables, escalations: DataFrame) -> DataFrame:
@@ -169,14 +247,15 @@ def escalation_risk_backtest(t: CaseTables, escalations: DataFrame) -> DataFrame
     months = [r[0] for r in rows.select("close_month").distinct().orderBy("close_month").collect()]
     rest = [c for c in rows.columns if c not in ("case_id", "created_at", "comment_id")]
     newest = rows.groupBy("case_id").agg(F.max(F.struct("created_at", "comment_id", *rest)).alias("_last")).select("case_id", "_last.*")
-    scored = None
-    for month in months[1:]:
-        earlier = rows.where(F.col("close_month") < F.lit(month))
-        part = _risk_model(earlier)(newest.where(F.col("close_month") == F.lit(month))).select(
-            "close_month", "label", "risk", F.lit(earlier.count()).cast("long").alias("n_train_rows"))
-        scored = part if scored is None else scored.unionByName(part)
-    if scored is None:
+    if len(months) < 2:
         return rows.sparkSession.createDataFrame([], BACKTEST)
+    day = F.unix_date("close_month")
+    models = _risk_models(rows, day, [float((m - dt.date(1970, 1, 1)).days) for m in months[1:]])
+    models = rows.sparkSession.createDataFrame(
+        [(month, *model) for month, model in zip(months[1:], models)],
+        "close_month date, n_train_rows long, _bias double, _weights array<double>, _means array<double>")
+    scored = newest.join(F.broadcast(models), "close_month").select(
+        "close_month", "label", "n_train_rows", _risk(F.col("_bias"), F.col("_weights"), F.col("_means")).alias("risk"))
     counts = scored.groupBy("close_month", "n_train_rows", "risk").agg(F.count("*").alias("n"), F.sum("label").alias("n_escalated"))
     counts = counts.withColumn("n_other", F.col("n") - F.col("n_escalated"))
     path = new_work_path(rows.sparkSession, "risk-backtest")

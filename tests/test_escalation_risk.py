@@ -54,6 +54,16 @@ def test_backtest_matches_one_fit_for_each_month(spark, tiny):
     assert np.allclose(got.iloc[:, 4:].astype(float), want.iloc[:, 4:].astype(float), rtol=0.02, atol=1e-3, equal_nan=True)
 
 
+def test_models_of_all_months_share_their_passes(spark, tiny):
+    context = spark.sparkContext
+    context.setJobGroup("backtest", "models of all months")
+    try:
+        assert jobs.escalation_risk_backtest(spark, tiny).count() > 10
+        assert len(context.statusTracker().getJobIdsForGroup("backtest")) < 150
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 @pytest.mark.parametrize("labels", [(), (0.0, 0.0), (1.0, 1.0)])
 def test_training_labels_that_do_not_differ(spark, labels):
     columns = ", ".join(f"{c} double" for c in ("label", *esc.INPUTS))
