@@ -198,6 +198,25 @@ class KeySplit:
             "_bounds", *[f"_k{i}" for i in range(len(self.keys))]
         )
 
+    def join(self, df: DataFrame, per_key: DataFrame, ts: str, how: str = "inner", *, spread: bool = True) -> DataFrame:
+        """Join ``per_key``, which has few rows for each key, to the rows of ``df`` by the key columns.
+
+        A plain join gathers all rows of a key in one task. Here each bucket of a
+        hot key gets its own copy of the ``per_key`` rows. ``how`` is ``inner`` or
+        ``left``. ``spread`` deals ``df`` over ``n_tasks`` tasks first: right for
+        narrow rows, while wide ones are better left in place where ``per_key`` is
+        small enough to be sent to them.
+        """
+        keys = list(self.keys)
+        if self.bounds is None:
+            return (self.spread(df, keys) if spread else df).join(per_key, keys, how)
+        rows, parts = self.assign(df, ts).drop("_hot"), [*keys, "_b"]
+        same = [per_key[k] == self.bounds[f"_k{i}"] for i, k in enumerate(keys)]
+        buckets = F.sequence(F.lit(0), F.greatest(F.size("_bounds"), F.lit(0)))  # keys that are not hot have bucket 0 alone
+        copies = per_key.join(F.broadcast(self.bounds), same, "left").select(
+            *per_key.columns, F.explode(buckets).alias("_b"))
+        return (self.spread(rows, parts) if spread else rows).join(copies, parts, how).drop("_b")
+
 
 def running_aggregates(
     df: DataFrame,

@@ -206,6 +206,7 @@ class CloseDateSpine:
     ``comments`` holds the selected comments, one row per ``COMMENT_KEYS``,
     with the body and case columns in one struct ``_rec``; ``openings`` the
     case descriptions of the opening rows, also keyed by ``COMMENT_KEYS``.
+    A spine made with ``bodies=False`` has no bodies to join back.
     """
 
     rows: DataFrame
@@ -237,13 +238,15 @@ class CloseDateSpine:
         )
 
 
-def _selected_comments(comments: DataFrame, selected: DataFrame) -> DataFrame:
+def _selected_comments(comments: DataFrame, selected: DataFrame, split: KeySplit | None = None,
+                       bodies: bool = True) -> DataFrame:
     """Published comments of the selected cases with bodies and case times, copies collapsed.
 
+    ``bodies=False`` keeps only the customer flag of each body, which takes far
+    less memory while copies are combined.
+
     Copies collapse map-side first and then in one shuffle keyed by
-    ``COMMENT_KEYS``.  That key leaves out the case, so a join with many
-    selected cases stays a separate stage that adaptive execution can split
-    for a hot case.  Both the counters and the final body join read this
+    ``COMMENT_KEYS``.  Both the counters and the final body join read this
     one shuffle, so Spark writes it once and the comment table is scanned
     once.  The NULL checks repeat what the tables guarantee; they keep this
     plan identical for both readers.
@@ -254,20 +257,25 @@ def _selected_comments(comments: DataFrame, selected: DataFrame) -> DataFrame:
     )
     times = selected.where(F.col("case_created_at").isNotNull()).select("case_id", "case_created_at",
                                                                       "case_closed_at")
-    joined = pub.join(times, "case_id")
+    text = "comment_body"
+    if not bodies:
+        text = "customer_comment_boo"
+        pub = pub.withColumn(text, customer_flag("comment_body")).drop("comment_body")
+    joined = (split or KeySplit(("case_id",))).renamed(["case_id"]).join(pub, times, "created_at", spread=not bodies)
     # One struct for everything but the keys: the collapse then keeps a
     # single value per comment, the same for both readers whichever of its
     # fields each one reads first.
-    record = F.struct("case_id", "comment_body", "case_created_at", "case_closed_at").alias("_rec")
+    record = F.struct("case_id", text, "case_created_at", "case_closed_at").alias("_rec")
     return joined.select(*COMMENT_KEYS, record).dropDuplicates(COMMENT_KEYS)
 
 
-def _closed_activity_rows(joined: DataFrame, split: KeySplit | None) -> DataFrame:
+def _closed_activity_rows(joined: DataFrame, split: KeySplit | None, bodies: bool = True) -> DataFrame:
     """Counters over the selected cases' published comments (copies already collapsed)."""
+    flag = customer_flag("_rec.comment_body") if bodies else F.col("_rec.customer_comment_boo")
     narrow = joined.select(
         F.col("comment_id").alias("id"), F.col("_rec.case_id").alias("case_id"), "created_at",
         F.col("_rec.case_created_at").alias("case_created_at"), F.col("_rec.case_closed_at").alias("case_closed_at"),
-        customer_flag("_rec.comment_body").alias("customer_comment_boo"),
+        flag.alias("customer_comment_boo"),
     )
     counted = add_conversation_counters(narrow, "case_id", split, collapsed=True)
     return counted.select(
@@ -290,7 +298,7 @@ def _opening_rows(selected: DataFrame, cases_with_comments: DataFrame) -> DataFr
 
 
 def close_date_spine(comments: DataFrame, cases: DataFrame, start=CLOSE_START, end=CLOSE_END,
-                     split: KeySplit | None = None) -> CloseDateSpine:
+                     split: KeySplit | None = None, bodies: bool = True) -> CloseDateSpine:
     """Published comments of cases closed in range, plus one opening row per case.
 
     A case gets an opening row when it has a published comment; that set is
@@ -298,8 +306,8 @@ def close_date_spine(comments: DataFrame, cases: DataFrame, start=CLOSE_START, e
     and comment ids never coincide, so the union needs no de-duplication.
     """
     selected = cases_closed_in(cases, start, end)
-    joined = _selected_comments(comments, selected)
-    activity = _closed_activity_rows(joined, split)
+    joined = _selected_comments(comments, selected, split, bodies)
+    activity = _closed_activity_rows(joined, split, bodies)
     opening = _opening_rows(selected, cases_with_published(comments))
     rows = activity.unionByName(opening.drop("comment_body"))
     openings = opening.select(*COMMENT_KEYS, F.col("comment_body").alias("_description"))
@@ -323,7 +331,7 @@ def closed_case_activity(comments: DataFrame, cases: DataFrame, start=CLOSE_STAR
                          split: KeySplit | None = None) -> DataFrame:
     """Published comments of cases closed in range, counters over the whole thread."""
     selected = cases_closed_in(cases, start, end)
-    joined = _selected_comments(comments, selected)
+    joined = _selected_comments(comments, selected, split)
     spine = CloseDateSpine(rows=_closed_activity_rows(joined, split), comments=joined)
     return spine.with_bodies().select(*SPINE_COLUMNS)
 

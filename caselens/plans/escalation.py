@@ -46,13 +46,15 @@ def first_escalations(escalations: DataFrame) -> DataFrame:
     return known.groupBy("case_id").agg(F.min("escalated_at").alias("first_escalated_at"))
 
 
-def _before_escalation(rows: DataFrame, escalations: DataFrame) -> DataFrame:
-    timed = rows.join(first_escalations(escalations), "case_id", "left")
+def _before_escalation(rows: DataFrame, escalations: DataFrame, split: KeySplit | None = None) -> DataFrame:
+    first = first_escalations(escalations)
+    timed = split.join(rows, first, "created_at", "left") if split else rows.join(first, "case_id", "left")
     return timed.where(F.col("first_escalated_at").isNull() | (F.col("created_at") < F.col("first_escalated_at")))
 
 
-def _rows_until_escalation(t: CaseTables, escalations: DataFrame, start, end):
-    return ft.close_date_blocks(t, start, end, choose=lambda rows: _before_escalation(rows, escalations))
+def _rows_until_escalation(t: CaseTables, escalations: DataFrame, start, end, bodies: bool = True):
+    split = cm.case_split(t)
+    return ft.close_date_blocks(t, start, end, split=split, choose=lambda rows: _before_escalation(rows, escalations, split), bodies=bodies)
 
 
 def features_until_escalation(t: CaseTables, escalations: DataFrame, start=cm.CLOSE_START, end=cm.CLOSE_END) -> DataFrame:
@@ -63,7 +65,7 @@ def features_until_escalation(t: CaseTables, escalations: DataFrame, start=cm.CL
     )
 
 
-def _newest_comment_of_open_cases(t: CaseTables):
+def _newest_comment_of_open_cases(t: CaseTables, bodies: bool = True):
     """Spine and feature rows as if every open case closed now: its newest published comment."""
     as_closed = t.cases.where(~F.col("is_closed")).withColumns({"is_closed": F.lit(True), "closed_at": F.lit(cm.CLOSE_START).cast("timestamp_ntz")})
 
@@ -73,7 +75,7 @@ def _newest_comment_of_open_cases(t: CaseTables):
         last = written.groupBy("case_id").agg(F.max(F.struct("created_at", "comment_id", *rest)).alias("last"))
         return last.select("last.*")
 
-    return ft.close_date_blocks(replace(t, cases=as_closed), *ALWAYS, choose=newest)
+    return ft.close_date_blocks(replace(t, cases=as_closed), *ALWAYS, choose=newest, bodies=bodies)
 
 
 def open_case_features(t: CaseTables) -> DataFrame:
@@ -107,7 +109,7 @@ def escalation_terms(comments: DataFrame, cases: DataFrame, escalations: DataFra
 
 def feature_drift_by_month(t: CaseTables) -> DataFrame:
     """Fill rate, mean and spread of each numeric column by close month, and the mean's shift in earlier spreads."""
-    _, rows = ft.close_date_blocks(t, *ALWAYS)
+    _, rows = ft.close_date_blocks(t, *ALWAYS, bodies=False)
     figures = lambda c: F.struct(
         F.lit(c).alias("column_name"), F.count("*").alias("n_rows"), (F.count(c) / F.count("*")).alias("fill_rate"),
         F.avg(c).alias("mean"), F.when(F.count(c) > 1, F.stddev_samp(c)).alias("stddev"), (F.min(c) < F.max(c)).alias("varies"),

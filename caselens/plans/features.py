@@ -87,7 +87,7 @@ def close_date_state_events(t: CaseTables, mode: str, cases_in_scope: DataFrame
 
 
 def labelled_spine(t: CaseTables, start=cm.CLOSE_START, end=cm.CLOSE_END, countries=None,
-                   split: KeySplit | None = None):
+                   split: KeySplit | None = None, bodies: bool = True):
     """The close-date spine, and its rows joined to their case's label and profile.
 
     These are exactly the rows of the close-date table: the feature blocks
@@ -96,24 +96,25 @@ def labelled_spine(t: CaseTables, start=cm.CLOSE_START, end=cm.CLOSE_END, countr
     profile = acc.case_profile(t.cases, t.accounts).select("case_id", *acc.PROFILE_AT_COMMENT)
     if countries is not None:
         profile = acc.in_focus_countries(profile, countries)
-    spine = cm.close_date_spine(t.comments, t.cases, start, end, split)
+    spine = cm.close_date_spine(t.comments, t.cases, start, end, split, bodies)
     # The spine is narrow here; attaching the profile later would carry
     # wider rows through every as-of shuffle.
-    return spine, spine.rows.join(profile, "case_id")
+    return spine, (split or KeySplit(("case_id",))).join(spine.rows, profile, "created_at")
 
 
 def close_date_blocks(t: CaseTables, start=cm.CLOSE_START, end=cm.CLOSE_END, mode: str = "intended",
                       countries=None, split: KeySplit | None = None,
-                      choose: Callable[[DataFrame], DataFrame] | None = None):
+                      choose: Callable[[DataFrame], DataFrame] | None = None, bodies: bool = True):
     """The spine, and the spine with profile, defect and state columns (no bodies).
 
     ``choose`` may drop labelled rows or add columns before the feature blocks,
-    whose values do not depend on other rows.
+    whose values do not depend on other rows. Pass ``bodies=False`` where no
+    bodies will be joined to the rows.
     """
     _check_mode(mode)
     if split is None:
         split = cm.case_split(t)
-    spine, rows = labelled_spine(t, start, end, countries, split)
+    spine, rows = labelled_spine(t, start, end, countries, split, bodies)
     if choose is not None:
         rows = choose(rows)
     if mode == "literal":
@@ -162,7 +163,7 @@ def features_by_comment_date(t: CaseTables, start=cm.COMMENT_DATE_START, end=cm.
         F.col("case_closed_at").alias("case_analyze_close_at"), "has_escalated_val", "n_escalated",
         "n_case", "prop_escalated", "avg_priority", "avg_severity", "account_id",
     )
-    rows = counted.join(h, "parent_id").where(F.col("created_at") >= F.col("_copen")).drop("_copen")
+    rows = split.renamed(["parent_id"]).join(counted, h, "created_at").where(F.col("created_at") >= F.col("_copen")).drop("_copen")
     rows = rows.withColumn("case_id", F.col("parent_id"))
     changes = st.state_changes(t.history)
     if mode == "literal":

@@ -7,6 +7,8 @@ import re
 import pytest
 
 from caselens import jobs
+from caselens.plans import escalation
+from caselens.sources.sinks import write_table
 
 
 def _executed_plan(spark, df) -> str:
@@ -69,3 +71,25 @@ def test_a_busy_case_does_not_gather_its_change_log(spark, tiny, job):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     # Rows are combined first, or dealt by more than their case.
     assert steps and all("Aggregate(" in x for x in steps), steps
+
+
+@pytest.mark.parametrize("job", [jobs.feature_drift_by_month])
+def test_tables_of_numbers_do_not_carry_bodies(spark, tiny, job, monkeypatch):
+    """A body is looked at where it is read, and is not kept with the rows that are sorted and shuffled."""
+    kept = "comment_body, comment_body#"  # as a field of a record
+    assert kept in _executed_plan(spark, jobs.features_by_close_date(spark, tiny))
+    seen = []
+    monkeypatch.setattr(escalation, "write_table", lambda rows, path: (seen.append(_executed_plan(spark, rows)), write_table(rows, path)))
+    plans = [_executed_plan(spark, job(spark, tiny)), *seen]
+    assert any(_body_scans(plan) for plan in plans)
+    for plan in plans:
+        assert kept not in plan, plan
+
+
+def test_split_cases_share_the_scan_of_bodies(spark, tiny):
+    spark.conf.set("caselens.skew.rowsPerBucket", "25")
+    try:
+        plan = _executed_plan(spark, jobs.features_by_close_date(spark, tiny))
+    finally:
+        spark.conf.unset("caselens.skew.rowsPerBucket")
+    assert _body_scans(plan) == 1, plan

@@ -126,3 +126,21 @@ def test_tasks_follow_the_rows(spark):
         assert max(sizes) < n / 20
         last = out.groupBy("key").agg(F.max("n").alias("last"), F.count("*").alias("all"), F.count_distinct("n").alias("each"))
         assert last.where("last <> all or each <> all").isEmpty()
+
+
+def test_a_busy_key_is_joined_in_many_tasks(spark):
+    """40,000 rows, half of them of one key: no task of the join holds a large share, and no row is lost or doubled."""
+    n = 40_000
+    rows = spark.range(n).select(F.col("id").alias("ts"), F.when(F.col("id") % 2 == 0, F.lit(0)).when(F.col("id") % 3 > 0, F.col("id") % 1000).alias("key"))
+    names = spark.range(500).select(F.col("id").alias("key"), F.concat(F.lit("n"), "id").alias("name"))
+    split = KeySplit.detect(rows, ["key"], "ts", Tuning(rows_per_bucket=200, rows_per_task=200))
+    for how in ("inner", "left"):
+        out, plain = split.join(rows, names, "ts", how), rows.join(names, "key", how)
+        assert out.exceptAll(plain.select(*out.columns)).isEmpty() and out.count() == plain.count()
+        previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many names to send to every task
+        try:
+            sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        assert max(sizes) < n / 20
