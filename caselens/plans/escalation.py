@@ -123,7 +123,7 @@ def feature_drift_by_month(t: CaseTables) -> DataFrame:
 
 def _stored_training_rows(t: CaseTables, escalations: DataFrame) -> DataFrame:
     """The numbers and labels of all closed cases' rows up to their escalation, written once for all passes over them."""
-    _, rows = _rows_until_escalation(t, escalations, *ALWAYS)
+    _, rows = _rows_until_escalation(t, escalations, *ALWAYS, bodies=False)
     narrow = rows.select(
         "case_id", "comment_id", "created_at", F.trunc("case_closed_at", "month").alias("close_month"),
         F.col(LABEL).cast("double").alias("label"), *[F.col(c).cast("double").alias(c) for c in INPUTS],
@@ -233,7 +233,7 @@ def _risk_model(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
 def escalation_risk_scores(t: CaseTables, escalations: DataFrame) -> DataFrame:
     """The risk that each open case escalates, by logistic regression on closed cases."""
-    _, scored = _newest_comment_of_open_cases(t)
+    _, scored = _newest_comment_of_open_cases(t, bodies=False)
     numbers = scored.select("case_id", "comment_id", *[F.col(c).cast("double").alias(c) for c in INPUTS])
     return _risk_model(_stored_training_rows(t, escalations))(numbers).select("case_id", "comment_id", "risk")
 

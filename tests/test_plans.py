@@ -73,7 +73,7 @@ def test_a_busy_case_does_not_gather_its_change_log(spark, tiny, job):
     assert steps and all("Aggregate(" in x for x in steps), steps
 
 
-@pytest.mark.parametrize("job", [jobs.feature_drift_by_month])
+@pytest.mark.parametrize("job", [jobs.feature_drift_by_month, jobs.escalation_risk_scores])
 def test_tables_of_numbers_do_not_carry_bodies(spark, tiny, job, monkeypatch):
     """A body is looked at where it is read, and is not kept with the rows that are sorted and shuffled."""
     kept = "comment_body, comment_body#"  # as a field of a record
